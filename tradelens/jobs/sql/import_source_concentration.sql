@@ -10,8 +10,8 @@ ranked AS (
 )
 SELECT importer_code, year, max(importer_name) AS importer_name,
        CAST(SUM(x) AS DOUBLE) AS total_usd, COUNT(*) AS sources,
-       10000.0 * CAST(SUM(CAST(x AS DECIMAL(38, 2)) * CAST(x AS DECIMAL(38, 2))) AS DOUBLE)
-         / (CAST(SUM(x) AS DOUBLE) * CAST(SUM(x) AS DOUBLE)) AS hhi,
+       10000.0 * (CAST(SUM(CAST(x AS DECIMAL(38, 2)) * CAST(x AS DECIMAL(38, 2))) AS DOUBLE)
+                   / (CAST(SUM(x) AS DOUBLE) * CAST(SUM(x) AS DOUBLE))) AS hhi,
        max(CASE WHEN rn = 1 THEN exporter_code END) AS top_exporter_code,
        CAST(max(CASE WHEN rn = 1 THEN x END) AS DOUBLE) / CAST(SUM(x) AS DOUBLE) AS top_share
 FROM ranked

@@ -4,6 +4,6 @@ WITH c AS (
     FROM trade_flows
 )
 SELECT total_rows, kept_rows,
-       100.0 * CAST(total_rows - kept_rows AS DOUBLE) / NULLIF(CAST(total_rows AS DOUBLE), 0) AS pct_removed,
-       100.0 * CAST(kept_rows AS DOUBLE) / NULLIF(CAST(total_rows AS DOUBLE), 0) AS pct_kept
+       100.0 * (CAST(total_rows - kept_rows AS DOUBLE) / NULLIF(CAST(total_rows AS DOUBLE), 0)) AS pct_removed,
+       100.0 * (CAST(kept_rows AS DOUBLE) / NULLIF(CAST(total_rows AS DOUBLE), 0)) AS pct_kept
 FROM c

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.jobs import trade
+from tradelens.jobs import financials, trade
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,4 +35,13 @@ JOBS: dict[str, Job] = {
     "code_hierarchy": trade.code_hierarchy,
     "null_profile": trade.null_profile,
     "describe_silver_schema": trade.describe_silver_schema,
+    "build_financials": financials.build_financials,
+    "pivot_statements": financials.pivot_statements,
+    "align_statements": financials.align_statements,
+    "gross_margin": financials.gross_margin,
+    "capex_cycle": financials.capex_cycle,
+    "flag_recipients": financials.flag_recipients,
+    "recipient_capex_comparison": financials.recipient_capex_comparison,
+    "financials_summary": financials.financials_summary,
+    "upsert_statement_restatements": financials.upsert_statement_restatements,
 }
