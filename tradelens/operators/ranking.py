@@ -17,3 +17,33 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Number every row 1..n in ``order`` without moving the table into one task.
+
+    Rows are range-partitioned by the sort keys and sorted within each partition, then
+    checkpointed so both passes below see identical partitions.  Each row's number is
+    its place inside its partition plus the row count of all earlier partitions; the
+    per-partition counts are one small row per partition.  ``order`` should end with a
+    unique key so numbering is repeatable.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                     .withColumn("_part", F.spark_partition_id()))
+    stable = sorted_rows.checkpoint(eager=True)
+    counts = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part")
+                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_n")).alias("_offset"),
+    )
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    # One row per partition, so the offsets are bounded by the partition count.
+    numbered = (stable.withColumn("_local", local)
+                      .join(F.broadcast(offsets), "_part")
+                      .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")))
+    return numbered.drop("_part", "_local", "_offset")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.jobs import financials, trade
+from tradelens.jobs import awards, financials, lineage, trade
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -44,4 +44,18 @@ JOBS: dict[str, Job] = {
     "recipient_capex_comparison": financials.recipient_capex_comparison,
     "financials_summary": financials.financials_summary,
     "upsert_statement_restatements": financials.upsert_statement_restatements,
+    "award_scorecard": awards.award_scorecard,
+    "award_timeline": awards.award_timeline,
+    "award_states": awards.award_states,
+    "award_listing": awards.award_listing,
+    "headline_metrics": awards.headline_metrics,
+    "inventory_wall_flags": awards.inventory_wall_flags,
+    "scenario_matrix": awards.scenario_matrix,
+    "scenario_impact": awards.scenario_impact,
+    "load_curated_awards": awards.load_curated_awards,
+    "load_curated_scenarios": awards.load_curated_scenarios,
+    "load_data_dictionary": lineage.load_data_dictionary,
+    "column_lineage": lineage.column_lineage,
+    "unsourced_columns": lineage.unsourced_columns,
+    "reliability_summary": lineage.reliability_summary,
 }
