@@ -1,0 +1,15 @@
+WITH fin AS ({{financials}}),
+expected AS (
+    SELECT * FROM (VALUES ('TSM', 2024, 'revenue_b', 93.0), ('005930.KS', 2024, 'revenue_b', 231.0),
+                          ('AMAT', 2024, 'revenue_b', 27.0), ('NVDA', 2024, 'revenue_b', 61.0),
+                          ('UCTT', 2024, 'revenue_b', 2.0)) AS e(ticker, fiscal_year, measure, expected)
+),
+long AS (
+    SELECT ticker, fiscal_year, 'revenue_b' AS measure, revenue_b AS observed FROM fin
+    UNION ALL SELECT ticker, fiscal_year, 'rd_spend_b', rd_spend_b FROM fin
+    UNION ALL SELECT ticker, fiscal_year, 'capex_b', capex_b FROM fin
+)
+SELECT e.ticker, CAST(e.fiscal_year AS INTEGER) AS fiscal_year, e.measure, CAST(e.expected AS DOUBLE) AS expected,
+       l.observed, coalesce(abs(l.observed - e.expected) <= 0.001, FALSE) AS passed
+FROM expected AS e
+LEFT JOIN long AS l ON l.ticker = e.ticker AND l.fiscal_year = e.fiscal_year AND l.measure = e.measure

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.functions.codes import SEMICONDUCTOR_HEADINGS, code_has_prefix
+from tradelens.functions.money import exact_sum, positive_number, scale_value
+from tradelens.operators.lookup import bounded_broadcast, country_lookup
 from tradelens.operators.versions import VersionedTable
 from tradelens.plans.financials import LINE_KEY
 from tradelens.plans.raw import FLOW_KEY, RAW_COLUMNS
@@ -62,3 +65,18 @@ def read_current_flows(table: VersionedTable) -> DataFrame:
 
 def read_current_lines(table: VersionedTable) -> DataFrame:
     return table.current().select(*CURRENT_LINE_COLUMNS)
+
+
+def exporter_totals(current: DataFrame, countries: DataFrame) -> DataFrame:
+    """Semiconductor flows and USD totals per exporter and year over current flows only,
+    with silver's product scope and value conversion applied to each surviving flow."""
+    usd = scale_value("value_k_usd", 1000.0, 2)
+    scoped = (current.where(code_has_prefix("product_code", list(SEMICONDUCTOR_HEADINGS)))
+                     .withColumn("_usd", usd).where(positive_number("_usd")))
+    totals = (scoped.groupBy("exporter_code", "year")
+                    .agg(F.count(F.lit(1)).alias("flows"), exact_sum("_usd", 2).alias("_total")))
+    names = bounded_broadcast(country_lookup(countries).select(
+        F.col("country_code").alias("_code"), F.col("country_name").alias("exporter_name")))
+    joined = totals.join(names, totals["exporter_code"] == names["_code"], "left")
+    return joined.select("exporter_code", "year", "exporter_name", "flows",
+                         F.col("_total").cast("double").alias("total_usd"))

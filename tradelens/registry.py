@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.jobs import awards, financials, lineage, trade
+from tradelens.jobs import awards, financials, gold, lineage, trade
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -58,4 +58,22 @@ JOBS: dict[str, Job] = {
     "column_lineage": lineage.column_lineage,
     "unsourced_columns": lineage.unsourced_columns,
     "reliability_summary": lineage.reliability_summary,
+    "validate_silver_trade": gold.validate_silver_trade,
+    "publish_trade_fact": gold.publish_trade_fact,
+    "load_gold_dimensions": gold.load_gold_dimensions,
+    "star_trade_view": gold.star_trade_view,
+    "reconcile_silver_fact": gold.reconcile_silver_fact,
+    "refresh_silver_years": gold.refresh_silver_years,
+    "check_row_count": gold.check_row_count,
+    "check_not_null": gold.check_not_null,
+    "check_sign": gold.check_sign,
+    "check_year_range": gold.check_year_range,
+    "check_coverage": gold.check_coverage,
+    "check_top_exporter": gold.check_top_exporter,
+    "check_silver_schema": gold.check_silver_schema,
+    "check_spot_values": gold.check_spot_values,
+    "check_primary_keys": gold.check_primary_keys,
+    "upsert_trade_revisions": gold.upsert_trade_revisions,
+    "stream_trade_ingest": gold.stream_trade_ingest,
+    "stream_exporter_totals": gold.stream_exporter_totals,
 }
