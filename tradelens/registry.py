@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.jobs import awards, financials, gold, lineage, trade
+from tradelens.jobs import awards, financials, gold, lineage, outlook, trade
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +76,8 @@ JOBS: dict[str, Job] = {
     "upsert_trade_revisions": gold.upsert_trade_revisions,
     "stream_trade_ingest": gold.stream_trade_ingest,
     "stream_exporter_totals": gold.stream_exporter_totals,
+    "supplier_dependency_rank": outlook.supplier_dependency_rank,
+    "supply_hops": outlook.supply_hops,
+    "trade_value_forecast": outlook.trade_value_forecast,
+    "scenario_trade_exposure": outlook.scenario_trade_exposure,
 }
