@@ -189,3 +189,8 @@ def stream_exporter_totals(spark: SparkSession, base: str) -> DataFrame:
                             after_merge=refresh_totals))
     return spark.read.parquet(totals_path).select("exporter_code", "year", "exporter_name",
                                                   "flows", "total_usd")
+
+
+def country_listing(spark: SparkSession, base: str) -> DataFrame:
+    """The country dimension, key players first and then by name, numbered."""
+    return goldplans.country_listing(table(spark, base, "countries"))

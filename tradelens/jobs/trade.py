@@ -9,6 +9,7 @@ from tradelens.plans import raw as rawplans
 from tradelens.plans import trade as tradeplans
 from tradelens.plans.silver import build_silver_trade as write_silver
 from tradelens.plans.silver import read_silver
+from tradelens.schemas import TRADE_FLOWS
 from tradelens.session import run_folder
 from tradelens.sources.tables import describe_schema
 
@@ -140,3 +141,11 @@ def null_profile(spark: SparkSession, base: str) -> DataFrame:
 def describe_silver_schema(spark: SparkSession, base: str) -> DataFrame:
     """The stored silver table's columns, positions and types, partition column included."""
     return describe_schema(spark.read.parquet(written_silver(spark, base)))
+
+
+def ingest_raw_trade(spark: SparkSession, base: str) -> DataFrame:
+    """Land the raw trade rows unchanged as a bronze table under the declared schema and
+    return its per-year profile, read from what was landed."""
+    path = f"{run_folder(spark, 'bronze')}/trade_flows"
+    raw_trade(spark, base).write.mode("overwrite").parquet(path)
+    return rawplans.raw_profile(spark.read.schema(TRADE_FLOWS).parquet(path))

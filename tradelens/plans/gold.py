@@ -17,6 +17,7 @@ from tradelens.functions.codes import code_parent
 from tradelens.functions.years import YEAR_FLAGS, year_dimension
 from tradelens.operators.checks import all_passed
 from tradelens.operators.lookup import bounded_broadcast, country_lookup, first_per_key
+from tradelens.operators.ranking import number_in_order
 from tradelens.plans.silver import SILVER_COLUMNS
 
 TABLE_COLUMNS = {
@@ -121,3 +122,14 @@ def star_trade(fact: DataFrame, dim_country: DataFrame, dim_product: DataFrame,
     return joined.select("year", "exporter_code", "importer_code", "hs6_code", "trade_value_usd",
                          "semiconductor_category", "exporter_region", "exporter_key_player",
                          "importer_region", "importer_key_player", "description", *YEAR_FLAGS)
+
+
+def country_listing(countries: DataFrame) -> DataFrame:
+    """The country dimension numbered with key players first, then by trimmed name
+    (code point order), then by code."""
+    rows = countries.withColumn("country_name", F.trim("country_name"))
+    numbered = number_in_order(rows, [F.col("is_key_player").desc_nulls_last(),
+                                      F.col("country_name").asc_nulls_last(),
+                                      F.col("country_code").asc_nulls_last()])
+    return numbered.select("position", "country_code", "iso3", "country_name", "region",
+                           "is_key_player")

@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "code_hierarchy": trade.code_hierarchy,
     "null_profile": trade.null_profile,
     "describe_silver_schema": trade.describe_silver_schema,
+    "ingest_raw_trade": trade.ingest_raw_trade,
     "build_financials": financials.build_financials,
     "pivot_statements": financials.pivot_statements,
     "align_statements": financials.align_statements,
@@ -76,8 +77,10 @@ JOBS: dict[str, Job] = {
     "upsert_trade_revisions": gold.upsert_trade_revisions,
     "stream_trade_ingest": gold.stream_trade_ingest,
     "stream_exporter_totals": gold.stream_exporter_totals,
+    "country_listing": gold.country_listing,
     "supplier_dependency_rank": outlook.supplier_dependency_rank,
     "supply_hops": outlook.supply_hops,
     "trade_value_forecast": outlook.trade_value_forecast,
     "scenario_trade_exposure": outlook.scenario_trade_exposure,
+    "trade_forecast_backtest": outlook.trade_forecast_backtest,
 }
