@@ -28,20 +28,23 @@ def _gold_location(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/warehouse/{GOLD_NAMESPACE}"
 
 
-def _stored_silver(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
+def _stored_silver(spark: SparkSession, base: str) -> tuple[str, DataFrame, int]:
+    """Build silver into a new run folder; returns its path, the table read back, and the
+    raw rows that passed the product and value filters (counted during the write)."""
     path = f"{run_folder(spark, 'silver')}/silver_trade"
-    write_silver(raw_trade(spark, base), table(spark, base, "countries"), path)
-    return path, read_silver(spark, path)
-
-
-def gate_report(spark: SparkSession, base: str, stored: DataFrame) -> DataFrame:
-    return quality.silver_gate(stored, quality.passing_raw_rows(raw_trade(spark, base)))
+    built = write_silver(raw_trade(spark, base), table(spark, base, "countries"), path)
+    passed = built.filter_report.where(F.col("step") == "positive_value").first()["rows_kept"]
+    return path, read_silver(spark, path), int(passed)
 
 
 def validate_silver_trade(spark: SparkSession, base: str) -> DataFrame:
-    """Build silver, run its quality gate and record the report beside the run."""
-    path, stored = _stored_silver(spark, base)
-    report = gate_report(spark, base, stored)
+    """Build silver, run its quality gate and record the report beside the run.
+
+    The expected row count is the number of raw rows the filters passed, observed while
+    silver was written, so the gate needs no second pass over the raw table.
+    """
+    path, stored, passed = _stored_silver(spark, base)
+    report = quality.silver_gate(stored, passed)
     report.write.mode("overwrite").parquet(f"{path}_gate")
     return spark.read.parquet(f"{path}_gate")
 
@@ -49,8 +52,8 @@ def validate_silver_trade(spark: SparkSession, base: str) -> DataFrame:
 def publish_trade_fact(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
     """Gate silver, then replace the gold fact with it; a failed gate publishes nothing."""
     goldplans.create_tables(spark, namespace, _gold_location(spark))
-    _, stored = _stored_silver(spark, base)
-    goldplans.publish_fact(stored, gate_report(spark, base, stored), namespace)
+    _, stored, passed = _stored_silver(spark, base)
+    goldplans.publish_fact(stored, quality.silver_gate(stored, passed), namespace)
     return goldplans.read_fact(spark, namespace)
 
 
@@ -127,7 +130,7 @@ def check_top_exporter(spark: SparkSession, base: str,
 
 def check_silver_schema(spark: SparkSession, base: str) -> DataFrame:
     """The stored silver table has exactly the declared columns and types."""
-    path, _ = _stored_silver(spark, base)
+    path, _, _ = _stored_silver(spark, base)
     return quality.check_schema(spark.read.parquet(path), SILVER_TRADE)
 
 
