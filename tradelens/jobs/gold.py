@@ -57,19 +57,23 @@ def publish_trade_fact(spark: SparkSession, base: str, namespace: str = GOLD_NAM
     return goldplans.read_fact(spark, namespace)
 
 
-def load_gold_dimensions(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
-    """Create and load the three dimensions twice; the report shows reruns change nothing."""
+def _load_dimensions(spark: SparkSession, base: str, namespace: str, times: int = 1) -> None:
     goldplans.create_tables(spark, namespace, _gold_location(spark))
     frames = goldplans.dimension_frames(spark, table(spark, base, "countries"),
                                         table(spark, base, "hs_products"))
-    for _ in range(2):
+    for _ in range(times):
         goldplans.load_dimensions(spark, namespace, frames)
+
+
+def load_gold_dimensions(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
+    """Create and load the three dimensions twice; the report shows reruns change nothing."""
+    _load_dimensions(spark, base, namespace, times=2)
     return goldplans.dimension_report(spark, namespace)
 
 
 def star_trade_view(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
     """Publish the gold tables and register ``star_trade_view`` over them."""
-    load_gold_dimensions(spark, base, namespace)
+    _load_dimensions(spark, base, namespace)
     publish_trade_fact(spark, base, namespace)
     star = goldplans.star_trade(goldplans.read_fact(spark, namespace),
                                 spark.table(f"{namespace}.dim_country"),

@@ -10,6 +10,8 @@ yearly AS (
 )
 SELECT y.fiscal_year, CAST(y.rev AS DOUBLE) AS equipment_revenue_b, CAST(y.capex AS DOUBLE) AS fab_capex_b,
        CAST(y.rd AS DOUBLE) AS fab_rd_b, y.equipment_companies, y.fab_companies,
-       100.0 * (CAST(y.rev - p.rev AS DOUBLE) / NULLIF(CAST(p.rev AS DOUBLE), 0)) AS revenue_yoy_pct,
-       100.0 * (CAST(y.capex - p.capex AS DOUBLE) / NULLIF(CAST(p.capex AS DOUBLE), 0)) AS capex_yoy_pct
+       CASE WHEN y.rev <> 0 THEN 100.0 * (CAST(y.rev - p.rev AS DOUBLE) / NULLIF(CAST(p.rev AS DOUBLE), 0)) END
+           AS revenue_yoy_pct,
+       CASE WHEN y.capex <> 0 THEN 100.0 * (CAST(y.capex - p.capex AS DOUBLE) / NULLIF(CAST(p.capex AS DOUBLE), 0)) END
+           AS capex_yoy_pct
 FROM yearly AS y LEFT JOIN yearly AS p ON p.fiscal_year = y.fiscal_year - 1

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.jobs.common import raw_trade, silver, table
 from tradelens.plans import raw as rawplans
 from tradelens.plans import trade as tradeplans
 from tradelens.plans.silver import build_silver_trade as write_silver
-from tradelens.plans.silver import read_silver
+from tradelens.plans.silver import SILVER_COLUMNS, name_roles, read_silver, silver_candidates
 from tradelens.schemas import TRADE_FLOWS
 from tradelens.session import run_folder
 from tradelens.sources.tables import describe_schema
@@ -134,8 +135,14 @@ def code_hierarchy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Null counts of every raw and silver column in one report."""
-    return rawplans.null_profile({"raw": raw_trade(spark, base), "silver": silver(spark, base)})
+    """Null counts of every raw and silver column in one report, from one pass over the
+    raw table: each raw row carries its silver columns and whether silver keeps it."""
+    raw = raw_trade(spark, base)
+    rows = name_roles(silver_candidates(raw), table(spark, base, "countries"))
+    return rawplans.layered_null_profile(rows, {
+        "raw": (list(raw.columns), None),
+        "silver": (SILVER_COLUMNS, F.col("_keep")),
+    })
 
 
 def describe_silver_schema(spark: SparkSession, base: str) -> DataFrame:

@@ -84,8 +84,8 @@ class VersionedTable:
     def merge(self, batch: DataFrame) -> None:
         """Apply one landed batch: append its new distinct rows, then refresh the current
         rows of the partitions it touches."""
+        touched = self._touched(batch)
         rows = batch.select(*self.columns).dropDuplicates()
-        touched = self._touched(rows)
         if touched is not None and not touched:
             return
         existing = self.versions()

@@ -196,7 +196,8 @@ def capex_cycle(fin: DataFrame) -> DataFrame:
     both = yearly.join(prior, "fiscal_year", "left")
 
     def change(this: str, before: str) -> Column:
-        return F.lit(100.0) * ratio(F.col(this) - F.col(before), F.col(before))
+        usable = F.col(this) != 0
+        return F.when(usable, F.lit(100.0) * ratio(F.col(this) - F.col(before), F.col(before)))
 
     return both.select(
         "fiscal_year",

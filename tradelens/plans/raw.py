@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.codes import (
@@ -147,6 +147,26 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def layered_null_profile(df: DataFrame, layers: Mapping[str, tuple[list[str], Column | None]]) -> DataFrame:
+    """Null profiles of several layers that live in one DataFrame, in a single aggregate.
+
+    ``layers`` maps a layer name to its columns (in table order) and a predicate picking
+    the layer's rows (None for every row).
+    """
+    aggs, entries = [], []
+    for li, (layer, (columns, predicate)) in enumerate(layers.items()):
+        member = predicate if predicate is not None else F.lit(True)
+        aggs.append(F.count_if(member).alias(f"_rows{li}"))
+        for pos, c in enumerate(columns, start=1):
+            aggs.append(F.count_if(member & F.col(c).isNull()).alias(f"_n{li}_{pos}"))
+            entries.append(F.struct(F.lit(layer).alias("layer"), F.lit(c).alias("column_name"),
+                                    F.lit(pos).alias("position"),
+                                    F.col(f"_n{li}_{pos}").alias("nulls"),
+                                    F.col(f"_rows{li}").alias("rows")))
+    return (df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e"))
+              .select("e.layer", "e.column_name", "e.position", "e.nulls", "e.rows"))
+
+
 def latest_of_flow(raw: DataFrame) -> DataFrame:
     """Per flow: the surviving row and the number of distinct landed rows.
 

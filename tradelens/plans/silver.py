@@ -62,6 +62,23 @@ def convert_trade(raw: DataFrame, rules: Mapping[str, str] = SEMICONDUCTOR_HEADI
                                  classify_by_prefix("hs6_code", rules)))
 
 
+def silver_candidates(raw: DataFrame, rules: Mapping[str, str] = SEMICONDUCTOR_HEADINGS) -> DataFrame:
+    """Every raw row with the ten silver columns computed and ``_keep`` marking the rows
+    silver keeps; for profiling silver and raw in one pass over the raw table."""
+    hs6 = six_digit_code("k")
+    usd = usd_value()
+    keep = in_product_scope(raw, rules) & positive_number(usd)
+    converted = raw.select(
+        "*",
+        F.col("t").alias("year"), F.col("i").alias("exporter_code"),
+        F.col("j").alias("importer_code"), hs6.alias("hs6_code"),
+        usd.alias("trade_value_usd"),
+        classify_by_prefix(hs6, rules).alias("semiconductor_category"),
+        F.coalesce(keep, F.lit(False)).alias("_keep"),
+    )
+    return converted
+
+
 def name_roles(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Add iso3 and trimmed name for exporter and importer; unmatched codes stay null."""
     return enrich_roles(
