@@ -171,12 +171,12 @@ def latest_of_flow(raw: DataFrame) -> DataFrame:
     """Per flow: the surviving row and the number of distinct landed rows.
 
     The survivor is the row with the latest ``loaded_at``; ties go to the larger
-    ``src_file``, then the larger value (NaN above every number, null below).  Rows are
-    hash-partitioned by the flow key once; removing exact repeats and picking the
-    survivor then run on that same partitioning without a second shuffle.
+    ``src_file``, then the larger value (NaN above every number, null below).  Exact
+    repeats are removed by an aggregate that combines them inside each task before any
+    shuffle, so even a row landed millions of times moves at most once per task; the
+    survivor is then picked among the few distinct versions of each flow.
     """
-    by_flow = raw.select(*RAW_COLUMNS).repartition(*FLOW_KEY)
-    distinct = by_flow.dropDuplicates()
+    distinct = raw.select(*RAW_COLUMNS).dropDuplicates()
     return distinct.groupBy(*FLOW_KEY).agg(
         F.max(F.struct("loaded_at", "src_file", "v", "q")).alias("_last"),
         F.count(F.lit(1)).alias("versions"),
@@ -189,10 +189,11 @@ def revision_audit(raw: DataFrame, late_after_days: int = 365) -> DataFrame:
     cols = raw.select(*RAW_COLUMNS)
     year_start = cols.groupBy("t").agg(F.min("loaded_at").alias("_start"))
     late = F.col("loaded_at") > F.col("_start") + F.make_interval(days=F.lit(late_after_days))
-    # One row per year: the year's first landing is broadcast back to its rows.
+    # One row per landing year (a calendar-bounded table), broadcast back to the rows.
     marked = cols.join(F.broadcast(year_start), "t").withColumn("_late", late)
-    distinct_rows = (marked.repartition(*FLOW_KEY)
-                           .groupBy(*RAW_COLUMNS)
+    # Exact repeats combine inside each task before the shuffle, so a group of copies,
+    # however large, never gathers in one task.
+    distinct_rows = (marked.groupBy(*RAW_COLUMNS)
                            .agg(F.count(F.lit(1)).alias("_n"),
                                 F.sum(F.col("_late").cast("int")).alias("_late_n")))
     flows = distinct_rows.groupBy(*FLOW_KEY).agg(
