@@ -14,16 +14,23 @@ BROADCAST_ROW_LIMIT = 100_000
 def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the
-    table's size, and it proves the bound rather than trusting a size estimate.
+    The check fetches at most ``max_rows + 1`` one-column rows, reading partitions only
+    until it has them, so it stays cheap whatever the table's size, and it proves the
+    bound rather than trusting a size estimate.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1).alias("_")).take(max_rows + 1)) <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      proof: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when its size is proven small; otherwise left to a
-    shuffled join (AQE may still broadcast it once real sizes are known)."""
-    return F.broadcast(df) if fits_in_broadcast(df, max_rows) else df
+    shuffled join (AQE may still broadcast it once real sizes are known).
+
+    ``proof`` is a table with at least as many rows as ``df`` (the table ``df`` was
+    projected or aggregated from).  Counting it proves the bound without running the
+    aggregate, which would cost a shuffle.
+    """
+    return F.broadcast(df) if fits_in_broadcast(proof if proof is not None else df, max_rows) else df
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -51,15 +58,16 @@ def country_lookup(countries: DataFrame) -> DataFrame:
 
 def enrich_roles(fact: DataFrame, lookup: DataFrame, key: str,
                  roles: Mapping[str, str], columns: Mapping[str, str],
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 max_rows: int = BROADCAST_ROW_LIMIT, proof: DataFrame | None = None) -> DataFrame:
     """Left-join one lookup once per role.
 
     ``roles`` maps a role prefix to the fact column holding its code, e.g.
     ``{"exporter": "exporter_code"}``; ``columns`` maps lookup columns to output
     suffixes, e.g. ``{"country_name": "name"}`` gives ``exporter_name``.  Unmatched
-    codes keep null values.  Only the roles asked for are joined.
+    codes keep null values.  Only the roles asked for are joined.  ``proof`` bounds the
+    lookup's size as in ``bounded_broadcast``.
     """
-    small = bounded_broadcast(lookup.select(key, *columns), max_rows)
+    small = bounded_broadcast(lookup.select(key, *columns), max_rows, proof)
     out = fact
     for role, code_col in roles.items():
         renamed = small.select(

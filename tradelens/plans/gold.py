@@ -104,11 +104,11 @@ def star_trade(fact: DataFrame, dim_country: DataFrame, dim_product: DataFrame,
     and the year flags.  Each dimension is reduced to one row per key first, so fact
     rows never multiply; the small dimensions are broadcast once their size is checked."""
     country = bounded_broadcast(country_lookup(dim_country).select(
-        "country_code", "region", "is_key_player"))
+        "country_code", "region", "is_key_player"), proof=dim_country)
     product = bounded_broadcast(first_per_key(
         dim_product.select("hs6_code", F.trim("description").alias("description")),
-        "hs6_code", ["description"]))
-    years = bounded_broadcast(first_per_key(dim_year, "year", list(YEAR_FLAGS)))
+        "hs6_code", ["description"]), proof=dim_product)
+    years = bounded_broadcast(first_per_key(dim_year, "year", list(YEAR_FLAGS)), proof=dim_year)
     exp = country.select(F.col("country_code").alias("_e"), F.col("region").alias("exporter_region"),
                          F.col("is_key_player").alias("exporter_key_player"))
     imp = country.select(F.col("country_code").alias("_i"), F.col("region").alias("importer_region"),

@@ -76,7 +76,8 @@ def exporter_totals(current: DataFrame, countries: DataFrame) -> DataFrame:
     totals = (scoped.groupBy("exporter_code", "year")
                     .agg(F.count(F.lit(1)).alias("flows"), exact_sum("_usd", 2).alias("_total")))
     names = bounded_broadcast(country_lookup(countries).select(
-        F.col("country_code").alias("_code"), F.col("country_name").alias("exporter_name")))
+        F.col("country_code").alias("_code"), F.col("country_name").alias("exporter_name")),
+        proof=countries)
     joined = totals.join(names, totals["exporter_code"] == names["_code"], "left")
     return joined.select("exporter_code", "year", "exporter_name", "flows",
                          F.col("_total").cast("double").alias("total_usd"))

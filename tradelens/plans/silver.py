@@ -85,6 +85,7 @@ def name_roles(fact: DataFrame, countries: DataFrame) -> DataFrame:
         fact, country_lookup(countries), "country_code",
         roles={"exporter": "exporter_code", "importer": "importer_code"},
         columns={"iso3": "iso3", "country_name": "name"},
+        proof=countries,
     )
 
 

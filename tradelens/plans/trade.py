@@ -132,7 +132,8 @@ def bilateral_region_flows(silver: DataFrame, countries: DataFrame) -> DataFrame
     """
     pairs = (silver.groupBy("year", "exporter_code", "importer_code")
                    .agg(F.count(F.lit(1)).alias("_flows"), _usd_sum().alias("_total")))
-    regions = bounded_broadcast(country_lookup(countries).select("country_code", "region"))
+    regions = bounded_broadcast(country_lookup(countries).select("country_code", "region"),
+                                proof=countries)
     origin = regions.select(F.col("country_code").alias("_o"), F.col("region").alias("origin_region"))
     dest = regions.select(F.col("country_code").alias("_d"),
                           F.col("region").alias("destination_region"))
