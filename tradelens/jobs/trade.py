@@ -79,6 +79,11 @@ def bilateral_region_flows(spark: SparkSession, base: str) -> DataFrame:
     return tradeplans.bilateral_region_flows(silver(spark, base), table(spark, base, "countries"))
 
 
+def bilateral_country_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Value from each origin country to each destination country per year, by name."""
+    return tradeplans.bilateral_flows(silver(spark, base), table(spark, base, "countries"), "country")
+
+
 def trade_by_period(spark: SparkSession, base: str) -> DataFrame:
     """Mean annual value inside and outside each flagged period."""
     return tradeplans.trade_by_period(silver(spark, base))

@@ -124,26 +124,34 @@ def export_concentration(silver: DataFrame) -> DataFrame:
     )
 
 
-def bilateral_region_flows(silver: DataFrame, countries: DataFrame) -> DataFrame:
-    """Flows and value from each origin region to each destination region per year.
+def bilateral_flows(silver: DataFrame, countries: DataFrame, level: str = "region") -> DataFrame:
+    """Flows and value from each origin to each destination per year, by ``region`` or by
+    ``country`` (its trimmed name).  A missing code or a null attribute forms its own
+    null group.
 
-    Region totals are combined per code pair first, so the lookup joins a few thousand
-    pair rows instead of every silver row.
+    Totals are combined per code pair first, so the lookup joins a few thousand pair
+    rows instead of every silver row.
     """
+    attribute = {"region": "region", "country": "country_name"}[level]
     pairs = (silver.groupBy("year", "exporter_code", "importer_code")
                    .agg(F.count(F.lit(1)).alias("_flows"), _usd_sum().alias("_total")))
-    regions = bounded_broadcast(country_lookup(countries).select("country_code", "region"),
-                                proof=countries)
-    origin = regions.select(F.col("country_code").alias("_o"), F.col("region").alias("origin_region"))
-    dest = regions.select(F.col("country_code").alias("_d"),
-                          F.col("region").alias("destination_region"))
+    lookup = bounded_broadcast(country_lookup(countries).select("country_code", attribute),
+                               proof=countries)
+    origin = lookup.select(F.col("country_code").alias("_o"), F.col(attribute).alias(f"origin_{level}"))
+    dest = lookup.select(F.col("country_code").alias("_d"),
+                         F.col(attribute).alias(f"destination_{level}"))
     joined = (pairs.join(origin, pairs["exporter_code"] == origin["_o"], "left")
                    .join(dest, pairs["importer_code"] == dest["_d"], "left"))
-    return (joined.groupBy("year", "origin_region", "destination_region")
+    return (joined.groupBy("year", f"origin_{level}", f"destination_{level}")
                   .agg(F.sum("_flows").cast("bigint").alias("flows"),
                        F.sum("_total").cast("double").alias("total_usd")))
 
 
+def bilateral_region_flows(silver: DataFrame, countries: DataFrame) -> DataFrame:
+    """Flows and value from each origin region to each destination region per year."""
+    return bilateral_flows(silver, countries, "region")
+
+
 def trade_by_period(silver: DataFrame) -> DataFrame:
     """Mean annual value inside and outside each flagged period, over the years in silver."""
     annual = silver.groupBy("year").agg(_usd_sum().alias("_total"))

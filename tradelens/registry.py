@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "silver_lookup_coverage": trade.silver_lookup_coverage,
     "export_concentration": trade.export_concentration,
     "bilateral_region_flows": trade.bilateral_region_flows,
+    "bilateral_country_flows": trade.bilateral_country_flows,
     "trade_by_period": trade.trade_by_period,
     "import_source_concentration": trade.import_source_concentration,
     "exporter_yoy_growth": trade.exporter_yoy_growth,
