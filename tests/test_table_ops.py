@@ -65,3 +65,22 @@ def test_year_filter_prunes_written_partitions(spark, tmp_path):
     text = plan_text(query)
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
     assert [r.total_export_usd for r in query.collect()] == [2000.0]
+
+
+def test_jobs_read_a_published_silver_table_when_configured(spark, small_dir, tmp_path):
+    from tradelens.jobs import trade
+    from tradelens.jobs.common import SILVER_PATH_SETTING
+    from tradelens.plans.silver import build_silver_trade as write_silver
+    from tradelens.sources.tables import read_table
+
+    derived = sorted(tuple(r) for r in trade.export_concentration(spark, small_dir).collect())
+    path = str(tmp_path / "published")
+    write_silver(read_table(spark, small_dir, "trade_flows"), read_table(spark, small_dir, "countries"), path)
+    spark.conf.set(SILVER_PATH_SETTING, path)
+    try:
+        plan = plan_text(trade.top_exporters_in_year(spark, small_dir))
+        published = sorted(tuple(r) for r in trade.export_concentration(spark, small_dir).collect())
+    finally:
+        spark.conf.unset(SILVER_PATH_SETTING)
+    assert published == derived
+    assert "published" in plan and "PartitionFilters" in plan

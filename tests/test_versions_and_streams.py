@@ -84,3 +84,26 @@ def test_stream_survives_restart_and_equals_batch_merge(spark, medium_dir, tmp_p
     batch = flow_table(spark, str(tmp_path / "batch"))
     batch.merge(raw)
     assert _rows(read_current_flows(streamed)) == _rows(read_current_flows(batch))
+
+
+def test_statement_merge_keeps_latest_fetch_in_any_order(spark, tmp_path):
+    import datetime as dt
+    from tradelens.plans.revisions import read_current_lines, statement_table
+    d = dt.date(2024, 12, 31)
+    first = R.statement_lines(spark, [
+        ("T1", d, "income", "Total Revenue", 1.0, T(2025, 1, 1)),
+        ("T1", d, "income", "Total Revenue", 1.0, T(2025, 1, 1)),
+        ("T1", dt.date(2023, 12, 31), "income", "Total Revenue", None, T(2024, 1, 1)),
+    ])
+    second = R.statement_lines(spark, [("T1", d, "income", "Total Revenue", float("nan"), T(2025, 3, 1))])
+    a = statement_table(spark, str(tmp_path / "a"))
+    a.merge(first)
+    a.merge(second)
+    b = statement_table(spark, str(tmp_path / "b"))
+    b.merge(second)
+    b.merge(first)
+    b.merge(second)
+    assert _rows(read_current_lines(a)) == _rows(read_current_lines(b))
+    got = {r.period_end: (r.amount, r.fetches) for r in read_current_lines(a).collect()}
+    assert got[d][0] != got[d][0] and got[d][1] == 2
+    assert got[dt.date(2023, 12, 31)] == (None, 1)

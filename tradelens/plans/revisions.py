@@ -55,8 +55,10 @@ def flow_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def statement_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The current statement-lines table under ``root`` (small, unpartitioned)."""
-    return VersionedTable(spark, root, STATEMENT_COLUMNS, current_statement_lines)
+    """The current statement-lines table under ``root``, partitioned by period end (a few
+    dozen fiscal year ends), so a fetch rewrites only the periods it touches."""
+    return VersionedTable(spark, root, STATEMENT_COLUMNS, current_statement_lines,
+                          partition="period_end", current_partition="period_end")
 
 
 def read_current_flows(table: VersionedTable) -> DataFrame:
