@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.lookup import fits_in_broadcast
+
 DAMPING = 0.85
 TOLERANCE = 1e-14
 MAX_ITERATIONS = 10_000
@@ -75,20 +77,31 @@ def hop_distances(edges: DataFrame, sources: DataFrame, src: str = "src", dst: s
     empty, so their number is the graph's depth from the sources; the reached set is
     checkpointed every few rounds so lineage stays short on deep graphs.
     """
-    # The distinct edge list is read once per round, so it is written out once up front.
+    # The distinct edge list is read once per round, so it is written out once up front;
+    # when its size is proven small it is broadcast, and so is the reached set (never
+    # larger than the edge list's node count), so a round needs no shuffle of edges.
     links = (edges.select(F.col(src).alias("node"), F.col(dst).alias("_to")).distinct()
                   .checkpoint(eager=True))
+    small = fits_in_broadcast(links)
+    if small:
+        links = F.broadcast(links)
     reached = sources.select("node", F.lit(0).alias("hops")).distinct().checkpoint(eager=True)
     frontier = reached
     depth = 0
     while True:
         depth += 1
+        seen = reached.select("node")
         step = (frontier.select("node").join(links, "node")
                         .select(F.col("_to").alias("node")).distinct()
-                        .join(reached.select("node"), "node", "left_anti")
+                        .join(F.broadcast(seen) if small else seen, "node", "left_anti")
                         .select("node", F.lit(depth).alias("hops")))
-        step = step.checkpoint(eager=True) if depth % checkpoint_every == 0 else step.cache()
-        if step.limit(1).count() == 0:
+        # Materialise the round once (checkpointed every few rounds, cached otherwise), so
+        # the emptiness test and the next round read the same rows.
+        if depth % checkpoint_every == 0:
+            step = step.checkpoint(eager=True)
+        else:
+            step = step.cache()
+        if step.count() == 0:
             break
         reached = reached.unionByName(step)
         if depth % checkpoint_every == 0:

@@ -30,6 +30,10 @@ def local_session(app: str = "tradelens", cores: int | str = "*", **conf: str) -
     return spark
 
 
+# Where a local session without a configured checkpoint folder keeps its chosen one.
+LOCAL_ROOT_SETTING = "tradelens.local.root"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, which also holds the tables jobs write.
 
@@ -37,17 +41,14 @@ def shared_root(spark: SparkSession) -> str:
     local session without one gets a fresh temporary folder; a cluster must name its own,
     because a machine-local folder is invisible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_SETTING, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tradelens-")
-        sc.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    elif not sc.getCheckpointDir():
+        spark.conf.set(LOCAL_ROOT_SETTING, root)
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
