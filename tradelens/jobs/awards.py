@@ -72,3 +72,11 @@ def load_curated_scenarios(spark: SparkSession, base: str) -> DataFrame:
     """Load scenarios under declared types, normalise flags, quarantine bad values."""
     curated = scenplans.curate_scenarios(table(spark, base, "disruption_scenarios"))
     return _split_and_write(curated, run_folder(spark, "curated_scenarios"))
+
+
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per broken rule in the curated award and scenario loads."""
+    awards = awardplans.curate_awards(table(spark, base, "subsidy_awards"))
+    scenarios = scenplans.curate_scenarios(table(spark, base, "disruption_scenarios"))
+    return (awardplans.quarantine_summary(awards, "subsidy_awards")
+            .unionByName(awardplans.quarantine_summary(scenarios, "disruption_scenarios")))

@@ -79,6 +79,11 @@ def bilateral_region_flows(spark: SparkSession, base: str) -> DataFrame:
     return tradeplans.bilateral_region_flows(silver(spark, base), table(spark, base, "countries"))
 
 
+def exporter_share_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Change of each exporter's share of semiconductor exports against the prior year."""
+    return tradeplans.exporter_share_shift(silver(spark, base))
+
+
 def bilateral_country_flows(spark: SparkSession, base: str) -> DataFrame:
     """Value from each origin country to each destination country per year, by name."""
     return tradeplans.bilateral_flows(silver(spark, base), table(spark, base, "countries"), "country")

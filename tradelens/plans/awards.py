@@ -137,3 +137,9 @@ def curate_awards(awards: DataFrame) -> DataFrame:
     """Distinct award rows, company trimmed, with the first broken rule in ``reason``."""
     rows = awards.dropDuplicates().withColumn("company", F.trim("company"))
     return rows.withColumn("reason", first_broken_rule(award_rules()))
+
+
+def quarantine_summary(curated: DataFrame, table: str) -> DataFrame:
+    """Rows per broken rule of a curated load (null reason: clean rows)."""
+    return curated.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(table).alias("table_name"), "reason", "rows")

@@ -124,6 +124,21 @@ def export_concentration(silver: DataFrame) -> DataFrame:
     )
 
 
+def exporter_share_shift(silver: DataFrame) -> DataFrame:
+    """Each exporter's share of a year's exports against its share the previous calendar
+    year, and the change in percentage points; who gains and who loses supply.
+
+    Shares divide exact totals; the previous year's share is null when the exporter did
+    not export that year, and so is the change.
+    """
+    shares = export_concentration(silver).select("year", "exporter_code", "share")
+    before = shares.select((F.col("year") + 1).alias("year"), "exporter_code",
+                           F.col("share").alias("prior_share"))
+    both = shares.join(before, ["year", "exporter_code"], "left")
+    return both.select("exporter_code", "year", "share", "prior_share",
+                       (F.lit(100.0) * (F.col("share") - F.col("prior_share"))).alias("change_pp"))
+
+
 def bilateral_flows(silver: DataFrame, countries: DataFrame, level: str = "region") -> DataFrame:
     """Flows and value from each origin to each destination per year, by ``region`` or by
     ``country`` (its trimmed name).  A missing code or a null attribute forms its own

@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "trade_by_period": trade.trade_by_period,
     "import_source_concentration": trade.import_source_concentration,
     "exporter_yoy_growth": trade.exporter_yoy_growth,
+    "exporter_share_shift": trade.exporter_share_shift,
     "approx_value_quantiles": trade.approx_value_quantiles,
     "heavy_hitter_pairs": trade.heavy_hitter_pairs,
     "semiconductor_filter_selectivity": trade.semiconductor_filter_selectivity,
@@ -56,6 +57,7 @@ JOBS: dict[str, Job] = {
     "scenario_impact": awards.scenario_impact,
     "load_curated_awards": awards.load_curated_awards,
     "load_curated_scenarios": awards.load_curated_scenarios,
+    "quarantine_summary": awards.quarantine_summary,
     "load_data_dictionary": lineage.load_data_dictionary,
     "column_lineage": lineage.column_lineage,
     "unsourced_columns": lineage.unsourced_columns,
