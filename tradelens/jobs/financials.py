@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from tradelens.jobs.common import table
@@ -24,15 +25,29 @@ def build_financials(spark: SparkSession, base: str) -> DataFrame:
     """Build the financials table, export it as CSV sorted by ticker and fiscal year, and
     return the export read back.  Rows dropped for having no measure are counted while
     the export runs."""
-    seen = Observation("financials_all_null")
-    fin = finplans.financials(table(spark, base, "statement_lines"), table(spark, base, "companies"))
-    kept = finplans.drop_all_null(fin, ["revenue_b", "rd_spend_b", "capex_b"], seen)
-    path = f"{run_folder(spark, 'financials')}/company_financials_csv"
-    write_csv(kept, path, order_by=["ticker", "fiscal_year"])
-    counts = seen.get
-    spark.conf.set("tradelens.financials.dropped_all_null", str(counts["dropped"]))
+    folder = run_folder(spark, "financials")
+    export = export_financials(spark, base, folder)
     return (spark.read.schema(FINANCIALS).option("header", True).option("escape", '"')
-            .csv(path))
+            .csv(export))
+
+
+def export_financials(spark: SparkSession, base: str, folder: str) -> str:
+    """Write the financials CSV export (sorted by ticker and fiscal year) under ``folder``
+    and, beside it, a one-row report of rows built and rows dropped for having no
+    measure.  (The sorted export samples its input before writing, so the counts come
+    from their own aggregate rather than from observing the export.)  Returns the CSV
+    path."""
+    measures = ["revenue_b", "rd_spend_b", "capex_b"]
+    fin = finplans.financials(table(spark, base, "statement_lines"), table(spark, base, "companies"))
+    no_measure = F.col(measures[0]).isNull()
+    for c in measures[1:]:
+        no_measure = no_measure & F.col(c).isNull()
+    report = fin.agg(F.count(F.lit(1)).alias("rows_built"),
+                     F.count_if(no_measure).alias("dropped_all_null"))
+    report.write.mode("overwrite").parquet(f"{folder}/drop_report")
+    path = f"{folder}/company_financials_csv"
+    write_csv(finplans.drop_all_null(fin, measures), path, order_by=["ticker", "fiscal_year"])
+    return path
 
 
 def pivot_statements(spark: SparkSession, base: str) -> DataFrame:

@@ -9,9 +9,8 @@ pivoting aggregate per company period, so one plan covers every company at once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.money import exact_sum, outflow_to_positive, ratio, zero_to_null
@@ -124,12 +123,6 @@ def to_usd_billions(amount: Column, rate: Column) -> Column:
     return F.round(amount / (F.lit(BILLION) * rate), DIGITS)
 
 
-@dataclass
-class FinancialsBuild:
-    table: DataFrame
-    dropped_all_null: Observation
-
-
 def financials(lines: DataFrame, companies: DataFrame, rates: Mapping[str, float] = RATES,
                strict: bool = True) -> DataFrame:
     """The eight-column financials table: one row per listed company and fiscal year.
@@ -161,18 +154,9 @@ def financials(lines: DataFrame, companies: DataFrame, rates: Mapping[str, float
     )
 
 
-def drop_all_null(df: DataFrame, measures: Iterable[str], seen: Observation | None = None) -> DataFrame:
-    """Drop rows whose measures are all null; ``seen`` counts rows before and after."""
-    cols = list(measures)
-    if seen is None:
-        return df.na.drop(how="all", subset=cols)
-    any_value = F.col(cols[0]).isNotNull()
-    for c in cols[1:]:
-        any_value = any_value | F.col(c).isNotNull()
-    marked = df.withColumn("_kept", any_value)
-    observed = marked.observe(seen, F.count(F.lit(1)).alias("rows"),
-                              F.count_if(~F.col("_kept")).alias("dropped"))
-    return observed.where("_kept").drop("_kept")
+def drop_all_null(df: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Drop rows whose measures are all missing (null or NaN)."""
+    return df.na.drop(how="all", subset=list(measures))
 
 
 def _billions_sum(c: str) -> Column:
