@@ -97,10 +97,13 @@ class VersionedTable:
                 cond = rows[c].eqNullSafe(existing[c])
                 same = cond if same is None else same & cond
             rows = rows.join(existing, same, "left_anti")
-        writer = rows.write.mode("append")
         if self.partition is not None:
-            writer = writer.partitionBy(self.partition)
-        writer.parquet(self.versions_path)
+            # Rebalance by partition value so each value is written as a few well-sized
+            # files (AQE splits a hot value and merges small ones), not one per task.
+            rows.hint("rebalance", self.partition).write.mode("append") \
+                .partitionBy(self.partition).parquet(self.versions_path)
+        else:
+            rows.write.mode("append").parquet(self.versions_path)
         self._refresh(touched)
 
     def _refresh(self, touched: list | None) -> None:
@@ -112,7 +115,8 @@ class VersionedTable:
             # A small unpartitioned table is rewritten whole from the versions.
             current.write.mode("overwrite").parquet(self.current_path)
             return
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (current.hint("rebalance", self.current_partition)
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(self.current_partition).parquet(self.current_path))
 
 
