@@ -133,12 +133,22 @@ def financials(lines: DataFrame, companies: DataFrame, rates: Mapping[str, float
     as a positive outflow; amounts become USD billions at the currency's rate.
     """
     current = current_lines(lines)
-    pivoted = pivot_statements(current)
-    aligned = period_alignment(lines)
-    keep = F.col("kept_strict") if strict else F.col("kept_lenient")
-    periods = pivoted.join(aligned.where(keep).select(*PERIOD_KEY), PERIOD_KEY, "inner")
+    # One aggregate per company period gives both the pivoted measures and the flags
+    # strict alignment needs; the per-company capex flag is a window over the company's
+    # periods, whose partitioning the per-year step below reuses.
+    per_period = current.groupBy(*PERIOD_KEY).agg(
+        *[F.max(F.when(_is_line(stmt, line), F.col("amount"))).alias(name)
+          for name, (stmt, line) in PIVOT_LINES.items()],
+        (F.count_if(F.col("statement") == "income") > 0).alias("_has_income"),
+        (F.count_if(_is_line(*CAPEX_LINE)) > 0).alias("_capex_here"),
+    )
+    capex_line = F.max("_capex_here").over(Window.partitionBy("ticker"))
+    flagged = per_period.withColumn("_capex_line", capex_line)
+    keep = F.col("_has_income")
+    if strict:
+        keep = keep & (~F.col("_capex_line") | F.col("_capex_here"))
     per_year = latest_period_per_year(
-        periods, ["total_revenue", "research_development", "capital_expenditure"])
+        flagged.where(keep), ["total_revenue", "research_development", "capital_expenditure"])
     listed = companies.select("ticker", "company_name", "company_type", "reporting_currency")
     joined = per_year.join(listed, "ticker", "inner")
     rate = rate_of(F.col("reporting_currency"), rates)
@@ -175,9 +185,14 @@ def capex_cycle(fin: DataFrame) -> DataFrame:
         F.count_if(equipment & F.col("revenue_b").isNotNull()).alias("equipment_companies"),
         F.count_if(fab & F.col("capex_b").isNotNull()).alias("fab_companies"),
     )
-    prior = yearly.select((F.col("fiscal_year") + 1).alias("fiscal_year"),
-                          F.col("_rev").alias("_prev_rev"), F.col("_capex").alias("_prev_capex"))
-    both = yearly.join(prior, "fiscal_year", "left")
+    # One row per fiscal year, so the ordered window over all of them is tiny.
+    by_year = Window.orderBy("fiscal_year")
+    after_prior = F.lag("fiscal_year").over(by_year) == F.col("fiscal_year") - 1
+    both = yearly.select(
+        "*",
+        F.when(after_prior, F.lag("_rev").over(by_year)).alias("_prev_rev"),
+        F.when(after_prior, F.lag("_capex").over(by_year)).alias("_prev_capex"),
+    )
 
     def change(this: str, before: str) -> Column:
         usable = F.col(this) != 0

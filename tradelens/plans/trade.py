@@ -132,9 +132,9 @@ def exporter_share_shift(silver: DataFrame) -> DataFrame:
     not export that year, and so is the change.
     """
     shares = export_concentration(silver).select("year", "exporter_code", "share")
-    before = shares.select((F.col("year") + 1).alias("year"), "exporter_code",
-                           F.col("share").alias("prior_share"))
-    both = shares.join(before, ["year", "exporter_code"], "left")
+    w = Window.partitionBy("exporter_code").orderBy("year")
+    prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("share").over(w))
+    both = shares.withColumn("prior_share", prior)
     return both.select("exporter_code", "year", "share", "prior_share",
                        (F.lit(100.0) * (F.col("share") - F.col("prior_share"))).alias("change_pp"))
 
