@@ -106,11 +106,13 @@ def check_coverage(silver: DataFrame, years: Iterable[int] = range(FIRST_YEAR, L
         [("silver.year", str(y)) for y in years]
         + [("silver.semiconductor_category", c) for c in categories],
         "target string, value string")
-    seen = (silver.select(F.col("year").cast("string").alias("value"))
-                  .groupBy("value").agg(F.lit("silver.year").alias("target"))
-            .unionByName(silver.select(F.col("semiconductor_category").alias("value"))
-                         .groupBy("value")
-                         .agg(F.lit("silver.semiconductor_category").alias("target"))))
+    # One pass over silver: each row offers its year and its category.
+    offered = silver.select(F.explode(F.array(
+        F.struct(F.lit("silver.year").alias("target"), F.col("year").cast("string").alias("value")),
+        F.struct(F.lit("silver.semiconductor_category").alias("target"),
+                 F.col("semiconductor_category").alias("value")),
+    )).alias("o")).select("o.target", "o.value")
+    seen = offered.distinct()
     found = expected.join(seen.withColumn("_seen", F.lit(True)), ["target", "value"], "left")
     observed = F.when(F.col("_seen"), "present").otherwise("missing")
     return found.select(F.concat(F.lit("coverage:"), F.col("value")).alias("check"), "target",

@@ -186,20 +186,19 @@ def latest_of_flow(raw: DataFrame) -> DataFrame:
 def revision_audit(raw: DataFrame, late_after_days: int = 365) -> DataFrame:
     """Per year: flows, revised flows, repeated rows, late rows and the net value change
     that revisions made (latest minus first landed value)."""
-    cols = raw.select(*RAW_COLUMNS)
-    year_start = cols.groupBy("t").agg(F.min("loaded_at").alias("_start"))
-    late = F.col("loaded_at") > F.col("_start") + F.make_interval(days=F.lit(late_after_days))
-    # One row per landing year (a calendar-bounded table), broadcast back to the rows.
-    marked = cols.join(F.broadcast(year_start), "t").withColumn("_late", late)
     # Exact repeats combine inside each task before the shuffle, so a group of copies,
-    # however large, never gathers in one task.
-    distinct_rows = (marked.groupBy(*RAW_COLUMNS)
-                           .agg(F.count(F.lit(1)).alias("_n"),
-                                F.sum(F.col("_late").cast("int")).alias("_late_n")))
-    flows = distinct_rows.groupBy(*FLOW_KEY).agg(
+    # however large, never gathers in one task; ``_n`` keeps how many raw rows each is.
+    distinct_rows = (raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS)
+                        .agg(F.count(F.lit(1)).alias("_n")))
+    # Each year's first landing, from the distinct rows (the same minimum as the raw
+    # rows); one row per landing year, a calendar-bounded table broadcast back.
+    year_start = distinct_rows.groupBy("t").agg(F.min("loaded_at").alias("_start"))
+    late = F.col("loaded_at") > F.col("_start") + F.make_interval(days=F.lit(late_after_days))
+    marked = distinct_rows.join(F.broadcast(year_start), "t")
+    flows = marked.groupBy(*FLOW_KEY).agg(
         F.count(F.lit(1)).alias("_versions"),
         F.sum("_n").alias("_rows"),
-        F.sum("_late_n").alias("_late_rows"),
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("_late_rows"),
         F.max(F.struct("loaded_at", "src_file", "v", "q")).alias("_last"),
         F.min(F.struct("loaded_at", "v")).alias("_first"),
     )
