@@ -45,21 +45,35 @@ def forecast_exports(yearly: DataFrame, min_trend_years: int = MIN_TREND_YEARS)
     )
 
 
-def forecast_backtest(yearly: DataFrame, holdout_year: int) -> DataFrame:
+def forecast_backtest(yearly: DataFrame, holdout_year: int,
+                      min_trend_years: int = MIN_TREND_YEARS) -> DataFrame:
     """Forecast ``holdout_year`` from the years before it and compare with what happened.
 
     One row per exporter with history before and a total in the held-out year:
-    forecast, actual, and absolute percentage error.
+    forecast, actual, method and absolute percentage error.  The fit and the actual come
+    from one aggregate per exporter (regression inputs are limited to earlier years), so
+    the yearly totals are computed once.
     """
-    history = yearly.where(F.col("year") < holdout_year)
-    actual = yearly.where(F.col("year") == holdout_year).select(
-        "exporter_code", F.col("total_usd").alias("actual_usd"))
-    predicted = forecast_exports(history).where(F.col("forecast_year") == holdout_year)
-    both = predicted.join(actual, "exporter_code")
-    return both.select(
-        "exporter_code", "forecast_usd", "actual_usd", "method",
-        (F.lit(100.0) * F.abs(ratio(F.col("forecast_usd") - F.col("actual_usd"),
-                                    F.col("actual_usd")))).alias("abs_pct_error"))
+    earlier = F.col("year") < holdout_year
+    total_before = F.when(earlier, F.col("total_usd"))
+    year_before = F.when(earlier, F.col("year"))
+    fitted = yearly.where(F.col("year") <= holdout_year).groupBy("exporter_code").agg(
+        F.count(year_before).alias("_n"),
+        F.max(F.when(earlier, F.struct("year", "total_usd"))).alias("_last"),
+        F.regr_slope(total_before, year_before).alias("_slope"),
+        F.regr_intercept(total_before, year_before).alias("_intercept"),
+        F.sum(F.when(F.col("year") == holdout_year, F.col("total_usd"))).alias("actual_usd"),
+    )
+    use_trend = (F.col("_n") >= min_trend_years) & F.col("_slope").isNotNull()
+    trend = F.greatest(F.col("_intercept") + F.col("_slope") * F.lit(holdout_year), F.lit(0.0))
+    last_is_prior = F.col("_last.year") == holdout_year - 1
+    forecast = F.when(use_trend, trend).otherwise(F.col("_last.total_usd"))
+    usable = (F.col("_n") > 0) & F.col("actual_usd").isNotNull() & last_is_prior
+    return fitted.where(usable).select(
+        "exporter_code", forecast.alias("forecast_usd"), "actual_usd",
+        F.when(use_trend, "linear_trend").otherwise("last_value").alias("method"),
+        (F.lit(100.0) * F.abs(ratio(forecast - F.col("actual_usd"), F.col("actual_usd"))))
+        .alias("abs_pct_error"))
 
 
 def scenario_trade_exposure(silver: DataFrame, scenarios: DataFrame, year: int | None = None) -> DataFrame:
