@@ -30,11 +30,15 @@ def scale_value(c: Column | str, factor: float, digits: int) -> Column:
 
 
 def as_decimal(c: Column | str, scale: int) -> Column:
-    return _col(c).cast(DecimalType(AMOUNT_PRECISION, scale))
+    """An amount as a decimal with ``scale`` decimals; NaN, which no decimal can hold,
+    becomes null.  A value too large for the decimal still fails loudly."""
+    x = _col(c)
+    return F.when(~F.isnan(x.cast("double")), x).cast(DecimalType(AMOUNT_PRECISION, scale))
 
 
 def exact_sum(c: Column | str, scale: int) -> Column:
-    """Sum of an amount with at most ``scale`` decimals, exact, as a decimal."""
+    """Sum of an amount with at most ``scale`` decimals, exact, as a decimal; NaN and null
+    amounts are skipped."""
     return F.sum(as_decimal(c, scale))
 
 

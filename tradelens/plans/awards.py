@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.money import exact_sum, ratio
+from tradelens.functions.money import as_decimal, exact_sum, ratio
 from tradelens.functions.text import clean_lower, split_list
 from tradelens.operators.ranking import number_in_order
 from tradelens.plans.financials import distinct_awards
@@ -109,7 +109,7 @@ def headline_metrics(awards: DataFrame, scenarios: DataFrame,
 
 
 def _amount_sum_when(c: str, cond: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col(c).cast(f"decimal(28,{AMOUNT_SCALE})"))),
+    return F.coalesce(F.sum(F.when(cond, as_decimal(c, AMOUNT_SCALE))),
                       F.lit(0).cast("decimal(38,6)"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.money import exact_sum, outflow_to_positive, ratio, zero_to_null
+from tradelens.functions.money import as_decimal, exact_sum, outflow_to_positive, ratio, zero_to_null
 
 LINE_KEY = ["ticker", "period_end", "statement", "line_item"]
 PERIOD_KEY = ["ticker", "period_end"]
@@ -179,9 +179,9 @@ def capex_cycle(fin: DataFrame) -> DataFrame:
     equipment = F.col("company_type") == EQUIPMENT_TYPE
     fab = F.col("company_type").isin(*FAB_TYPES)
     yearly = fin.groupBy("fiscal_year").agg(
-        F.sum(F.when(equipment, F.col("revenue_b").cast("decimal(28,3)"))).alias("_rev"),
-        F.sum(F.when(fab, F.col("capex_b").cast("decimal(28,3)"))).alias("_capex"),
-        F.sum(F.when(fab, F.col("rd_spend_b").cast("decimal(28,3)"))).alias("_rd"),
+        F.sum(F.when(equipment, as_decimal("revenue_b", DIGITS))).alias("_rev"),
+        F.sum(F.when(fab, as_decimal("capex_b", DIGITS))).alias("_capex"),
+        F.sum(F.when(fab, as_decimal("rd_spend_b", DIGITS))).alias("_rd"),
         F.count_if(equipment & F.col("revenue_b").isNotNull()).alias("equipment_companies"),
         F.count_if(fab & F.col("capex_b").isNotNull()).alias("fab_companies"),
     )

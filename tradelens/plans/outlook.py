@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.money import exact_sum, ratio
+from tradelens.functions.money import as_decimal, exact_sum, ratio
 from tradelens.plans.scenarios import distinct_scenarios
 from tradelens.plans.trade import top_exporters
 
@@ -95,10 +95,10 @@ def scenario_trade_exposure(silver: DataFrame, scenarios: DataFrame, year: int |
     importers = in_year.groupBy("year", "importer_code").agg(
         F.max("importer_name").alias("importer_name"),
         exact_sum("trade_value_usd", 2).alias("_total"),
-        F.coalesce(F.sum(F.when(from_dominant, F.col("trade_value_usd").cast("decimal(28,2)"))),
+        F.coalesce(F.sum(F.when(from_dominant, as_decimal("trade_value_usd", 2))),
                    F.lit(0).cast("decimal(38,2)")).alias("_dom"),
     )
-    spend = F.col("annual_chip_spend_b").cast("decimal(28,6)")
+    spend = as_decimal("annual_chip_spend_b", 6)
     both = F.col("annual_chip_spend_b").isNotNull() & F.col("foundry_dependency_pct").isNotNull()
     factors = distinct_scenarios(scenarios).groupBy("scenario_code").agg(
         ratio(F.sum(F.when(both, spend * F.col("foundry_dependency_pct"))),

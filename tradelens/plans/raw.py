@@ -20,7 +20,7 @@ from tradelens.functions.codes import (
     code_parent,
     six_digit_code,
 )
-from tradelens.functions.money import exact_sum, positive_number, ratio
+from tradelens.functions.money import as_decimal, exact_sum, positive_number, ratio
 
 RAW_COLUMNS = ["t", "i", "j", "k", "v", "q", "src_file", "loaded_at"]
 FLOW_KEY = ["t", "i", "j", "k"]
@@ -206,7 +206,7 @@ def revision_audit(raw: DataFrame, late_after_days: int = 365) -> DataFrame:
     last_v, first_v = F.col("_last.v"), F.col("_first.v")
     usable = (revised & last_v.isNotNull() & first_v.isNotNull()
               & ~F.isnan(last_v) & ~F.isnan(first_v))
-    change = (F.when(usable, last_v.cast("decimal(28,6)") - first_v.cast("decimal(28,6)")))
+    change = F.when(usable, as_decimal(last_v, RAW_VALUE_SCALE) - as_decimal(first_v, RAW_VALUE_SCALE))
     return flows.groupBy(F.col("t").alias("year")).agg(
         F.count(F.lit(1)).alias("flows"),
         F.count_if(revised).alias("revised_flows"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.money import ratio
+from tradelens.functions.money import as_decimal, ratio
 from tradelens.functions.text import clean_lower, normalise_flag
 from tradelens.plans.awards import first_broken_rule
 
@@ -60,7 +60,7 @@ def scenario_matrix(scenarios: DataFrame, horizons=HORIZONS) -> DataFrame:
 
 
 def _weighted(value: str) -> tuple[Column, Column]:
-    spend = F.col("annual_chip_spend_b").cast(f"decimal(28,{SPEND_SCALE})")
+    spend = as_decimal("annual_chip_spend_b", SPEND_SCALE)
     both = F.col("annual_chip_spend_b").isNotNull() & F.col(value).isNotNull()
     return (F.sum(F.when(both, spend * F.col(value).cast("decimal(10,0)"))),
             F.sum(F.when(both, spend)))
@@ -73,7 +73,7 @@ def scenario_impact(scenarios: DataFrame, horizons=HORIZONS) -> DataFrame:
     cov_num, cov_den = _weighted("domestic_coverage_pct_2030")
     return distinct_scenarios(scenarios).groupBy("scenario_code").agg(
         F.count(F.lit(1)).alias("industries"),
-        F.sum(F.col("gdp_impact_b_if_prolonged").cast(f"decimal(28,{SPEND_SCALE})"))
+        F.sum(as_decimal("gdp_impact_b_if_prolonged", SPEND_SCALE))
          .cast("double").alias("gdp_impact_b"),
         *[F.count_if(clean_lower(F.col(stored_flag_column(h))) == "yes").alias(f"out_{h}")
           for h in horizons],
