@@ -30,7 +30,7 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder of headed CSV files as one table.
 
     With a schema nothing is inferred.  Without one Spark samples the files to infer
@@ -44,7 +44,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def load_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a curated CSV: quoted commas and doubled quotes, UTF-8, ISO dates, empty as null.
 
     Blank lines are skipped, and a value that does not fit its declared type fails the
@@ -64,7 +64,7 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def lookup_table(spark: SparkSession, rows: Iterable[Sequence[object]],
-                 schema: StructType) -> DataFrame:
+                 schema: StructType | str) -> DataFrame:
     """A small typed table from literal rows (rates, flags, expected values)."""
     return spark.createDataFrame(list(rows), schema)
 
