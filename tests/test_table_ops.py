@@ -84,3 +84,11 @@ def test_jobs_read_a_published_silver_table_when_configured(spark, small_dir, tm
         spark.conf.unset(SILVER_PATH_SETTING)
     assert published == derived
     assert "published" in plan and "PartitionFilters" in plan
+
+
+def test_null_profile_per_table(spark):
+    from tradelens.plans.raw import null_profile
+    a = spark.createDataFrame([(1, None), (None, float("nan"))], "x int, y double")
+    b = spark.createDataFrame([("k",)], "z string")
+    got = sorted(tuple(r) for r in null_profile({"a": a, "b": b}).collect())
+    assert got == [("a", "x", 1, 1, 2), ("a", "y", 2, 1, 2), ("b", "z", 1, 0, 1)]

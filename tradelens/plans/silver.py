@@ -32,7 +32,7 @@ THOUSANDS = 1000.0
 USD_DIGITS = 2
 
 
-def in_product_scope(raw: DataFrame, rules: Mapping[str, str] = SEMICONDUCTOR_HEADINGS):
+def in_product_scope(rules: Mapping[str, str] = SEMICONDUCTOR_HEADINGS):
     """Predicate: the raw code's six-digit form starts with one of the rule prefixes."""
     return code_has_prefix("k", list(rules))
 
@@ -48,7 +48,7 @@ def convert_trade(raw: DataFrame, rules: Mapping[str, str] = SEMICONDUCTOR_HEADI
     ``v > 0`` is implied by a positive rounded value and is stated separately so that
     it reaches the Parquet scan as a pushed filter.
     """
-    scoped = raw.where(in_product_scope(raw, rules) & (F.col("v") > 0))
+    scoped = raw.where(in_product_scope(rules) & (F.col("v") > 0))
     hs6 = six_digit_code("k")
     converted = scoped.select(
         F.col("t").alias("year"),
@@ -67,7 +67,7 @@ def silver_candidates(raw: DataFrame, rules: Mapping[str, str] = SEMICONDUCTOR_H
     silver keeps; for profiling silver and raw in one pass over the raw table."""
     hs6 = six_digit_code("k")
     usd = usd_value()
-    keep = in_product_scope(raw, rules) & positive_number(usd)
+    keep = in_product_scope(rules) & positive_number(usd)
     converted = raw.select(
         "*",
         F.col("t").alias("year"), F.col("i").alias("exporter_code"),
@@ -115,7 +115,7 @@ def build_silver_trade(raw: DataFrame, countries: DataFrame, path: str,
     seen_raw, seen_scope, seen_kept = (Observation(f"{name}_{tag}") for name in
                                        ("raw", "scope", "kept"))
     counted = raw.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
-    scoped = counted.where(in_product_scope(counted, rules)).observe(
+    scoped = counted.where(in_product_scope(rules)).observe(
         seen_scope, F.count(F.lit(1)).alias("rows"))
     kept = convert_trade(scoped, rules).observe(seen_kept, F.count(F.lit(1)).alias("rows"))
     silver = name_roles(kept, countries).select(*SILVER_COLUMNS)
