@@ -26,6 +26,11 @@ def award_states(spark: SparkSession, base: str) -> DataFrame:
     return awardplans.award_states(table(spark, base, "subsidy_awards"))
 
 
+def award_state_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Announced against finalized award amounts per listed state."""
+    return awardplans.award_state_gap(table(spark, base, "subsidy_awards"))
+
+
 def award_listing(spark: SparkSession, base: str) -> DataFrame:
     """The award panel's listing, largest announced amount first."""
     return awardplans.award_listing(table(spark, base, "subsidy_awards"))

@@ -76,6 +76,25 @@ def award_states(awards: DataFrame) -> DataFrame:
                  exact_sum("announced_amount_b", AMOUNT_SCALE).cast("double").alias("announced_b")))
 
 
+def award_state_gap(awards: DataFrame) -> DataFrame:
+    """Per listed state: awards, announced and finalized amounts and the gap between them,
+    showing where promised funding has not been signed.  Multi-state awards count in full
+    in each state they list, as in ``award_states``."""
+    per_award = (distinct_awards(awards)
+                 .select("award_id", "announced_amount_b", "finalized_amount_b",
+                         F.explode(state_list(F.col("state"))).alias("state"))
+                 .dropDuplicates(["award_id", "state"]))
+    grouped = per_award.groupBy("state").agg(
+        F.count(F.lit(1)).alias("awards"),
+        _amount_sum("announced_amount_b").alias("_announced"),
+        _amount_sum("finalized_amount_b").alias("_finalized"))
+    return grouped.select(
+        "state", "awards", F.col("_announced").cast("double").alias("announced_b"),
+        F.col("_finalized").cast("double").alias("finalized_b"),
+        (F.col("_announced") - F.col("_finalized")).cast("double").alias("gap_b"),
+        ratio(F.col("_finalized"), F.col("_announced")).alias("finalized_share"))
+
+
 def award_listing(awards: DataFrame) -> DataFrame:
     """The award panel: seven columns, largest announced amount first, numbered."""
     rows = distinct_awards(awards).select("award_id", F.trim("company").alias("company"),

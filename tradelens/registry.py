@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "award_scorecard": awards.award_scorecard,
     "award_timeline": awards.award_timeline,
     "award_states": awards.award_states,
+    "award_state_gap": awards.award_state_gap,
     "award_listing": awards.award_listing,
     "headline_metrics": awards.headline_metrics,
     "inventory_wall_flags": awards.inventory_wall_flags,
