@@ -107,3 +107,12 @@ def test_statement_merge_keeps_latest_fetch_in_any_order(spark, tmp_path):
     got = {r.period_end: (r.amount, r.fetches) for r in read_current_lines(a).collect()}
     assert got[d][0] != got[d][0] and got[d][1] == 2
     assert got[dt.date(2023, 12, 31)] == (None, 1)
+
+
+def test_stream_job_reads_a_landed_folder(spark, small_dir, tmp_path):
+    from tradelens.jobs import gold
+    raw = spark.read.parquet(f"{small_dir}/trade_flows.parquet")
+    raw.repartition(3).write.parquet(str(tmp_path / "trade_flows.parquet"))
+    streamed = gold.stream_trade_ingest(spark, str(tmp_path))
+    batch = gold.upsert_trade_revisions(spark, small_dir)
+    assert _rows(streamed) == _rows(batch)

@@ -3,6 +3,8 @@ current tables of revised landings, and incremental or streaming refreshes."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tradelens.plans.silver import read_silver, silver_trade
 from tradelens.schemas import SILVER_TRADE
 from tradelens.session import run_folder, shared_root
 from tradelens.sources.sinks import write_partitioned
+from tradelens.sources.tables import table_path
 from tradelens.streaming.trade_stream import landed_trade, merge_stream, run_to_end
 
 GOLD_NAMESPACE = "gold"
@@ -165,6 +168,12 @@ def upsert_trade_revisions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _trade_stream(spark: SparkSession, base: str):
+    """The landed trade table as a stream: its folder of files, or the single landed file
+    picked out of the landing folder."""
+    path = table_path(base, "trade_flows")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isdir(local):
+        return landed_trade(spark, path)
     return landed_trade(spark, base, pattern="trade_flows.parquet")
 
 
