@@ -33,7 +33,8 @@ def _gold_location(spark: SparkSession) -> str:
 
 def _stored_silver(spark: SparkSession, base: str) -> tuple[str, DataFrame, int]:
     """Build silver into a new run folder; returns its path, the table read back, and the
-    raw rows that passed the product and value filters (counted during the write)."""
+    raw rows that pass the product and value filters (an exact count over the raw ``k``
+    and ``v`` columns, independent of the silver write)."""
     path = f"{run_folder(spark, 'silver')}/silver_trade"
     built = write_silver(raw_trade(spark, base), table(spark, base, "countries"), path)
     passed = built.filter_report.where(F.col("step") == "positive_value").first()["rows_kept"]
@@ -43,8 +44,8 @@ def _stored_silver(spark: SparkSession, base: str) -> tuple[str, DataFrame, int]
 def validate_silver_trade(spark: SparkSession, base: str) -> DataFrame:
     """Build silver, run its quality gate and record the report beside the run.
 
-    The expected row count is the number of raw rows the filters passed, observed while
-    silver was written, so the gate needs no second pass over the raw table.
+    The expected row count is the number of raw rows the filters pass, counted from the
+    raw table independently of the write, so a lookup that multiplied rows would show.
     """
     path, stored, passed = _stored_silver(spark, base)
     report = quality.silver_gate(stored, passed)

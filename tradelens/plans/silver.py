@@ -7,11 +7,10 @@ until the write, so recomputing a lost task re-reads only its own split.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.codes import (
@@ -97,37 +96,40 @@ def silver_trade(raw: DataFrame, countries: DataFrame,
 
 @dataclass
 class SilverBuild:
-    """A written silver table and the row counts each filter kept."""
+    """A written silver table and the rows each filter kept."""
 
     table: DataFrame
     filter_report: DataFrame
 
 
-def build_silver_trade(raw: DataFrame, countries: DataFrame, path: str,
-                       rules: Mapping[str, str] = SEMICONDUCTOR_HEADINGS,
-                       rebalance: bool = True) -> SilverBuild:
-    """Build silver, write it partitioned by year (replacing every year) and read it back.
+def filter_counts(raw: DataFrame, rules: Mapping[str, str] = SEMICONDUCTOR_HEADINGS) -> DataFrame:
+    """Rows in and rows kept at each silver filter, as one exact aggregate over the raw
+    columns the filters read (``k`` and ``v``).
 
-    Row counts before and after each filter are observed while the write runs, so the
-    report costs no extra pass over the raw table.
+    Counted by an aggregate rather than observed during the write: observed metrics can
+    count a task twice when a lost executor forces its stage to run again.
     """
-    tag = uuid.uuid4().hex[:8]
-    seen_raw, seen_scope, seen_kept = (Observation(f"{name}_{tag}") for name in
-                                       ("raw", "scope", "kept"))
-    counted = raw.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
-    scoped = counted.where(in_product_scope(rules)).observe(
-        seen_scope, F.count(F.lit(1)).alias("rows"))
-    kept = convert_trade(scoped, rules).observe(seen_kept, F.count(F.lit(1)).alias("rows"))
-    silver = name_roles(kept, countries).select(*SILVER_COLUMNS)
-    write_partitioned(silver, path, ["year"], replace="all", rebalance=rebalance)
-
-    spark = raw.sparkSession
-    total, in_scope, passed = (int(o.get["rows"]) for o in (seen_raw, seen_scope, seen_kept))
-    report = spark.createDataFrame(
-        [("product_prefix", total, in_scope), ("positive_value", in_scope, passed)],
-        "step string, rows_in bigint, rows_kept bigint",
+    in_scope = in_product_scope(rules)
+    passed = in_scope & positive_number(usd_value())
+    totals = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_if(in_scope).alias("scope"),
+                     F.count_if(passed).alias("kept"))
+    steps = F.array(
+        F.struct(F.lit("product_prefix").alias("step"), F.col("rows").alias("rows_in"),
+                 F.col("scope").alias("rows_kept")),
+        F.struct(F.lit("positive_value").alias("step"), F.col("scope").alias("rows_in"),
+                 F.col("kept").alias("rows_kept")),
     )
-    return SilverBuild(read_silver(spark, path), report)
+    return totals.select(F.explode(steps).alias("s")).select("s.step", "s.rows_in", "s.rows_kept")
+
+
+def build_silver_trade(raw: DataFrame, countries: DataFrame, path: str,
+                       rules: Mapping[str, str] = SEMICONDUCTOR_HEADINGS,
+                       rebalance: bool = True) -> SilverBuild:
+    """Build silver, write it partitioned by year (replacing every year) and return it read
+    back, with the rows each filter kept (a lazy report over the raw table)."""
+    write_partitioned(silver_trade(raw, countries, rules), path, ["year"], replace="all",
+                      rebalance=rebalance)
+    return SilverBuild(read_silver(raw.sparkSession, path), filter_counts(raw, rules))
 
 
 def read_silver(spark, path: str) -> DataFrame:
