@@ -28,7 +28,17 @@ REFRESH_SINCE = "2025-01-01 00:00:00"
 
 
 def _gold_location(spark: SparkSession) -> str:
-    return f"{shared_root(spark)}/warehouse/{GOLD_NAMESPACE}"
+    """Where the gold tables keep their files.
+
+    With a persistent metastore every application shares one gold folder, so reruns
+    replace the same tables.  With Spark's in-memory catalog the tables live only as long
+    as the session, so each application gets its own folder and concurrent applications
+    never write into each other's tables.
+    """
+    root = f"{shared_root(spark)}/warehouse"
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+        root = f"{root}/{spark.sparkContext.applicationId}"
+    return f"{root}/{GOLD_NAMESPACE}"
 
 
 def _stored_silver(spark: SparkSession, base: str) -> tuple[str, DataFrame, int]:
