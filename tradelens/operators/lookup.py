@@ -46,13 +46,22 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
               .select(*df.columns))
 
 
-def country_lookup(countries: DataFrame) -> DataFrame:
+# Country attributes in the order that breaks ties between rows of one code.
+COUNTRY_ATTRIBUTES = ["country_name", "iso3", "region", "is_key_player"]
+
+
+def country_lookup(countries: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per country code, names trimmed.
 
-    A code listed twice keeps the row whose trimmed name is smallest by code point, so
-    joining the lookup never multiplies fact rows.
+    A code listed twice keeps the row whose trimmed name is smallest by code point (then
+    the smaller iso3), so joining the lookup never multiplies fact rows.  ``columns``
+    names the attributes a caller needs; only those, plus the name and iso3 that decide
+    ties, are read.
     """
-    trimmed = countries.withColumn("country_name", F.trim("country_name"))
+    wanted = set(COUNTRY_ATTRIBUTES if columns is None else columns) | {"country_name", "iso3"}
+    keep = [c for c in COUNTRY_ATTRIBUTES if c in wanted]
+    trimmed = (countries.select("country_code", *keep)
+                        .withColumn("country_name", F.trim("country_name")))
     return first_per_key(trimmed, "country_code", ["country_name"])
 
 

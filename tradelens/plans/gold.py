@@ -103,7 +103,7 @@ def star_trade(fact: DataFrame, dim_country: DataFrame, dim_product: DataFrame,
     """Fact rows with both roles' region and key-player flag, the product description
     and the year flags.  Each dimension is reduced to one row per key first, so fact
     rows never multiply; the small dimensions are broadcast once their size is checked."""
-    country = bounded_broadcast(country_lookup(dim_country).select(
+    country = bounded_broadcast(country_lookup(dim_country, ["region", "is_key_player"]).select(
         "country_code", "region", "is_key_player"), proof=dim_country)
     product = bounded_broadcast(first_per_key(
         dim_product.select("hs6_code", F.trim("description").alias("description")),

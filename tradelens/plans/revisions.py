@@ -77,7 +77,7 @@ def exporter_totals(current: DataFrame, countries: DataFrame) -> DataFrame:
                      .withColumn("_usd", usd).where(positive_number("_usd")))
     totals = (scoped.groupBy("exporter_code", "year")
                     .agg(F.count(F.lit(1)).alias("flows"), exact_sum("_usd", 2).alias("_total")))
-    names = bounded_broadcast(country_lookup(countries).select(
+    names = bounded_broadcast(country_lookup(countries, ["country_name"]).select(
         F.col("country_code").alias("_code"), F.col("country_name").alias("exporter_name")),
         proof=countries)
     joined = totals.join(names, totals["exporter_code"] == names["_code"], "left")

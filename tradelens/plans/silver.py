@@ -81,7 +81,7 @@ def silver_candidates(raw: DataFrame, rules: Mapping[str, str] = SEMICONDUCTOR_H
 def name_roles(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Add iso3 and trimmed name for exporter and importer; unmatched codes stay null."""
     return enrich_roles(
-        fact, country_lookup(countries), "country_code",
+        fact, country_lookup(countries, ["iso3", "country_name"]), "country_code",
         roles={"exporter": "exporter_code", "importer": "importer_code"},
         columns={"iso3": "iso3", "country_name": "name"},
         proof=countries,

@@ -150,7 +150,7 @@ def bilateral_flows(silver: DataFrame, countries: DataFrame, level: str = "regio
     attribute = {"region": "region", "country": "country_name"}[level]
     pairs = (silver.groupBy("year", "exporter_code", "importer_code")
                    .agg(F.count(F.lit(1)).alias("_flows"), _usd_sum().alias("_total")))
-    lookup = bounded_broadcast(country_lookup(countries).select("country_code", attribute),
+    lookup = bounded_broadcast(country_lookup(countries, [attribute]).select("country_code", attribute),
                                proof=countries)
     origin = lookup.select(F.col("country_code").alias("_o"), F.col(attribute).alias(f"origin_{level}"))
     dest = lookup.select(F.col("country_code").alias("_d"),
