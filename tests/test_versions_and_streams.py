@@ -116,3 +116,15 @@ def test_stream_job_reads_a_landed_folder(spark, small_dir, tmp_path):
     streamed = gold.stream_trade_ingest(spark, str(tmp_path))
     batch = gold.upsert_trade_revisions(spark, small_dir)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_large_batch_path_gives_the_same_table(spark, tmp_path):
+    first, second = _batches(spark)
+    small = flow_table(spark, str(tmp_path / "small"))
+    large = flow_table(spark, str(tmp_path / "large"))
+    large.batch_broadcast_rows = 0
+    for table in (small, large):
+        table.merge(first)
+        table.merge(second)
+        table.merge(first)
+    assert _rows(read_current_flows(small)) == _rows(read_current_flows(large))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A lookup is broadcast to every task only while it stays under this many rows.
 BROADCAST_ROW_LIMIT = 100_000
+# Bounds up to this many rows are checked by fetching one-column rows to the driver.
+TAKE_CHECK_LIMIT = 100_000
 
 
 def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -18,7 +20,11 @@ def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> boo
     until it has them, so it stays cheap whatever the table's size, and it proves the
     bound rather than trusting a size estimate.
     """
-    return len(df.select(F.lit(1).alias("_")).take(max_rows + 1)) <= max_rows
+    probe = df.select(F.lit(1).alias("_"))
+    if max_rows > TAKE_CHECK_LIMIT:
+        # Larger bounds are counted on the executors instead of fetched.
+        return probe.limit(max_rows + 1).count() <= max_rows
+    return len(probe.take(max_rows + 1)) <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,

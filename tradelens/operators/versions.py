@@ -25,8 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from tradelens.operators.lookup import fits_in_broadcast
+
 # Partition values a batch may touch before the merge refuses it as malformed.
 MAX_TOUCHED_PARTITIONS = 10_000
+# A batch with at most this many distinct rows is broadcast when matched against the
+# rows already stored, so the stored rows are scanned but never shuffled.
+BATCH_BROADCAST_ROWS = 1_000_000
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -56,6 +61,7 @@ class VersionedTable:
     reduce: Callable[[DataFrame], DataFrame]
     partition: str | None = None
     current_partition: str | None = None
+    batch_broadcast_rows: int = BATCH_BROADCAST_ROWS
 
     @property
     def versions_path(self) -> str:
@@ -92,11 +98,7 @@ class VersionedTable:
         if existing is not None:
             if touched is not None:
                 existing = existing.where(F.col(self.partition).isin(touched))
-            same = None
-            for c in self.columns:
-                cond = rows[c].eqNullSafe(existing[c])
-                same = cond if same is None else same & cond
-            rows = rows.join(existing, same, "left_anti")
+            rows = self._unseen(rows, existing)
         if self.partition is not None:
             # Rebalance by partition value so each value is written as a few well-sized
             # files (AQE splits a hot value and merges small ones), not one per task.
@@ -106,6 +108,27 @@ class VersionedTable:
             rows.write.mode("append").parquet(self.versions_path)
         self._refresh(touched)
 
+    def _unseen(self, rows: DataFrame, existing: DataFrame) -> DataFrame:
+        """Batch rows not already stored, matched null-safely on every column.
+
+        A batch proven small is broadcast: the stored rows are scanned once and only
+        those equal to a batch row are kept (a semi-join building on the batch), and the
+        batch is then anti-joined with that small set.  A large batch falls back to a
+        shuffled anti-join.
+        """
+        def same(left: DataFrame, right: DataFrame):
+            cond = None
+            for c in self.columns:
+                part = left[c].eqNullSafe(right[c])
+                cond = part if cond is None else cond & part
+            return cond
+
+        if fits_in_broadcast(rows, self.batch_broadcast_rows):
+            small = F.broadcast(rows)
+            seen = existing.join(small, same(existing, small), "left_semi")
+            return rows.join(F.broadcast(seen), same(rows, seen), "left_anti")
+        return rows.join(existing, same(rows, existing), "left_anti")
+
     def _refresh(self, touched: list | None) -> None:
         source = self.versions()
         if touched is not None:
