@@ -63,3 +63,12 @@ def test_command_line_prints_a_job(small_dir):
                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert out.returncode == 0, out.stderr[-2000:]
     assert "exporter_name" in out.stdout and "total_export_usd" in out.stdout
+
+
+def test_stored_silver_schema_lists_every_declared_column(spark, small_dir):
+    from tradelens.schemas import SILVER_TRADE
+    rows = trade.describe_silver_schema(spark, small_dir).collect()
+    assert [r.position for r in rows] == list(range(1, 11))
+    assert {(r.column_name, r.data_type) for r in rows} == {
+        (f.name, f.dataType.simpleString()) for f in SILVER_TRADE.fields}
+    assert rows[-1].column_name == "year"
