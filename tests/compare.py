@@ -48,7 +48,9 @@ def _close(a, b) -> bool:
         fa, fb = float(a), float(b)
         if math.isnan(fa) or math.isnan(fb):
             return math.isnan(fa) and math.isnan(fb)
-        return math.isclose(fa, fb, rel_tol=1e-9, abs_tol=1e-9)
+        # Money is summed exactly and divided the same way in both engines, so doubles
+        # must agree to the last bit.
+        return fa == fb
     if isinstance(a, (list, tuple)):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
