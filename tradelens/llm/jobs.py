@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tradelens.llm.mixing import mixed
 from tradelens.llm.pii import with_surrogates
 from tradelens.llm.quality import quality_verdicts
 from tradelens.llm.simhash import near_duplicates
+from tradelens.llm.tokens import token_count
+from tradelens.llm.toxicity import toxicity
 
 # The session setting that holds the secret key of surrogates, and the key used without one.
 # Surrogates made without an own key can be traced by anyone who reads this file.
@@ -22,6 +26,10 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# Tokens that a training sequence holds.
+TOKEN_LIMIT = 512
+
 
 def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, None) or PUBLIC_KEY
@@ -60,3 +68,23 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicates(corpus_table(spark, base, "documents"), keep=["doc_id"]).select(
         "doc_id", "near.fingerprint", "near.component_id")
+
+
+def document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document; the folder TOKENIZER_DIR holds the tokenizer."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = corpus_table(spark, base, "documents")
+    counted = docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(spark, F.col("text"), file).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs = corpus_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = corpus_table(spark, base, "labels").select("doc_id", "toxic")
+    scored = toxicity(docs, labels.where(~held_out))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
