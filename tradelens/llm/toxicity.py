@@ -34,9 +34,14 @@ LOOK_ALIKE_COST = 0.5
 REPEAT_COST = 1.0
 LONGEST_WORD = 40
 
+# Words whose weight a task remembers.
+REMEMBERED = 300_000
+
 # At most so many labelled texts teach the weights, and a feature has to be in so many of them.
 TRAINING_DOCS = 20_000
 LEAST_DOCS = 3
+# Share of the texts with a feature that have to be toxic; vaguer features say more about the topic.
+LEAST_RATE = 0.8
 # Features kept, the strongest first.
 MOST_FEATURES = 20_000
 
@@ -102,6 +107,10 @@ def words_of(text: str | None) -> set[str]:
     return set(low.split()) | {re.sub(r"[ .\-_]", "", m[0]) for m in SET_APART.finditer(low)}
 
 
+def features_of(text: str | None, model: CharacterModel) -> set[str]:
+    return {f for word in words_of(text) for f in features(word, model)}
+
+
 def character_counts(docs: DataFrame) -> DataFrame:
     """How often each three letters follow each other in words of all texts: gram, n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,41 +131,67 @@ def character_counts(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def learned_weights(labelled: DataFrame, model: CharacterModel) -> dict[str, float]:
-    """For telling features, the chance that a text with it is toxic.
-
-    A feature tells something if toxic texts have it far more often than chance allows, given how
-    many features there are to choose from.
-    """
+def _counted(labelled: DataFrame, model: CharacterModel) -> DataFrame:
+    """For each feature, the number of texts that have it (n) and of the toxic ones among them."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             toxic: Counter[str] = Counter()
             seen: Counter[str] = Counter()
-            known: dict[str, tuple[str, ...]] = {}
             for text, label in zip(batch["text"], batch["toxic"]):
-                own = set()
-                for word in words_of(text):
-                    if word not in known:
-                        known[word] = features(word, model)
-                    own.update(known[word])
+                own = features_of(text, model)
                 seen.update(own)
                 if label:
                     toxic.update(own)
             yield pd.DataFrame({"feature": seen.keys(), "toxic": [toxic[f] for f in seen],
                                 "n": seen.values()})
 
-    rows = stored(labelled.select("text", "toxic").mapInPandas(count, "feature string, toxic long, n long")
-                  .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")),
-                  "toxicity-features")
-    total = labelled.agg(F.avg("toxic"), F.count("*")).first()
-    base = min(max(total[0] or 0.0, 1e-6), 1 - 1e-6)
-    rate = F.col("toxic") / F.col("n")
-    gain = F.col("toxic") * F.log(rate / base) + F.when(
-        rate < 1, (F.col("n") - F.col("toxic")) * F.log((1 - rate) / (1 - base))).otherwise(0.0)
-    telling = rows.where((F.col("toxic") >= LEAST_DOCS) & (rate > base)).withColumn("gain", gain)
+    return (labelled.select("text", "toxic").mapInPandas(count, "feature string, toxic long, n long")
+            .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
+
+
+def covering(texts: list[list[str]], strength: dict[str, float], least: float) -> set[str]:
+    """Features that explain the texts, each picked for those that no earlier one is in.
+
+    A feature counts its strength for every such text, and has to come to more than least.  So words that
+    only occur beside an insult, as in copies of one text, aren't taken for one.
+    """
+    holders: dict[str, set[int]] = {}
+    for i, own in enumerate(texts):
+        for f in own:
+            holders.setdefault(f, set()).add(i)
+    picked = set()
+    while holders:
+        best = max(holders, key=lambda f: (strength[f] * len(holders[f]), f))
+        if strength[best] * len(holders[best]) <= least:
+            break
+        done = holders.pop(best)
+        picked.add(best)
+        holders = {f: left for f, own in holders.items() if (left := own - done)}
+    return picked
+
+
+def learned_weights(labelled: DataFrame, model: CharacterModel) -> dict[str, float]:
+    """For telling features, the chance that a text with it is toxic.
+
+    A feature tells something if toxic texts have it far more often than chance allows, given how
+    many features there are to choose from.  labelled has to be small enough for the Spark driver.
+    """
+    rows = stored(_counted(labelled, model), "toxicity-features")
+    rate = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    base = min(max(rate, 1e-6), 1 - 1e-6)
     least = math.log(10.0 * max(1, rows.where(F.col("n") >= LEAST_DOCS).count()))
-    best = telling.where(F.col("gain") > least).orderBy(F.desc("gain"), "feature").limit(MOST_FEATURES)
-    return {r["feature"]: r["toxic"] / (r["n"] + 0.5) for r in best.collect()}
+    telling = {r["feature"]: r["toxic"] / (r["n"] + 0.5) for r in rows.where(
+        (F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") > LEAST_RATE * F.col("n")))
+        .orderBy(F.desc("toxic"), "feature").limit(MOST_FEATURES).collect()}
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [[f for f in features_of(text, model) if f in telling] for text in batch["text"]]
+            yield pd.DataFrame({"own": own})
+
+    texts = labelled.where("toxic = 1").select("text").mapInPandas(find, "own array<string>")
+    strength = {f: math.log(max(1.0, p / base)) for f, p in telling.items()}
+    return {f: telling[f] for f in covering([r["own"] for r in texts.collect()], strength, least)}
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -180,20 +215,21 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> D
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own_model, own_weights = shared.value
-        doubts: dict[str, float] = {}
+        known: dict[str, float] = {}
         for batch in texts:
             scores = []
             for text in batch:
-                left = 0.99
+                # The most telling word decides: more words of a topic don't add up to an insult.
+                most = 0.01
                 for word in words_of(text):
-                    doubt = doubts.get(word)
-                    if doubt is None:
-                        found = [own_weights[f] for f in features(word, own_model) if f in own_weights]
-                        doubt = doubts[word] = 1.0 - max(found, default=0.0)
-                    left *= doubt
-                scores.append(1.0 - left)
-            if len(doubts) > 500_000:
-                doubts.clear()
+                    if word not in known:
+                        known[word] = max((own_weights.get(f, 0.0) for f in features(word, own_model)),
+                                          default=0.0)
+                    if known[word] > most:
+                        most = known[word]
+                scores.append(most)
+            if len(known) > REMEMBERED:
+                known.clear()
             yield pd.Series(scores, dtype="float64")
 
     score.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
