@@ -12,6 +12,7 @@ from tradelens.llm.corpus import corpus_table
 from tradelens.llm.mixing import mixed
 from tradelens.llm.pii import with_surrogates
 from tradelens.llm.quality import quality_verdicts
+from tradelens.llm.repeats import without_repeats
 from tradelens.llm.simhash import near_duplicates
 from tradelens.llm.tokens import token_count
 from tradelens.llm.toxicity import toxicity
@@ -88,3 +89,11 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     scored = toxicity(docs, labels.where(~held_out))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What every document loses to passages that the corpus has more than once."""
+    left = without_repeats(corpus_table(spark, base, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats.spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return left.select("doc_id", "repeats.n_bytes", removed.alias("n_removed"),
+                       F.size("repeats.spans").cast("long").alias("n_spans"), "repeats.kept_sha256")
