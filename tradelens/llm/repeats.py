@@ -27,6 +27,11 @@ GRAM = 32
 # Texts are cut in parts of so many bytes at most, and shards are sorted in about so many.
 PART_BYTES = 1 << 19
 SHARD_BYTES = 1 << 20
+# Characters whose slices are handed over at once.
+BATCH_CHARS = 4 << 20
+# A slice's place is one number: its first passage, and in the last bits how many it has.
+PASSAGE_BITS = 8
+MOST_PASSAGES = (1 << PASSAGE_BITS) - 1
 
 _PLACE = np.uint64((1 << 20) - 1)
 _MIX = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)))
@@ -60,15 +65,19 @@ def slices(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[anchors[first]].view(np.int64), first, np.diff(np.r_[first, count])
 
 
+def content_hash(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
+
+
 def sliced(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first passage, passages and content hash of all slices of a text of any length."""
     data, found = text.encode("utf-8", "surrogatepass"), []
     for start in range(0, len(data), PART_BYTES):
         part = data[start:start + PART_BYTES + LENGTH - 1]
         anchor, first, passages = slices(part)
-        content = np.array([xxhash.xxh3_64_intdigest(part[a:a + n + LENGTH - 1])
-                            for a, n in zip(first.tolist(), passages.tolist())], dtype=np.uint64)
-        found.append((anchor, first + start, passages, content.view(np.int64)))
+        content = np.array([content_hash(part[a:a + n + LENGTH - 1])
+                            for a, n in zip(first.tolist(), passages.tolist())], dtype=np.int64)
+        found.append((anchor, first + start, passages, content))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -126,22 +135,31 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, size, text in batch.itertuples(index=False):
-                anchor, first, passages, content = sliced(text)
-                yield pd.DataFrame({"key": key, "n_bytes": size, "first": first, "passages": passages,
-                                    "gram": anchor, "content": content})
+            rows, size = [], 0
+            for at, text in enumerate(batch["text"]):
+                rows.append((at, *sliced(text)))
+                size += len(text)
+                if size > BATCH_CHARS or at == len(batch) - 1:
+                    at, anchor, first, passages, content = zip(*rows)
+                    text_of = np.repeat(at, list(map(len, anchor)))
+                    yield pd.DataFrame({
+                        "key": batch["key"].to_numpy()[text_of], "n_bytes": batch["n_bytes"].to_numpy()[text_of],
+                        "place": np.concatenate(first) << PASSAGE_BITS | np.concatenate(passages),
+                        "gram": np.concatenate(anchor), "content": np.concatenate(content)})
+                    rows, size = [], 0
 
     long = texts.where(F.col("n_bytes") >= LENGTH)
     own = stored(long.mapInPandas(
-        cut, "key long, n_bytes int, first int, passages int, gram long, content long"), "slices")
+        cut, "key long, n_bytes int, place long, gram long, content long"), "slices")
+    # Any text with the slice will do, so key and place are those of whatever row comes first.
     counted = stored(own.groupBy("gram", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "n_bytes", "first", "passages")).alias("one")),
+        F.count("*").alias("n"), F.first("key").alias("key"), F.first("place").alias("place")),
         "slice-contents")
     mixed = counted.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1")
 
     # Of slices that differ in content, one each is cut out of a text that has it.
-    wanted = counted.join(mixed, "gram").groupBy("one.key", "one.n_bytes").agg(
-        F.collect_list(F.struct("gram", "content", "one.first", "one.passages")).alias("wanted"))
+    wanted = counted.join(mixed, "gram").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "content", "place")).alias("wanted"))
     sources = long.groupBy("key", "n_bytes").agg(F.first("text").alias("text"))
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,22 +167,27 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
             rows = []
             for text, slots in batch.itertuples(index=False):
                 data = text.encode("utf-8", "surrogatepass")
-                rows += [(s["gram"], s["content"], data[s["first"]:s["first"] + s["passages"] + LENGTH - 1])
-                         for s in slots]
+                for slot in slots:
+                    first, passages = slot["place"] >> PASSAGE_BITS, slot["place"] & MOST_PASSAGES
+                    found = data[first:first + passages + LENGTH - 1]
+                    # Another text can have the same key, but not the same slice there.
+                    if content_hash(found) == slot["content"]:
+                        rows.append((slot["gram"], slot["content"], found))
             yield pd.DataFrame(rows, columns=["gram", "content", "data"])
 
-    shards = (sources.join(wanted, ["key", "n_bytes"]).select("text", "wanted")
+    shards = (sources.join(wanted, "key").select("text", "wanted")
               .mapInPandas(cut_out, "gram long, content long, data binary")
               .repartition("gram").sortWithinPartitions("gram"))
     within = shards.mapInPandas(_sorted_shards, "gram long, content long, a int, b int")
     copied = counted.where("n > 1").select("gram", "content", F.lit(0).alias("a"),
-                                           (F.col("one.passages") - 1).alias("b"))
+                                           (F.col("place").bitwiseAND(MOST_PASSAGES) - 1).cast("int").alias("b"))
     # A slice can have a few runs of repeated passages.
     verdicts = stored(within.union(copied).groupBy("gram", "content").agg(
         F.collect_list(F.struct("a", "b")).alias("runs")), "repeated-slices")
+    first = F.shiftright("place", PASSAGE_BITS)
     return (own.join(verdicts, ["gram", "content"])
             .select("key", "n_bytes", F.explode(F.transform("runs", lambda r: F.struct(
-                (F.col("first") + r["a"]).alias("a"), (F.col("first") + r["b"]).alias("b")))).alias("place"))
+                (first + r["a"]).alias("a"), (first + r["b"]).alias("b")))).alias("place"))
             .groupBy("key", "n_bytes").agg(F.collect_set("place").alias("places")))
 
 
