@@ -9,6 +9,8 @@ are drawn again until none is left.  Everything here is DataFrame expressions an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,41 +87,47 @@ def _byte(seed: Column, i: Column) -> Column:
     return F.conv(F.substring(block, (2 * (i % 32) + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
 
 
-def _letter(letters: str, number: Column) -> Column:
-    return F.substring(F.lit(letters), (number % len(letters) + 1).cast("int"), F.lit(1))
+def _letter(letters: Column, number: Column) -> Column:
+    return F.substring(letters, (number % F.length(letters) + 1).cast("int"), F.lit(1))
+
+
+def _by_script(word: Column, latin: str, cyrillic: str, greek: str) -> Column:
+    return (F.when(word.rlike(r"^\p{IsCyrillic}"), cyrillic).when(word.rlike(r"^\p{IsGreek}"), greek)
+            .otherwise(latin))
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of a value that is worked out once, however often body names it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _like(shape: Column, seed: Column) -> Column:
     """Random characters in the format of shape: digits, small and capital letters in place."""
     def change(c: Column, i: Column) -> Column:
-        b = _byte(seed, i)
-        small = (F.when(c.rlike("[а-яё]"), _letter("абвгдежзиклмнопрстуфхцчшщэюя", b))
-                 .when(c.rlike("[α-ω]"), _letter("αβγδεζηθικλμνξοπρστυφχψω", b))
-                 .otherwise(_letter("abcdefghijklmnopqrstuvwxyz", b)))
-        return F.when(c.rlike("[0-9]"), (b % 10).cast("string")).otherwise(small)
+        letters = F.when(c.rlike("[0-9]"), "0123456789").otherwise(_by_script(
+            c, "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"))
+        return _with(_letter(letters, _byte(seed, i)), lambda new: F.when(
+            c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new))
 
     # Marks between letters and digits stay and don't count, so that formats of one number agree.
     marks = F.split(shape, r"[\p{L}0-9]")
     signs = F.regexp_extract_all(shape, F.lit(r"[\p{L}0-9]"), F.lit(0))
-    drawn = F.transform(signs, lambda c, i: F.when(
-        c.rlike(r"\p{Lu}"), F.upper(change(F.lower(c), i))).otherwise(change(c, i)))
-    return F.array_join(F.zip_with(marks, drawn, lambda m, c: F.concat(m, F.coalesce(c, F.lit("")))), "")
+    return F.array_join(F.zip_with(marks, F.transform(signs, change),
+                                   lambda m, c: F.concat(m, F.coalesce(c, F.lit("")))), "")
 
 
 def _name_like(word: Column, gender: Column, seed: Column, draw: Column) -> Column:
     """An invented name in the word's script, with the gender's ending; longer in later draws."""
-    def named(script: str) -> Column:
-        hard, soft, endings = NAME_LETTERS[script]
-        body = F.array_join(F.transform(F.sequence(F.lit(0), 2 + draw), lambda i: F.concat(
-            _letter(hard, _byte(seed, 2 * i)), _letter(soft, _byte(seed, 2 * i + 1)))), "")
-        end = (F.when(gender == "f", endings["f"]).when(gender == "m", endings["m"])
-               .otherwise(endings["n"]))
-        last = _letter(hard, _byte(seed, F.lit(31)))
-        return F.initcap(F.concat(body, last, end))
-
-    made = (F.when(word.rlike(r"^\p{IsCyrillic}"), named("cyrillic"))
-            .when(word.rlike(r"^\p{IsGreek}"), named("greek")).otherwise(named("latin")))
-    return F.when((F.length(word) > 1) & (word == F.upper(word)), F.upper(made)).otherwise(made)
+    scripts = [NAME_LETTERS[s] for s in ("latin", "cyrillic", "greek")]
+    hard, soft = (_by_script(word, *[s[i] for s in scripts]) for i in (0, 1))
+    end = F.when(gender == "f", _by_script(word, *[s[2]["f"] for s in scripts])).when(
+        gender == "m", _by_script(word, *[s[2]["m"] for s in scripts])).otherwise(
+        _by_script(word, *[s[2]["n"] for s in scripts]))
+    # Consonants and vowels in turn, and a consonant before the ending.
+    body = F.array_join(F.transform(F.sequence(F.lit(0), 6 + 2 * draw), lambda i: _letter(
+        F.when(i % 2 == 0, hard).otherwise(soft), _byte(seed, i))), "")
+    return _with(F.initcap(F.concat(body, end)), lambda made: F.when(
+        (F.length(word) > 1) & (word == F.upper(word)), F.upper(made)).otherwise(made))
 
 
 def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: str) -> Column:
@@ -128,18 +136,20 @@ def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: s
     Addresses end in ``.example`` and network addresses start from 240, which nobody owns;
     phone numbers keep their country code, access keys their prefix.
     """
-    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, draw.cast("string")), 256)
-    drawn = _like(mention, seed)
-    octets = F.concat_ws(".", (240 + _byte(seed, F.lit(0)) % 15).cast("string"),
-                         *[_byte(seed, F.lit(i)).cast("string") for i in (1, 2, 3)])
-    country = F.regexp_extract(mention, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    return (F.when(kind == "email", F.regexp_replace(drawn, r"\.[^.@]*$", ".example"))
-            .when(kind == "ip", octets)
-            .when(kind == "number", F.concat(country, F.substring(
-                drawn, F.length(country) + 1, F.length(drawn))))
-            .when(mention.startswith("AKIA"), F.concat(F.lit("AKIA"), F.substring(drawn, F.lit(5), F.length(drawn))))
-            .when(kind == "secret", drawn)
-            .otherwise(_name_like(mention, F.substring(kind, -1, 1), seed, draw)))
+    first = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, draw.cast("string")), 256)
+    kept = F.when(kind == "number", F.regexp_extract(mention, r"^\+[0-9]{1,3}(?=[ .(-])", 0)).otherwise(
+        F.regexp_extract(mention, "^AKIA", 0))
+
+    def made(seed: Column) -> Column:
+        octets = F.concat_ws(".", F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.when(
+            i == 0, 240 + _byte(seed, i) % 15).otherwise(_byte(seed, i)).cast("string")))
+        drawn = _with(_like(mention, seed), lambda new: F.when(
+            kind == "email", F.regexp_replace(new, r"\.[^.@]*$", ".example")).otherwise(
+            F.concat(kept, F.substring(new, F.length(kept) + 1, F.length(new)))))
+        return (F.when(kind == "ip", octets).when(kind.isin("email", "number", "secret"), drawn)
+                .otherwise(_name_like(mention, F.substring(kind, -1, 1), seed, draw)))
+
+    return _with(first, made)
 
 
 def _mentions(text: Column) -> Column:
@@ -154,8 +164,8 @@ def redrawn_entities(entities: DataFrame, key: str) -> DataFrame:
     """
     now = entities.withColumn("draw", F.lit(0))
     for _ in range(MAX_DRAWS):
-        drawn = now.withColumn("made", F.lower(
-            surrogate(F.col("kind"), F.col("plain"), F.col("plain"), F.col("draw"), key)))
+        drawn = stored(now.withColumn("made", F.lower(
+            surrogate(F.col("kind"), F.col("plain"), F.col("plain"), F.col("draw"), key))), "surrogates")
         holders = (drawn.select("kind", "made", "plain", F.lit(True).alias("drawn")).union(
             entities.select("kind", F.lower("plain"), "plain", F.lit(False)))
             .groupBy("kind", "made").agg(
@@ -201,11 +211,11 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> Dat
             draw = F.coalesce(F.get(again, F.lit(0))["draw"], F.lit(0))
             return surrogate(entity["kind"], entity["plain"], shape, draw, key)
 
-        parts = entities_of(mention)
         words = F.split(mention, " ")
-        named = F.concat_ws(" ", words[0], F.zip_with(
-            parts, F.slice(words, 2, 2), lambda e, w: one(e, w)))
-        return F.when(_kind(mention) == "name", named).otherwise(one(parts[0], mention))
+        named = _kind(mention) == "name"
+        title = F.when(named, F.concat(words[0], F.lit(" "))).otherwise("")
+        shapes = F.when(named, F.slice(words, 2, 2)).otherwise(F.array(mention))
+        return F.concat(title, F.array_join(F.zip_with(entities_of(mention), shapes, one), " "))
 
     none = F.array().cast("array<string>")
     marked = joined.withColumn(found, F.when(text.rlike(HINT), _mentions(text)).otherwise(none))
