@@ -30,3 +30,12 @@ def test_configured_checkpoint_folder_is_the_shared_root(spark):
     root = shared_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert run_folder(spark, "a") != run_folder(spark, "a")
+
+
+def test_listings_and_hops_need_no_checkpoint_setting(small_dir, tmp_path):
+    import subprocess
+    import sys
+    for job in ("country_listing", "supply_hops"):
+        done = subprocess.run([sys.executable, "-m", "tradelens", job, small_dir], capture_output=True,
+                              text=True, timeout=120)
+        assert done.returncode == 0, done.stderr[-2000:]

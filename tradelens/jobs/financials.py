@@ -27,7 +27,7 @@ def build_financials(spark: SparkSession, base: str) -> DataFrame:
     the export runs."""
     folder = run_folder(spark, "financials")
     export = export_financials(spark, base, folder)
-    return (spark.read.schema(FINANCIALS).option("header", True).option("escape", '"')
+    return (spark.read.schema(FINANCIALS).option("header", True).option("escape", '"').option("nullValue", "\\N")
             .csv(export))
 
 

@@ -200,17 +200,15 @@ def stream_trade_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_exporter_totals(spark: SparkSession, base: str) -> DataFrame:
     """Stream landed trade into current flows and keep per-exporter semiconductor
-    totals for the years each batch touches; a revision replaces its flow's old value."""
+    totals up to date after each batch; a revision replaces its flow's old value."""
     folder = run_folder(spark, "exporter_totals_stream")
     flows = flow_table(spark, f"{folder}/current_flows")
     countries = table(spark, base, "countries")
     totals_path = f"{folder}/exporter_totals"
 
     def refresh_totals(batch: DataFrame) -> None:
-        years = [r[0] for r in batch.select("t").distinct().collect()]
-        current = read_current_flows(flows).where(F.col("year").isin(years))
-        write_partitioned(exporter_totals(current, countries), totals_path, ["year"],
-                          replace="touched", rebalance=False)
+        # The totals are small, and a year whose last flow was withdrawn has to go too.
+        exporter_totals(read_current_flows(flows), countries).write.mode("overwrite").parquet(totals_path)
 
     run_to_end(merge_stream(_trade_stream(spark, base), flows, f"{folder}/checkpoint",
                             after_merge=refresh_totals))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.operators.lookup import fits_in_broadcast
+from tradelens.session import shared_root
 
 DAMPING = 0.85
 TOLERANCE = 1e-14
@@ -45,7 +46,7 @@ def pagerank_scores(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, nodes:
         if np.abs(nxt - score).sum() < tolerance:
             return nxt
         score = nxt
-    return score
+    raise RuntimeError(f"scores still change after {MAX_ITERATIONS} rounds")
 
 
 def weighted_pagerank(edges: DataFrame, group: str, src: str, dst: str, weight: str,
@@ -77,6 +78,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, src: str = "src", dst: s
     empty, so their number is the graph's depth from the sources; the reached set is
     checkpointed every few rounds so lineage stays short on deep graphs.
     """
+    shared_root(edges.sparkSession)  # where checkpoints go
     # The distinct edge list is read once per round, so it is written out once up front;
     # when its size is proven small it is broadcast, and so is the reached set (never
     # larger than the edge list's node count), so a round needs no shuffle of edges.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.session import shared_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in that order.
@@ -30,6 +32,7 @@ def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "positio
     unique key so numbering is repeatable.
     """
     spark = df.sparkSession
+    shared_root(spark)  # where checkpoints go
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                      .withColumn("_part", F.spark_partition_id()))

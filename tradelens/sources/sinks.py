@@ -34,4 +34,5 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     if order_by:
         df = df.orderBy(*order_by)
     (df.write.mode("overwrite").option("header", True).option("quote", '"')
-       .option("escape", '"').csv(path))
+       .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False).csv(path))
