@@ -151,9 +151,10 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     long = texts.where(F.col("n_bytes") >= LENGTH)
     own = stored(long.mapInPandas(
         cut, "key long, n_bytes int, place long, gram long, content long"), "slices")
+    # Any text with the slice will do, so key and place are those of whatever row comes first.
     counted = stored(own.groupBy("gram", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("one"))
-        .select("gram", "content", "n", "one.key", "one.place"), "slice-contents")
+        F.count("*").alias("n"), F.first("key").alias("key"), F.first("place").alias("place")),
+        "slice-contents")
     mixed = counted.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1")
 
     # Of slices that differ in content, one each is cut out of a text that has it.
