@@ -1,8 +1,9 @@
 """Restoring disguised words, and held-out accuracy on made-up texts."""
 
 import random
+from collections import Counter
 
-from tradelens.llm.toxicity import toxicity
+from tradelens.llm.toxicity import ALPHABET, TRIM, toxicity, triples_of
 
 
 def test_finds_disguised_words_in_held_out_texts(spark):
@@ -33,3 +34,16 @@ def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity(docs, none).first()["score"] < 0.5
     assert toxicity(docs.where("false"), none).collect() == []
+
+
+def test_counts_letters_as_a_plain_loop_does():
+    words = {"être,": 3, "(tree)": 2, "a": 1, "d0g": 5, "***": 4, "日本": 2, "x\U0001f600": 1, "ŝi": 1, "tre": 7}
+    expected = Counter()
+    for word, n in words.items():
+        own = f"  {word.strip(TRIM)} "
+        if all(c in ALPHABET for c in own.strip()):
+            for i in range(len(own) - 2):
+                expected[own[i:i + 3]] += n
+    found = triples_of(words)
+    assert dict(zip(found["gram"], found["n"])) == expected
+    assert triples_of({}).empty

@@ -13,6 +13,9 @@ from tradelens.session import run_folder
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
+# Has Spark remove a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
@@ -22,11 +25,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """The rows of df, written to a new folder under the shared root and read back.
 
     Later steps read the files instead of computing the rows again, also after executors
-    have been lost.
+    have been lost.  Nothing needs the shuffle files of the write any more, so they are removed
+    at its end and a job takes the disk of its largest step, not of all steps together.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fresh(df: DataFrame, name: str) -> str:

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +66,20 @@ class CharacterModel:
             self.pairs[gram[:2]] += n
             self.ones[gram[2]] += n
         self.total = sum(counts.values()) or 1
+        self.costs: dict[str, float] = {}
 
     def cost(self, before: str, letter: str) -> float:
         """Counts are smoothed towards the letter's own share."""
-        share = (self.ones[letter] + 0.1) / (self.total + 5)
-        return -math.log((self.triples.get(before + letter, 0) + share) / (self.pairs[before] + 1))
+        triple = before + letter
+        if triple not in self.costs:
+            share = (self.ones[letter] + 0.1) / (self.total + 5)
+            self.costs[triple] = -math.log((self.triples.get(triple, 0) + share) / (self.pairs[before] + 1))
+        return self.costs[triple]
 
     def restored(self, word: str) -> str:
         """The likeliest word behind a disguised one."""
         # The best way to each state, the last two letters of the word so far.
-        ways = {END + END: (0.0, "")}
+        ways, known = {END + END: (0.0, "")}, self.costs
         for seen in word[:LONGEST_WORD]:
             options = [(c, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(seen, "")]
             options += [(seen, 0.0)] if seen in ALPHABET else []
@@ -83,12 +88,13 @@ class CharacterModel:
             new: dict[str, tuple[float, str]] = {}
             for state, (cost, text) in ways.items():
                 for letter, noise in options:
-                    steps = [(state[1] + letter, cost + noise + self.cost(state, letter), text + letter)]
+                    at, total = state[1] + letter, cost + noise + (known.get(state + letter) or self.cost(state, letter))
+                    if at not in new or total < new[at][0]:
+                        new[at] = (total, text + letter)
                     if letter == state[1]:
-                        steps.append((state, cost + noise + REPEAT_COST, text))
-                    for at, total, made in steps:
-                        if at not in new or total < new[at][0]:
-                            new[at] = (total, made)
+                        total = cost + noise + REPEAT_COST
+                        if state not in new or total < new[state][0]:
+                            new[state] = (total, text)
             ways = new
         return min((cost + self.cost(state, END), text) for state, (cost, text) in ways.items())[1]
 
@@ -111,21 +117,41 @@ def features_of(text: str | None, model: CharacterModel) -> set[str]:
     return {f for word in words_of(text) for f in features(word, model)}
 
 
+def triples_of(words: dict[str, int]) -> pd.DataFrame:
+    """How often each three letters follow each other in counted words: gram, n.
+
+    Two ends are put before a word and one behind it.  Words with other characters are left out.
+    """
+    symbols = END + ALPHABET
+    # Each symbol's place by code point; all others share the last place.
+    places = np.full(max(map(ord, symbols)) + 2, len(symbols), dtype=np.int64)
+    places[list(map(ord, symbols))] = np.arange(len(symbols))
+    own = [f"{END}{END}{word.strip(TRIM)}{END}" for word in words]
+    if not own:
+        return pd.DataFrame({"gram": [], "n": []}).astype({"gram": str, "n": "int64"})
+    points = np.frombuffer("".join(own).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    letters = places[np.minimum(points, len(places) - 1)]
+    lengths = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
+    starts = np.cumsum(lengths) - lengths
+    known = np.maximum.reduceat(letters, starts) < len(symbols)
+    times = np.repeat(np.fromiter(words.values(), dtype=np.int64, count=len(own)) * known, lengths)
+    times[np.r_[starts + lengths - 1, starts + lengths - 2]] = 0  # these would reach into the next word
+    base = len(symbols) + 1
+    totals = np.bincount((letters[:-2] * base + letters[1:-1]) * base + letters[2:], weights=times[:-2])
+    found = np.flatnonzero(totals)
+    return pd.DataFrame({
+        "gram": [symbols[g // base ** 2] + symbols[g // base % base] + symbols[g % base] for g in found.tolist()],
+        "n": totals[found].astype(np.int64)})
+
+
 def character_counts(docs: DataFrame) -> DataFrame:
     """How often each three letters follow each other in words of all texts: gram, n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        foreign = re.compile(f"[^{ALPHABET}]+")
         for batch in batches:
-            words = Counter()
+            words: Counter[str] = Counter()
             for text in batch["text"]:
                 words.update((text or "").lower().split())
-            grams: Counter[str] = Counter()
-            for word, n in words.items():
-                own = f"  {word.strip(TRIM)} "
-                if not foreign.search(own.strip()):
-                    for i in range(len(own) - 2):
-                        grams[own[i:i + 3]] += n
-            yield pd.DataFrame({"gram": grams.keys(), "n": grams.values()})
+            yield triples_of(words)
 
     return docs.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(
         F.sum("n").alias("n"))
