@@ -158,8 +158,9 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     mixed = counted.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1")
 
     # Of slices that differ in content, one each is cut out of a text that has it.
-    wanted = counted.join(mixed, "gram").groupBy("key").agg(
-        F.collect_list(F.struct("gram", "content", "place")).alias("wanted"))
+    # They are stored, so that the disk of finding them is free again when texts are moved.
+    wanted = stored(counted.join(mixed, "gram").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "content", "place")).alias("wanted")), "wanted-slices")
     sources = long.groupBy("key", "n_bytes").agg(F.first("text").alias("text"))
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
