@@ -68,17 +68,13 @@ def test_hops_match_python_bfs(spark):
     assert got == want
 
 
-def test_partner_sketch_meets_error_bounds(spark, medium_dir):
+def test_partner_counts_are_exact(spark, medium_dir):
     raw = raw_trade(spark, medium_dir)
     est = rawplans.approx_partner_counts(raw)
     exact = rawplans.exporter_product_diversity(raw)
     rows = est.join(exact, ["exporter_code", "year"]).collect()
     assert len(rows) == exact.count() == est.count()
-    for col_est, col_exact in (("partners_est", "partners"), ("products_est", "products")):
-        errors = [abs(r[col_est] - r[col_exact]) / r[col_exact] for r in rows]
-        assert max(errors) <= 0.10
-        assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
-        assert all(r[col_est] == r[col_exact] for r in rows if r[col_exact] <= 100)
+    assert all(r.partners_est == r.partners and r.products_est == r.products for r in rows)
 
 
 def test_quantiles_rank_error(spark, medium_dir):
@@ -141,7 +137,7 @@ def test_refresh_replaces_only_touched_years(spark, tmp_path):
     write_partitioned(silver_trade(early, countries), path, ["year"], replace="all")
     kept = {p.name: os.stat(p).st_mtime_ns for p in (tmp_path / "silver" / "year=2019").iterdir()}
     years = touched_years(raw, since)
-    assert years == [2020, 2021]
+    assert sorted(r.t for r in years.collect()) == [2020, 2021]
     refresh_years(raw, countries, path, years)
     after = {p.name: os.stat(p).st_mtime_ns for p in (tmp_path / "silver" / "year=2019").iterdir()}
     assert kept == after
@@ -154,12 +150,15 @@ def test_linear_history_forecasts_its_next_point(spark):
     yearly = spark.createDataFrame(
         [(1, y, 100.0 + 10 * (y - 2018)) for y in range(2018, 2024)]
         + [(2, 2022, 50.0), (2, 2023, 70.0)]
-        + [(3, y, 100.0 - 40 * (y - 2018)) for y in range(2018, 2021)],
+        + [(3, y, 100.0 - 40 * (y - 2018)) for y in range(2018, 2021)]
+        + [(4, y, 10.0 * (y - 2017)) for y in range(2018, 2022)],
         "exporter_code int, year int, total_usd double")
     got = {r.exporter_code: r for r in outlook.forecast_exports(yearly).collect()}
     assert math.isclose(got[1].forecast_usd, 160.0) and got[1].method == "linear_trend"
     assert got[2].forecast_usd == 70.0 and got[2].method == "last_value"
     assert got[3].forecast_usd == 0.0
+    # An exporter that stopped earlier is forecast for the same year as the others.
+    assert {r.forecast_year for r in got.values()} == {2024} and math.isclose(got[4].forecast_usd, 70.0)
     back = {r.exporter_code: r.abs_pct_error
             for r in outlook.forecast_backtest(yearly, 2023).collect()}
     assert math.isclose(back[1], 0.0, abs_tol=1e-9)

@@ -128,3 +128,30 @@ def test_large_batch_path_gives_the_same_table(spark, tmp_path):
         table.merge(second)
         table.merge(first)
     assert _rows(read_current_flows(small)) == _rows(read_current_flows(large))
+
+
+def test_stream_totals_and_tables_go_on_from_an_earlier_call(spark, tmp_path):
+    from tradelens.jobs import gold
+    base, folder = f"file://{tmp_path}/in", f"file://{tmp_path}/kept"
+    R.countries(spark).write.parquet(f"{base}/countries.parquet")
+    landing = tmp_path / "in" / "trade_flows.parquet"
+    first = R.trade(spark, [(2020, 1, 2, 854110, 5.0, 1.0, "a", T(2021, 1, 1)),
+                            (2021, 1, 2, 854110, 7.0, 1.0, "b", T(2022, 1, 1))])
+    _land(first, landing, "one")
+    totals = lambda: {(r.year, r.total_usd) for r in gold.stream_exporter_totals(spark, base, folder).collect()}
+    assert totals() == {(2020, 5000.0), (2021, 7000.0)}
+    # The only flow of 2020 is withdrawn, so its year has no total any more.
+    _land(R.trade(spark, [(2020, 1, 2, 854110, 0.0, 1.0, "c", T(2023, 1, 1))]), landing, "two")
+    assert totals() == {(2021, 7000.0)}
+    assert totals() == {(2021, 7000.0)}
+    merged = _rows(gold.upsert_trade_revisions(spark, base, f"{folder}/merged"))
+    again = _rows(gold.upsert_trade_revisions(spark, base, f"{folder}/merged"))
+    assert len(merged) == 2 and merged == again
+
+
+def test_empty_landing_gives_empty_tables(spark, tmp_path):
+    from tradelens.jobs import gold
+    R.countries(spark).write.parquet(str(tmp_path / "countries.parquet"))
+    _land(R.trade(spark, [(2020, 1, 2, 854110, 5.0)]).where("false"), tmp_path / "trade_flows.parquet", "none")
+    for job in (gold.upsert_trade_revisions, gold.stream_trade_ingest, gold.stream_exporter_totals):
+        assert job(spark, str(tmp_path)).collect() == []

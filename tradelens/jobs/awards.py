@@ -36,10 +36,11 @@ def award_listing(spark: SparkSession, base: str) -> DataFrame:
     return awardplans.award_listing(table(spark, base, "subsidy_awards"))
 
 
-def headline_metrics(spark: SparkSession, base: str) -> DataFrame:
+def headline_metrics(spark: SparkSession, base: str,
+                     budget_b: float = awardplans.PROGRAMME_BUDGET_B) -> DataFrame:
     """Amount awarded against the budget and scenarios already active."""
     return awardplans.headline_metrics(table(spark, base, "subsidy_awards"),
-                                       table(spark, base, "disruption_scenarios"))
+                                       table(spark, base, "disruption_scenarios"), budget_b)
 
 
 def inventory_wall_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -85,3 +86,13 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     scenarios = scenplans.curate_scenarios(table(spark, base, "disruption_scenarios"))
     return (awardplans.quarantine_summary(awards, "subsidy_awards")
             .unionByName(awardplans.quarantine_summary(scenarios, "disruption_scenarios")))
+
+
+def award_company_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each chip type's announced subsidy goes to its largest recipients."""
+    return awardplans.award_company_concentration(table(spark, base, "subsidy_awards"))
+
+
+def scenario_listing(spark: SparkSession, base: str) -> DataFrame:
+    """The scenario panel's listing of every scenario and industry."""
+    return scenplans.scenario_listing(table(spark, base, "disruption_scenarios"))

@@ -88,9 +88,12 @@ def financials_summary(spark: SparkSession, base: str, year: int = 2024) -> Data
     return finplans.financials_summary(financials_table(spark, base), year=year)
 
 
-def upsert_statement_restatements(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the fetched statement lines into a persisted current table and read it back."""
-    current = statement_table(spark, run_folder(spark, "statement_lines"))
+def upsert_statement_restatements(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Merge the fetched statement lines into the current table and read it back.
+
+    ``folder`` keeps the table for later calls; without one, every call starts a new table.
+    """
+    current = statement_table(spark, folder or run_folder(spark, "statement_lines"))
     current.merge(table(spark, base, "statement_lines"))
     return read_current_lines(current)
 

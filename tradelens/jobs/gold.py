@@ -3,13 +3,12 @@ current tables of revised landings, and incremental or streaming refreshes."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.jobs.common import raw_trade, silver, table
 from tradelens.jobs.financials import financials_table
+from tradelens.operators.versions import read_if_present
 from tradelens.plans import gold as goldplans
 from tradelens.plans import quality
 from tradelens.plans.refresh import refresh_years, touched_years
@@ -19,7 +18,6 @@ from tradelens.plans.silver import read_silver, silver_trade
 from tradelens.schemas import SILVER_TRADE
 from tradelens.session import run_folder, shared_root
 from tradelens.sources.sinks import write_partitioned
-from tradelens.sources.tables import table_path
 from tradelens.streaming.trade_stream import landed_trade, merge_stream, run_to_end
 
 GOLD_NAMESPACE = "gold"
@@ -130,9 +128,10 @@ def check_sign(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_sign(silver(spark, base), financials_table(spark, base))
 
 
-def check_year_range(spark: SparkSession, base: str) -> DataFrame:
+def check_year_range(spark: SparkSession, base: str, lo: int = quality.FIRST_YEAR,
+                     hi: int = quality.LAST_YEAR) -> DataFrame:
     """Silver years start and end at the expected bounds."""
-    return quality.check_year_range(silver(spark, base))
+    return quality.check_year_range(silver(spark, base), lo, hi)
 
 
 def check_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -171,37 +170,42 @@ def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:
                                        for name, cols in keys.items()})
 
 
-def upsert_trade_revisions(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the landed trade rows into a persisted current-flows table and read it back."""
-    flows = flow_table(spark, run_folder(spark, "current_flows"))
+def upsert_trade_revisions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Merge the landed trade rows into the current-flows table and read it back.
+
+    ``folder`` keeps the table, so that a later call merges into it; without one, every call
+    starts a new table.
+    """
+    flows = flow_table(spark, folder or run_folder(spark, "current_flows"))
     flows.merge(raw_trade(spark, base))
     return read_current_flows(flows)
 
 
-def _trade_stream(spark: SparkSession, base: str):
-    """The landed trade table as a stream: its folder of files, or the single landed file
-    picked out of the landing folder."""
-    path = table_path(base, "trade_flows")
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isdir(local):
-        return landed_trade(spark, path)
-    return landed_trade(spark, base, pattern="trade_flows.parquet")
+def _trade_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The landed trade table as a stream, be it one file or a folder of files."""
+    # The brackets make the path a pattern, which a stream takes for either.
+    return landed_trade(spark, f"{base.rstrip('/')}/trade_flows.parque[t]")
+
 
+def stream_trade_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Stream the landed trade files into the current-flows table and read the table back.
 
-def stream_trade_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the landed trade files into the current-flows table, then restart the
-    stream from its checkpoint (which finds nothing new) and read the table back."""
-    folder = run_folder(spark, "trade_stream")
+    ``folder`` keeps the table and the stream's progress, so that a later call takes only
+    files that landed since; without one, every call starts anew.
+    """
+    folder = folder or run_folder(spark, "trade_stream")
     flows = flow_table(spark, f"{folder}/current_flows")
-    for _ in range(2):
-        run_to_end(merge_stream(_trade_stream(spark, base), flows, f"{folder}/checkpoint"))
+    run_to_end(merge_stream(_trade_stream(spark, base), flows, f"{folder}/checkpoint"))
     return read_current_flows(flows)
 
 
-def stream_exporter_totals(spark: SparkSession, base: str) -> DataFrame:
+def stream_exporter_totals(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream landed trade into current flows and keep per-exporter semiconductor
-    totals up to date after each batch; a revision replaces its flow's old value."""
-    folder = run_folder(spark, "exporter_totals_stream")
+    totals up to date after each batch; a revision replaces its flow's old value.
+
+    ``folder`` keeps tables and progress between calls, as for ``stream_trade_ingest``.
+    """
+    folder = folder or run_folder(spark, "exporter_totals_stream")
     flows = flow_table(spark, f"{folder}/current_flows")
     countries = table(spark, base, "countries")
     totals_path = f"{folder}/exporter_totals"
@@ -212,8 +216,8 @@ def stream_exporter_totals(spark: SparkSession, base: str) -> DataFrame:
 
     run_to_end(merge_stream(_trade_stream(spark, base), flows, f"{folder}/checkpoint",
                             after_merge=refresh_totals))
-    return spark.read.parquet(totals_path).select("exporter_code", "year", "exporter_name",
-                                                  "flows", "total_usd")
+    empty = exporter_totals(read_current_flows(flows), countries).schema
+    return read_if_present(spark, totals_path, empty)
 
 
 def country_listing(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.jobs.common import raw_trade, silver, table
 from tradelens.plans import raw as rawplans
 from tradelens.plans import trade as tradeplans
+from tradelens.plans import revisions
 from tradelens.plans.silver import build_silver_trade as write_silver
 from tradelens.plans.silver import SILVER_COLUMNS, name_roles, read_silver, silver_candidates
 from tradelens.schemas import TRADE_FLOWS
@@ -16,9 +17,11 @@ from tradelens.sources.tables import describe_schema
 
 
 def written_silver(spark: SparkSession, base: str) -> str:
-    """Build silver into a new run folder and return its path."""
+    """Build silver into a new run folder and return its path; ``<path>_filters`` beside it
+    tells how many rows each filter kept."""
     path = f"{run_folder(spark, 'silver')}/silver_trade"
-    write_silver(raw_trade(spark, base), table(spark, base, "countries"), path)
+    built = write_silver(raw_trade(spark, base), table(spark, base, "countries"), path)
+    built.filter_report.write.mode("overwrite").parquet(f"{path}_filters")
     return path
 
 
@@ -130,7 +133,7 @@ def exporter_product_diversity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_partner_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Sketch-based distinct partner and product counts per exporter and year."""
+    """Distinct partner and product counts per exporter and year."""
     return rawplans.approx_partner_counts(raw_trade(spark, base))
 
 
@@ -166,3 +169,19 @@ def ingest_raw_trade(spark: SparkSession, base: str) -> DataFrame:
     path = f"{run_folder(spark, 'bronze')}/trade_flows"
     raw_trade(spark, base).write.mode("overwrite").parquet(path)
     return rawplans.raw_profile(spark.read.schema(TRADE_FLOWS).parquet(path))
+
+
+def product_export_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """Exporter rank, share and cumulative share per semiconductor product and year."""
+    return tradeplans.product_export_concentration(silver(spark, base))
+
+
+def restated_exports(spark: SparkSession, base: str, as_of: str = "2026-03-24 00:00:00") -> DataFrame:
+    """Exports and ranks as they were known at ``as_of`` against those known now."""
+    return revisions.restated_exports(raw_trade(spark, base), as_of)
+
+
+def price_volume_split(spark: SparkSession, base: str) -> DataFrame:
+    """Price and volume indexes of semiconductor trade per year and category."""
+    landed = raw_trade(spark, base).dropDuplicates()
+    return revisions.price_volume_split(revisions.current_flows(landed))

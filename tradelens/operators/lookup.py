@@ -39,6 +39,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return F.broadcast(df) if fits_in_broadcast(proof if proof is not None else df, max_rows) else df
 
 
+# Keys up to this many are written into a filter, which prunes partitions and files.
+LISTED_KEYS = 1_000
+
+
+def rows_with_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among ``keys``, one column of distinct values.
+
+    A short list of keys becomes a filter on their values; a longer one is joined.
+    """
+    name = keys.columns[0]
+    listed = [r[0] for r in keys.limit(LISTED_KEYS + 1).collect()]
+    if len(listed) <= LISTED_KEYS:
+        return df.where(F.col(column).isin(listed))
+    renamed = keys.select(F.col(name).alias("_wanted"))
+    return df.join(renamed, df[column] == renamed["_wanted"], "left_semi")
+
+
 def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep one row per ``key``: the smallest by ``order`` (nulls first), ties by all columns.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.money import ratio
 from tradelens.session import shared_root
 
 
@@ -21,6 +22,22 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def ranked_shares(totals: DataFrame, group: Sequence[str], member: str, total: str) -> DataFrame:
+    """``totals`` with each member's share, rank and cumulative share of its group's total.
+
+    ``totals`` has one row per member of a group, with an exact decimal ``total``.  Equal totals
+    share a rank; the cumulative share goes by total, the largest first, then by member.
+    """
+    within = Window.partitionBy(*group)
+    ordered = within.orderBy(F.col(total).desc(), F.col(member).asc())
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.sum(total).over(within)
+    return totals.select(
+        "*", ratio(F.col(total), whole).alias("share"),
+        F.rank().over(within.orderBy(F.col(total).desc())).cast("int").alias("rank"),
+        ratio(F.sum(total).over(running), whole).alias("cumulative_share"))
+
+
 def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Number every row 1..n in ``order`` without moving the table into one task.

@@ -16,40 +16,36 @@ overwrites the same files, so a lost executor or a rerun never sees half a table
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from tradelens.operators.lookup import fits_in_broadcast
+from tradelens.operators.lookup import fits_in_broadcast, rows_with_keys
 
-# Partition values a batch may touch before the merge refuses it as malformed.
-MAX_TOUCHED_PARTITIONS = 10_000
 # A batch with at most this many distinct rows is broadcast when matched against the
 # rows already stored, so the stored rows are scanned but never shuffled.
 BATCH_BROADCAST_ROWS = 1_000_000
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None when nothing has been written there."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
-        return None
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet dataset at ``path`` on any file system; no rows if nothing is there yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 @dataclass
 class VersionedTable:
     """Distinct landed rows and the current table derived from them.
 
-    ``columns`` are the landed columns that make a row distinct; ``partition`` is the
+    ``schema`` has the landed columns, which together make a row distinct; ``partition`` is the
     landed column both datasets are partitioned by (or None for a small table);
     ``reduce`` turns a DataFrame of distinct rows into current rows, and must keep
     ``current_partition`` (the partition column under its current name).
@@ -57,12 +53,16 @@ class VersionedTable:
 
     spark: SparkSession
     root: str
-    columns: Sequence[str]
+    schema: StructType
     reduce: Callable[[DataFrame], DataFrame]
     partition: str | None = None
     current_partition: str | None = None
     batch_broadcast_rows: int = BATCH_BROADCAST_ROWS
 
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.names
+
     @property
     def versions_path(self) -> str:
         return f"{self.root}/versions"
@@ -71,42 +71,38 @@ class VersionedTable:
     def current_path(self) -> str:
         return f"{self.root}/current"
 
-    def versions(self) -> DataFrame | None:
-        found = read_if_present(self.spark, self.versions_path)
-        return None if found is None else found.select(*self.columns)
+    def versions(self) -> DataFrame:
+        return read_if_present(self.spark, self.versions_path, self.schema).select(*self.columns)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path)
-
-    def _touched(self, batch: DataFrame) -> list | None:
-        if self.partition is None:
-            return None
-        values = [r[0] for r in batch.select(self.partition).distinct()
-                  .limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-        if len(values) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError(f"batch touches more than {MAX_TOUCHED_PARTITIONS} partitions")
-        return values
+        empty = self.reduce(self.spark.createDataFrame([], self.schema))
+        return read_if_present(self.spark, self.current_path, empty.schema)
 
     def merge(self, batch: DataFrame) -> None:
         """Apply one landed batch: append its new distinct rows, then refresh the current
-        rows of the partitions it touches."""
-        touched = self._touched(batch)
-        rows = batch.select(*self.columns).dropDuplicates()
-        if touched is not None and not touched:
-            return
-        existing = self.versions()
-        if existing is not None:
-            if touched is not None:
-                existing = existing.where(F.col(self.partition).isin(touched))
-            rows = self._unseen(rows, existing)
-        if self.partition is not None:
-            # Rebalance by partition value so each value is written as a few well-sized
-            # files (AQE splits a hot value and merges small ones), not one per task.
-            rows.hint("rebalance", self.partition).write.mode("append") \
-                .partitionBy(self.partition).parquet(self.versions_path)
-        else:
-            rows.write.mode("append").parquet(self.versions_path)
-        self._refresh(touched)
+        rows of the partitions it touches.  An empty batch changes nothing."""
+        # Kept while the merge reads it several times; a lost part is computed again.
+        rows = batch.select(*self.columns).dropDuplicates().persist()
+        try:
+            if rows.isEmpty():
+                return
+            unseen = self._unseen(rows, self._touched(self.versions(), rows))
+            if self.partition is not None:
+                # Rebalance by partition value so each value is written as a few well-sized
+                # files (AQE splits a hot value and merges small ones), not one per task.
+                unseen.hint("rebalance", self.partition).write.mode("append") \
+                    .partitionBy(self.partition).parquet(self.versions_path)
+            else:
+                unseen.write.mode("append").parquet(self.versions_path)
+            self._refresh(rows)
+        finally:
+            rows.unpersist()
+
+    def _touched(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stored rows in the partitions that ``rows`` have."""
+        if self.partition is None:
+            return stored
+        return rows_with_keys(stored, self.partition, rows.select(self.partition).distinct())
 
     def _unseen(self, rows: DataFrame, existing: DataFrame) -> DataFrame:
         """Batch rows not already stored, matched null-safely on every column.
@@ -129,11 +125,8 @@ class VersionedTable:
             return rows.join(F.broadcast(seen), same(rows, seen), "left_anti")
         return rows.join(existing, same(rows, existing), "left_anti")
 
-    def _refresh(self, touched: list | None) -> None:
-        source = self.versions()
-        if touched is not None:
-            source = source.where(F.col(self.partition).isin(touched))
-        current = self.reduce(source)
+    def _refresh(self, rows: DataFrame) -> None:
+        current = self.reduce(self._touched(self.versions(), rows))
         if self.current_partition is None:
             # A small unpartitioned table is rewritten whole from the versions.
             current.write.mode("overwrite").parquet(self.current_path)
@@ -141,7 +134,3 @@ class VersionedTable:
         (current.hint("rebalance", self.current_partition)
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(self.current_partition).parquet(self.current_path))
-
-
-def new_table_root(base: str, name: str) -> str:
-    return f"{base}/{name}-{uuid.uuid4().hex[:8]}"

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.money import as_decimal, exact_sum, ratio
+from tradelens.functions.money import as_decimal, exact_sum, positive_number, ratio
 from tradelens.functions.text import clean_lower, split_list
-from tradelens.operators.ranking import number_in_order
+from tradelens.operators.ranking import number_in_order, ranked_shares
 from tradelens.plans.financials import distinct_awards
 
 AMOUNT_SCALE = 6
@@ -95,6 +95,18 @@ def award_state_gap(awards: DataFrame) -> DataFrame:
         ratio(F.col("_finalized"), F.col("_announced")).alias("finalized_share"))
 
 
+def award_company_concentration(awards: DataFrame) -> DataFrame:
+    """Each recipient's awards, announced amount, share and rank within a chip type, to show how
+    much goes to the largest ones.  Case and padding of names don't matter."""
+    totals = (awards.dropDuplicates().where(positive_number("announced_amount_b"))
+              .groupBy("chips_type", clean_lower(F.col("company")).alias("company"))
+              .agg(F.count(F.lit(1)).alias("awards"),
+                   exact_sum("announced_amount_b", AMOUNT_SCALE).alias("_announced")))
+    return ranked_shares(totals, ["chips_type"], "company", "_announced").select(
+        "chips_type", "company", "awards", F.col("_announced").cast("double").alias("announced_b"),
+        "share", "rank", "cumulative_share")
+
+
 def award_listing(awards: DataFrame) -> DataFrame:
     """The award panel: seven columns, largest announced amount first, numbered."""
     rows = distinct_awards(awards).select("award_id", F.trim("company").alias("company"),

@@ -30,6 +30,7 @@ TABLE_COLUMNS = {
                        "trade_value_usd DOUBLE, semiconductor_category STRING, exporter_iso3 STRING, "
                        "exporter_name STRING, importer_iso3 STRING, importer_name STRING, year INT",
 }
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 PARTITIONS = {"fact_trade_flow": "year"}
 TABLE_KEYS = {"dim_country": "country_code", "dim_product": "hs6_code", "dim_year": "year"}
 
@@ -46,8 +47,15 @@ def create_tables(spark: SparkSession, namespace: str, location: str,
 
 def load_table(df: DataFrame, table: str) -> None:
     """Replace a catalog table's contents with ``df``, matching its columns by name."""
-    columns = df.sparkSession.table(table).columns
-    df.select(*columns).write.insertInto(table, overwrite=True)
+    spark = df.sparkSession
+    columns = spark.table(table).columns
+    # In dynamic mode, partitions that df doesn't have would stay.
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "static")
+    try:
+        df.select(*columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
 
 
 def dimension_frames(spark: SparkSession, countries: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.money import as_decimal, exact_sum, ratio
@@ -21,6 +21,8 @@ def yearly_exports(silver: DataFrame) -> DataFrame:
 def forecast_exports(yearly: DataFrame, min_trend_years: int = MIN_TREND_YEARS) -> DataFrame:
     """Next year's exports per exporter from its yearly history.
 
+    That is the year after the last one of any exporter, so that all forecasts can be compared.
+
     With at least ``min_trend_years`` years the forecast extends the least-squares line
     through the yearly totals, floored at zero; with fewer it repeats the last year.
     Fitting is one aggregate per exporter over its handful of yearly totals.
@@ -32,7 +34,8 @@ def forecast_exports(yearly: DataFrame, min_trend_years: int = MIN_TREND_YEARS)
         F.regr_slope("total_usd", "year").alias("trend_usd_per_year"),
         F.regr_intercept("total_usd", "year").alias("_intercept"),
     )
-    next_year = F.col("last_year") + 1
+    # One row per exporter is left here, so a window over all of them is small.
+    next_year = F.max("last_year").over(Window.partitionBy()) + 1
     trend = F.col("_intercept") + F.col("trend_usd_per_year") * next_year
     use_trend = (F.col("history_years") >= min_trend_years) & F.col("trend_usd_per_year").isNotNull()
     forecast = F.when(use_trend, F.greatest(trend, F.lit(0.0))).otherwise(F.col("_last.total_usd"))

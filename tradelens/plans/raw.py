@@ -87,20 +87,15 @@ def exporter_product_diversity(raw: DataFrame,
                      exact_sum("v", RAW_VALUE_SCALE).cast("double").alias("total_k_usd")))
 
 
-def approx_partner_counts(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct importers and products per exporter and year.
+def approx_partner_counts(raw: DataFrame) -> DataFrame:
+    """Distinct importers and products per exporter and year.
 
-    Uses HyperLogLog sketches with ``2**lg_config_k`` buckets (about 0.8% standard error
-    at the default).  Small groups stay in the sketch's exact list mode, so groups of
-    up to a few hundred values are counted exactly.  Sketches merge across tasks, so a
-    hot exporter costs one fixed-size sketch per task instead of a shuffle of its rows.
+    The counts are exact: tasks reduce their rows to distinct codes before anything moves, and
+    the lists of codes bound those, however many rows there are.
     """
-    rows = valued_rows(raw)
-    return (rows.groupBy(F.col("i").alias("exporter_code"), F.col("t").alias("year"))
-                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("j", lg_config_k))
-                      .cast("double").alias("partners_est"),
-                     F.hll_sketch_estimate(F.hll_sketch_agg("k", lg_config_k))
-                      .cast("double").alias("products_est")))
+    return (valued_rows(raw).groupBy(F.col("i").alias("exporter_code"), F.col("t").alias("year"))
+            .agg(F.count_distinct("j").cast("double").alias("partners_est"),
+                 F.count_distinct("k").cast("double").alias("products_est")))
 
 
 def raw_profile(raw: DataFrame) -> DataFrame:

@@ -5,26 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.lookup import rows_with_keys
 from tradelens.plans.silver import silver_trade
 from tradelens.sources.sinks import write_partitioned
 
-# Landing years a refresh may touch before it is treated as malformed input.
-MAX_TOUCHED_YEARS = 1_000
 
+def touched_years(raw: DataFrame, since: str) -> DataFrame:
+    """Distinct years (``t``) of raw rows that landed after ``since``."""
+    return raw.where(F.col("loaded_at") > F.lit(since).cast("timestamp_ntz")).select("t").distinct()
 
-def touched_years(raw: DataFrame, since: str) -> list[int]:
-    """Years of raw rows that landed after ``since`` (a bounded list of calendar years)."""
-    landed = raw.where(F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
-    years = [r[0] for r in landed.select("t").distinct().limit(MAX_TOUCHED_YEARS + 1).collect()]
-    if len(years) > MAX_TOUCHED_YEARS:
-        raise ValueError("too many landing years touched")
-    return sorted(years)
 
-
-def refresh_years(raw: DataFrame, countries: DataFrame, path: str, years: list[int]) -> None:
+def refresh_years(raw: DataFrame, countries: DataFrame, path: str, years: DataFrame) -> None:
     """Rebuild the given years of silver from all their raw rows and replace only those
     year partitions; the other years' files are left as written."""
-    if not years:
-        return
-    scoped = raw.where(F.col("t").isin(years))
-    write_partitioned(silver_trade(scoped, countries), path, ["year"], replace="touched")
+    write_partitioned(silver_trade(rows_with_keys(raw, "t", years), countries), path, ["year"],
+                      replace="touched")

@@ -7,19 +7,19 @@ table keeps, per key, the latest landing and how many distinct versions were see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.codes import SEMICONDUCTOR_HEADINGS, code_has_prefix
-from tradelens.functions.money import exact_sum, positive_number, scale_value
+from tradelens.functions.codes import SEMICONDUCTOR_HEADINGS, classify_by_prefix, code_has_prefix, six_digit_code
+from tradelens.functions.money import exact_sum, positive_number, ratio, scale_value
 from tradelens.operators.lookup import bounded_broadcast, country_lookup
 from tradelens.operators.versions import VersionedTable
 from tradelens.plans.financials import LINE_KEY
-from tradelens.plans.raw import FLOW_KEY, RAW_COLUMNS
+from tradelens.plans.raw import FLOW_KEY
+from tradelens.schemas import STATEMENT_LINES, TRADE_FLOWS
 
 CURRENT_FLOW_COLUMNS = ["year", "exporter_code", "importer_code", "product_code", "value_k_usd",
                         "quantity_t", "src_file", "loaded_at", "versions"]
-STATEMENT_COLUMNS = ["ticker", "period_end", "statement", "line_item", "amount", "fetched_at"]
 CURRENT_LINE_COLUMNS = LINE_KEY + ["amount", "fetched_at", "fetches"]
 
 
@@ -50,14 +50,14 @@ def current_statement_lines(distinct_rows: DataFrame) -> DataFrame:
 
 def flow_table(spark: SparkSession, root: str) -> VersionedTable:
     """The current-flows table under ``root``, partitioned by year."""
-    return VersionedTable(spark, root, RAW_COLUMNS, current_flows,
+    return VersionedTable(spark, root, TRADE_FLOWS, current_flows,
                           partition="t", current_partition="year")
 
 
 def statement_table(spark: SparkSession, root: str) -> VersionedTable:
     """The current statement-lines table under ``root``, partitioned by period end (a few
     dozen fiscal year ends), so a fetch rewrites only the periods it touches."""
-    return VersionedTable(spark, root, STATEMENT_COLUMNS, current_statement_lines,
+    return VersionedTable(spark, root, STATEMENT_LINES, current_statement_lines,
                           partition="period_end", current_partition="period_end")
 
 
@@ -83,3 +83,57 @@ def exporter_totals(current: DataFrame, countries: DataFrame) -> DataFrame:
     joined = totals.join(names, totals["exporter_code"] == names["_code"], "left")
     return joined.select("exporter_code", "year", "exporter_name", "flows",
                          F.col("_total").cast("double").alias("total_usd"))
+
+
+def restated_exports(raw: DataFrame, as_of: str) -> DataFrame:
+    """Semiconductor exports per exporter and year as known at ``as_of`` and as known now.
+
+    Both states come from one pass: each flow keeps its latest landing and its latest one up to
+    ``as_of``.  An exporter without exports in a state has 0 there and no rank.
+    """
+    landing = F.struct("loaded_at", "src_file", "v", "q")
+    known = F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz")
+    flows = (raw.where(code_has_prefix("k", list(SEMICONDUCTOR_HEADINGS))).groupBy(*FLOW_KEY)
+             .agg(F.max(landing)["v"].alias("_now"), F.max(F.when(known, landing))["v"].alias("_then")))
+    states = ["then", "now"]
+    usd = {s: scale_value(f"_{s}", 1000.0, 2) for s in states}
+    flows = flows.select("t", "i", *[F.when(positive_number(usd[s]), usd[s]).alias(s) for s in states])
+    totals = flows.groupBy(F.col("t").alias("year"), F.col("i").alias("exporter_code")).agg(
+        *[exact_sum(s, 2).alias(s) for s in states]).where("then IS NOT NULL OR now IS NOT NULL")
+    rank = {s: F.when(F.col(s).isNotNull(), F.rank().over(
+        Window.partitionBy("year").orderBy(F.col(s).desc_nulls_last())).cast("int")) for s in states}
+    amount = {s: F.coalesce(F.col(s), F.lit(0)) for s in states}
+    return totals.select(
+        "year", "exporter_code", *[amount[s].cast("double").alias(f"{s}_usd") for s in states],
+        (amount["now"] - amount["then"]).cast("double").alias("change_usd"),
+        *[rank[s].alias(f"{s}_rank") for s in states])
+
+
+def price_volume_split(current: DataFrame) -> DataFrame:
+    """How much of a year's change in semiconductor trade is price and how much is volume.
+
+    ``current`` has current flows.  An exporter's trade in one product is an item; items traded in
+    a year and in the one before are compared by Fisher indexes, with the year before as 100.
+    The indexes are null where no item can be compared.
+    """
+    items = (current.where(code_has_prefix("product_code", list(SEMICONDUCTOR_HEADINGS))
+                           & positive_number("value_k_usd") & positive_number("quantity_t"))
+             .groupBy("exporter_code", "product_code", "year")
+             .agg(exact_sum("value_k_usd", 6).cast("double").alias("v1"), F.sum("quantity_t").alias("q1")))
+    history = Window.partitionBy("exporter_code", "product_code").orderBy("year")
+    follows = F.lag("year").over(history) == F.col("year") - 1
+    pairs = items.select(
+        "year", classify_by_prefix(six_digit_code("product_code")).alias("semiconductor_category"), "v1", "q1",
+        F.when(follows, F.lag("v1").over(history)).alias("v0"),
+        F.when(follows, F.lag("q1").over(history)).alias("q0"))
+    sums = pairs.groupBy("year", "semiconductor_category").agg(
+        F.count("v0").alias("matched_items"), F.sum("v0").alias("old"),
+        F.sum(F.when(F.col("v0").isNotNull(), F.col("v1"))).alias("new"),
+        F.sum(F.col("v1") / F.col("q1") * F.col("q0")).alias("old_at_new_prices"),
+        F.sum(F.col("v0") / F.col("q0") * F.col("q1")).alias("new_at_old_prices"))
+    old, new = F.col("old"), F.col("new")
+    dearer, more = F.col("old_at_new_prices"), F.col("new_at_old_prices")
+    return sums.select(
+        "year", "semiconductor_category", "matched_items", (100 * ratio(new, old)).alias("value_index"),
+        (100 * F.sqrt(ratio(dearer, old) * ratio(new, more))).alias("price_index"),
+        (100 * F.sqrt(ratio(more, old) * ratio(new, dearer))).alias("volume_index"))

@@ -21,6 +21,9 @@ PCT_COLUMNS = ("foundry_dependency_pct", "materials_dependency_pct", "domestic_c
 SPEND_SCALE = 6
 NUMERIC_COLUMNS = ["foundry_dependency_pct", "materials_dependency_pct", "typical_inventory_days"]
 
+LISTING_COLUMNS = [*SCENARIO_KEY, "foundry_dependency_pct", "typical_inventory_days", "hits_wall_60day",
+                   "hits_wall_90day", "domestic_coverage_pct_2030", "scenario_already_active"]
+
 
 def stored_flag_column(horizon: int) -> str:
     return f"hits_wall_{horizon}day"
@@ -59,6 +62,11 @@ def scenario_matrix(scenarios: DataFrame, horizons=HORIZONS) -> DataFrame:
     return long.withColumn("agrees", agrees)
 
 
+def scenario_listing(scenarios: DataFrame) -> DataFrame:
+    """The scenario panel: eight columns of every row, as they are stored."""
+    return scenarios.select(*LISTING_COLUMNS)
+
+
 def _weighted(value: str) -> tuple[Column, Column]:
     spend = as_decimal("annual_chip_spend_b", SPEND_SCALE)
     both = F.col("annual_chip_spend_b").isNotNull() & F.col(value).isNotNull()

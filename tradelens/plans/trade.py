@@ -15,7 +15,7 @@ from tradelens.functions.codes import SEMICONDUCTOR_HEADINGS
 from tradelens.functions.money import exact_sum, ratio
 from tradelens.functions.years import YEAR_FLAGS, year_flag
 from tradelens.operators.lookup import bounded_broadcast, country_lookup
-from tradelens.operators.ranking import top_k
+from tradelens.operators.ranking import ranked_shares, top_k
 
 USD_SCALE = 2
 
@@ -111,17 +111,18 @@ def export_concentration(silver: DataFrame) -> DataFrame:
     over the year's total, so shares add up to one and the last running share is one.
     """
     totals = silver.groupBy("year", "exporter_code").agg(_usd_sum().alias("_total"))
-    in_year = Window.partitionBy("year")
-    ordered = in_year.orderBy(F.col("_total").desc(), F.col("exporter_code").asc())
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    year_total = F.sum("_total").over(in_year)
-    return totals.select(
-        "year", "exporter_code",
-        F.col("_total").cast("double").alias("total_usd"),
-        ratio(F.col("_total"), year_total).alias("share"),
-        F.rank().over(in_year.orderBy(F.col("_total").desc())).cast("int").alias("rank"),
-        ratio(F.sum("_total").over(running), year_total).alias("cumulative_share"),
-    )
+    return ranked_shares(totals, ["year"], "exporter_code", "_total").select(
+        "year", "exporter_code", F.col("_total").cast("double").alias("total_usd"),
+        "share", "rank", "cumulative_share")
+
+
+def product_export_concentration(silver: DataFrame) -> DataFrame:
+    """As ``export_concentration``, for every product of a year: which products hang on few
+    suppliers."""
+    totals = silver.groupBy("year", "hs6_code", "exporter_code").agg(_usd_sum().alias("_total"))
+    return ranked_shares(totals, ["year", "hs6_code"], "exporter_code", "_total").select(
+        "year", "hs6_code", "exporter_code", F.col("_total").cast("double").alias("total_usd"),
+        "share", "rank", "cumulative_share")
 
 
 def exporter_share_shift(silver: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "country_presence": trade.country_presence,
     "silver_lookup_coverage": trade.silver_lookup_coverage,
     "export_concentration": trade.export_concentration,
+    "product_export_concentration": trade.product_export_concentration,
     "bilateral_region_flows": trade.bilateral_region_flows,
     "bilateral_country_flows": trade.bilateral_country_flows,
     "trade_by_period": trade.trade_by_period,
@@ -34,6 +35,8 @@ JOBS: dict[str, Job] = {
     "exporter_product_diversity": trade.exporter_product_diversity,
     "approx_partner_counts": trade.approx_partner_counts,
     "revision_audit": trade.revision_audit,
+    "price_volume_split": trade.price_volume_split,
+    "restated_exports": trade.restated_exports,
     "code_hierarchy": trade.code_hierarchy,
     "null_profile": trade.null_profile,
     "describe_silver_schema": trade.describe_silver_schema,
@@ -52,10 +55,12 @@ JOBS: dict[str, Job] = {
     "award_states": awards.award_states,
     "award_state_gap": awards.award_state_gap,
     "award_listing": awards.award_listing,
+    "award_company_concentration": awards.award_company_concentration,
     "headline_metrics": awards.headline_metrics,
     "inventory_wall_flags": awards.inventory_wall_flags,
     "scenario_matrix": awards.scenario_matrix,
     "scenario_impact": awards.scenario_impact,
+    "scenario_listing": awards.scenario_listing,
     "load_curated_awards": awards.load_curated_awards,
     "load_curated_scenarios": awards.load_curated_scenarios,
     "quarantine_summary": awards.quarantine_summary,
