@@ -97,3 +97,16 @@ def test_star_view_keeps_fact_rows(spark):
     assert len(rows) == 2
     assert rows[2020].exporter_region == "r2" and rows[2020].description == "desc"
     assert rows[2020].covid_impact is True and rows[2030].covid_impact is None
+
+
+def test_spot_values_pass_fail_or_are_missing(spark):
+    from tradelens.plans.quality import check_spot_values
+    from tradelens.schemas import FINANCIALS
+    # Made-up companies and figures.
+    fin = spark.createDataFrame([("AA", "A Co", "fabless", 2024, 5.0, None, 1.5, "USD_billions")], FINANCIALS)
+    figures = [("AA", 2024, "revenue_b", 5.0005), ("AA", 2024, "capex_b", 1.6), ("AA", 2024, "rd_spend_b", 1.0),
+               ("BB", 2024, "revenue_b", 1.0)]
+    got = {(r.ticker, r.measure): (r.observed, r.passed) for r in check_spot_values(fin, figures).collect()}
+    assert got == {("AA", "revenue_b"): (5.0, True), ("AA", "capex_b"): (1.5, False),
+                   ("AA", "rd_spend_b"): (None, False), ("BB", "revenue_b"): (None, False)}
+    assert check_spot_values(fin, []).collect() == []

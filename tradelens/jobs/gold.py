@@ -3,11 +3,14 @@ current tables of revised landings, and incremental or streaming refreshes."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.jobs.common import raw_trade, silver, table
+from tradelens.jobs.common import SILVER_PATH_SETTING, raw_trade, silver, table
 from tradelens.jobs.financials import financials_table
+from tradelens.jobs.trade import written_silver
 from tradelens.operators.versions import read_if_present
 from tradelens.plans import gold as goldplans
 from tradelens.plans import quality
@@ -147,13 +150,15 @@ def check_top_exporter(spark: SparkSession, base: str,
 
 def check_silver_schema(spark: SparkSession, base: str) -> DataFrame:
     """The stored silver table has exactly the declared columns and types."""
-    path, _, _ = _stored_silver(spark, base)
+    path = spark.conf.get(SILVER_PATH_SETTING, None) or written_silver(spark, base)
     return quality.check_schema(spark.read.parquet(path), SILVER_TRADE)
 
 
-def check_spot_values(spark: SparkSession, base: str) -> DataFrame:
-    """Financial figures against published values."""
-    return quality.check_spot_values(financials_table(spark, base))
+def check_spot_values(spark: SparkSession, base: str,
+                      figures: DataFrame | Iterable[tuple[str, int, str, float]] = (),
+                      tolerance: float = quality.SPOT_TOLERANCE) -> DataFrame:
+    """Financial figures against published values, which the caller gives."""
+    return quality.check_spot_values(financials_table(spark, base), figures, tolerance)
 
 
 def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:

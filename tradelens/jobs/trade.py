@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.jobs.common import raw_trade, silver, table
+from tradelens.jobs.common import SILVER_PATH_SETTING, raw_trade, silver, table
 from tradelens.plans import raw as rawplans
 from tradelens.plans import trade as tradeplans
 from tradelens.plans import revisions
@@ -160,7 +160,8 @@ def null_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def describe_silver_schema(spark: SparkSession, base: str) -> DataFrame:
     """The stored silver table's columns, positions and types, partition column included."""
-    return describe_schema(spark.read.parquet(written_silver(spark, base)))
+    path = spark.conf.get(SILVER_PATH_SETTING, None) or written_silver(spark, base)
+    return describe_schema(spark.read.parquet(path))
 
 
 def ingest_raw_trade(spark: SparkSession, base: str) -> DataFrame:

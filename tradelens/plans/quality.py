@@ -26,14 +26,6 @@ CRITICAL_RAW = ["t", "i", "j", "k", "v"]
 EXPECTED_RAW_ROWS = 79_258_376
 # The exporter expected to lead semiconductor exports.
 EXPECTED_TOP_EXPORTER = "Taiwan"
-# Published 2024 revenue in USD billions: (ticker, fiscal year, measure, value).
-PUBLISHED_FIGURES = [
-    ("TSM", 2024, "revenue_b", 93.0),
-    ("005930.KS", 2024, "revenue_b", 231.0),
-    ("AMAT", 2024, "revenue_b", 27.0),
-    ("NVDA", 2024, "revenue_b", 61.0),
-    ("UCTT", 2024, "revenue_b", 2.0),
-]
 SPOT_TOLERANCE = 0.001
 
 
@@ -136,12 +128,14 @@ def check_schema(stored: DataFrame, declared: StructType) -> DataFrame:
                        expected.alias("expected"), (observed == expected).alias("passed"))
 
 
-def check_spot_values(fin: DataFrame, figures: Iterable[tuple[str, int, str, float]] = PUBLISHED_FIGURES,
+def check_spot_values(fin: DataFrame, figures: DataFrame | Iterable[tuple[str, int, str, float]],
                       tolerance: float = SPOT_TOLERANCE) -> DataFrame:
-    """Chosen financial figures against published values within ``tolerance``."""
-    spark = fin.sparkSession
-    expected = spark.createDataFrame(
-        list(figures), "ticker string, fiscal_year int, measure string, expected double")
+    """Chosen financial figures against published values within ``tolerance``.
+
+    ``figures`` has ticker, fiscal year, measure (such as ``revenue_b``) and published value.
+    """
+    schema = "ticker string, fiscal_year int, measure string, expected double"
+    expected = figures if isinstance(figures, DataFrame) else fin.sparkSession.createDataFrame(list(figures), schema)
     measures = ["revenue_b", "rd_spend_b", "capex_b"]
     long = fin.select("ticker", "fiscal_year", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("observed")) for m in measures
