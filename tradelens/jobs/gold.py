@@ -14,8 +14,10 @@ from tradelens.jobs.trade import written_silver
 from tradelens.operators.versions import read_if_present
 from tradelens.plans import gold as goldplans
 from tradelens.plans import quality
+from tradelens.plans.awards import curate_awards
 from tradelens.plans.refresh import refresh_years, touched_years
 from tradelens.plans.revisions import exporter_totals, flow_table, read_current_flows
+from tradelens.plans.scenarios import SCENARIO_NOTES, curate_scenarios
 from tradelens.plans.silver import build_silver_trade as write_silver
 from tradelens.plans.silver import read_silver, silver_trade
 from tradelens.schemas import SILVER_TRADE
@@ -86,6 +88,26 @@ def load_gold_dimensions(spark: SparkSession, base: str, namespace: str = GOLD_N
     return goldplans.dimension_report(spark, namespace)
 
 
+def load_gold_marts(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
+    """Load the company, financials, award and scenario tables twice and report their totals.
+
+    Awards and scenarios that break a rule stay out.
+    """
+    goldplans.create_tables(spark, namespace, _gold_location(spark), goldplans.MART_COLUMNS)
+    awards, scenarios = table(spark, base, "subsidy_awards"), table(spark, base, "disruption_scenarios")
+    clean = F.col("reason").isNull()
+    frames = {
+        "dim_company": goldplans.company_dimension(
+            table(spark, base, "companies"), table(spark, base, "countries"), awards),
+        "company_financials": financials_table(spark, base),
+        "subsidy_awards": curate_awards(awards).where(clean),
+        "disruption_scenarios": curate_scenarios(scenarios, SCENARIO_NOTES).where(clean),
+    }
+    for _ in range(2):
+        goldplans.load_dimensions(spark, namespace, frames)
+    return goldplans.mart_report(spark, namespace)
+
+
 def star_trade_view(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
     """Publish the gold tables and register ``star_trade_view`` over them."""
     _load_dimensions(spark, base, namespace)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.jobs.common import table
 from tradelens.plans import lineage as lineageplans
+from tradelens.schemas import FINANCIALS, SILVER_TRADE, TABLES
+from tradelens.sources.tables import scan_parquet, table_path
 
 
 def load_data_dictionary(spark: SparkSession, base: str) -> DataFrame:
@@ -27,3 +29,12 @@ def unsourced_columns(spark: SparkSession, base: str) -> DataFrame:
 def reliability_summary(spark: SparkSession, base: str) -> DataFrame:
     """Documented columns per dataset, tier and verification status."""
     return lineageplans.reliability_summary(load_data_dictionary(spark, base))
+
+
+def dictionary_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Where the documentation sheet and the tables' real columns and types differ."""
+    real = {name: scan_parquet(spark, table_path(base, name)).schema
+            for name in TABLES if name != "data_dictionary"}
+    return lineageplans.dictionary_drift(
+        load_data_dictionary(spark, base),
+        real | {"silver_trade": SILVER_TRADE, "company_financials": FINANCIALS})

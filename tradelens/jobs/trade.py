@@ -11,11 +11,24 @@ from tradelens.plans import trade as tradeplans
 from tradelens.plans import revisions
 from tradelens.plans.silver import build_silver_trade as write_silver
 from tradelens.plans.silver import SILVER_COLUMNS, name_roles, read_silver, silver_candidates
-from tradelens.schemas import TRADE_FLOWS
+from tradelens.schemas import TRADE_CSV, TRADE_FLOWS
 from tradelens.session import run_folder
+from tradelens.sources.landing import land_csv
 from tradelens.sources.tables import describe_schema
 
 
+def land_trade_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Land the annual trade files, CSV, under ``folder`` as the bronze table and read it back.
+
+    ``path`` is the table's place; without one, every call makes a new table.  Lines that
+    don't fit the declared types are kept apart, and ``<path>_report`` counts both kinds.
+    """
+    path = path or f"{run_folder(spark, 'bronze')}/trade_flows"
+    landed = land_csv(spark, folder, TRADE_CSV, path)
+    landed.report.write.mode("overwrite").parquet(f"{path}_report")
+    return landed.rows
+
+
 def written_silver(spark: SparkSession, base: str) -> str:
     """Build silver into a new run folder and return its path; ``<path>_filters`` beside it
     tells how many rows each filter kept."""

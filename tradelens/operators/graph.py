@@ -69,6 +69,49 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str, dst: str, weight:
     return edges.groupBy(group).applyInPandas(solve, schema)
 
 
+def passed_on_losses(frame: pd.DataFrame) -> pd.DataFrame:
+    """Losses of one year's countries when its largest exporter stops; one row per country.
+
+    frame has year, exporter_code, importer_code and cents, one row per pair.  A country's supply
+    is the larger of its imports and exports.  It loses the share of it that comes from
+    each supplier, times what that supplier loses: linear equations, solved for the countries that
+    the loss can reach.  All others lose nothing.
+    """
+    columns = ["year", "country_code", "stopped_code", "direct_loss", "total_loss"]
+    src, dst = (frame[c].to_numpy(dtype=float) for c in ("exporter_code", "importer_code"))
+    cents = frame["cents"].to_numpy(dtype=np.int64)
+    sold, bought = ~np.isnan(src), ~np.isnan(dst)
+    if not sold.any():
+        return pd.DataFrame([], columns=columns)
+    nodes = np.unique(np.r_[src[sold], dst[bought]])
+    n = len(nodes)
+    exports, imports, share = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros((n, n))
+    np.add.at(exports, np.searchsorted(nodes, src[sold]), cents[sold])
+    np.add.at(imports, np.searchsorted(nodes, dst[bought]), cents[bought])
+    both = sold & bought
+    share[np.searchsorted(nodes, dst[both]), np.searchsorted(nodes, src[both])] = cents[both]
+    share /= np.maximum(exports, imports)[:, None]
+
+    stopped = int(np.argmax(exports))  # the lowest code of equals
+    direct = share[:, stopped].copy()
+    direct[stopped] = 1.0
+    hit = direct > 0
+    while True:
+        further = hit | (share[:, hit] > 0).any(axis=1)
+        if (further == hit).all():
+            break
+        hit = further
+    hit[stopped] = False
+    within = share[np.ix_(hit, hit)]
+    total = np.zeros(n)
+    total[hit] = np.linalg.solve(np.eye(len(within)) - within, direct[hit])
+    total[stopped] = 1.0
+    return pd.DataFrame({
+        "year": frame["year"].iloc[0], "country_code": nodes.astype(np.int64),
+        "stopped_code": int(nodes[stopped]), "direct_loss": direct,
+        "total_loss": np.clip(total, direct, 1.0)}, columns=columns)
+
+
 def hop_distances(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst",
                   checkpoint_every: int = 4) -> DataFrame:
     """Least number of edges from ``sources`` (column ``node``) to every reachable node.

@@ -8,7 +8,7 @@ pivoting aggregate per company period, so one plan covers every company at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -219,11 +219,11 @@ def distinct_awards(awards: DataFrame) -> DataFrame:
     return awards.dropDuplicates(["award_id"])
 
 
-def flag_recipients(companies: DataFrame, awards: DataFrame) -> DataFrame:
+def flag_recipients(companies: DataFrame, awards: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Each listed company with the awards matched to it by name, never multiplying rows.
 
     Awards are reduced to one row per name first, so the join to companies is one-to-one
-    on the name key whatever the number of awards.
+    on the name key whatever the number of awards.  ``more`` names further company columns to keep.
     """
     per_name = (distinct_awards(awards)
                 .groupBy(award_name_key(F.col("company")).alias("_key"))
@@ -234,7 +234,7 @@ def flag_recipients(companies: DataFrame, awards: DataFrame) -> DataFrame:
     awards_n = F.coalesce(F.col("_awards"), F.lit(0)).cast("bigint")
     return joined.select(
         "ticker", "company_name", (awards_n > 0).alias("is_recipient"), awards_n.alias("awards"),
-        F.coalesce(F.col("_announced").cast("double"), F.lit(0.0)).alias("announced_b"),
+        F.coalesce(F.col("_announced").cast("double"), F.lit(0.0)).alias("announced_b"), *more,
     )
 
 

@@ -9,16 +9,21 @@ and their key duplicates are reported, not silently removed.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.functions.codes import code_parent
+from tradelens.functions.money import exact_sum
 from tradelens.functions.years import YEAR_FLAGS, year_dimension
 from tradelens.operators.checks import all_passed
 from tradelens.operators.lookup import bounded_broadcast, country_lookup, first_per_key
 from tradelens.operators.ranking import number_in_order
+from tradelens.plans.financials import flag_recipients
 from tradelens.plans.silver import SILVER_COLUMNS
+from tradelens.schemas import COMPANIES, DISRUPTION_SCENARIOS, FINANCIALS, SUBSIDY_AWARDS
 
 TABLE_COLUMNS = {
     "dim_country": "country_code INT, iso3 STRING, country_name STRING, region STRING, "
@@ -30,6 +35,24 @@ TABLE_COLUMNS = {
                        "trade_value_usd DOUBLE, semiconductor_category STRING, exporter_iso3 STRING, "
                        "exporter_name STRING, importer_iso3 STRING, importer_name STRING, year INT",
 }
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema.fields)
+
+
+# The tables behind the company, award and scenario panels.
+MART_COLUMNS = {
+    "dim_company": f"{_ddl(COMPANIES)}, hq_country STRING, is_recipient BOOLEAN",
+    "company_financials": _ddl(FINANCIALS),
+    "subsidy_awards": _ddl(SUBSIDY_AWARDS),
+    "disruption_scenarios": _ddl(DISRUPTION_SCENARIOS),
+}
+# Each table's key and the figure that its control total adds up, with its decimals.
+MART_CONTROLS = {
+    "dim_company": (["ticker"], "CAST(is_recipient AS INT)", 0),
+    "company_financials": (["ticker", "fiscal_year"], "revenue_b", 3),
+    "subsidy_awards": (["award_id"], "announced_amount_b", 6),
+    "disruption_scenarios": (["scenario_code", "industry"], "gdp_impact_b_if_prolonged", 6),
+}
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 PARTITIONS = {"fact_trade_flow": "year"}
 TABLE_KEYS = {"dim_country": "country_code", "dim_product": "hs6_code", "dim_year": "year"}
@@ -90,6 +113,28 @@ def dimension_report(spark: SparkSession, namespace: str) -> DataFrame:
     return out
 
 
+def company_dimension(companies: DataFrame, countries: DataFrame, awards: DataFrame) -> DataFrame:
+    """Every company row with its home country's iso3 and whether it received an award."""
+    homes = bounded_broadcast(country_lookup(countries, ["iso3"]).select(
+        F.col("country_code").alias("hq_country_code"), F.col("iso3").alias("hq_country")), proof=countries)
+    more = [c for c in companies.columns if c not in ("ticker", "company_name")]
+    return flag_recipients(companies, awards, more).join(homes, "hq_country_code", "left")
+
+
+def mart_report(spark: SparkSession, namespace: str) -> DataFrame:
+    """Per panel table: rows, key values that occur more than once, and the control total."""
+    parts = []
+    for name, (keys, figure, scale) in MART_CONTROLS.items():
+        per_key = spark.table(f"{namespace}.{name}").groupBy(*keys).agg(
+            F.count("*").alias("_n"), exact_sum(F.expr(figure), scale).alias("_total"))
+        parts.append(per_key.agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count_if(F.col("_n") > 1).alias("duplicate_keys"),
+            F.coalesce(F.sum("_total").cast("double"), F.lit(0.0)).alias("control_total")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish_fact(silver: DataFrame, gate_report: DataFrame, namespace: str) -> bool:
     """Replace the gold fact with silver when every gate check passed.
 

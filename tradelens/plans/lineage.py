@@ -7,8 +7,11 @@ order, and each token is looked up in the registry by exact id.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.functions.text import split_list
 from tradelens.operators.lookup import bounded_broadcast
@@ -54,6 +57,33 @@ def unsourced_columns(lineage: DataFrame) -> DataFrame:
                    .select("dataset", "column_name", "source_token").distinct())
 
 
+# Types that a documented type may stand for.
+DOCUMENTED_TYPES = {"string": ["string"], "integer": ["int", "bigint"], "float": ["double"],
+                    "date": ["date"], "boolean": ["boolean"]}
+
+
+def dictionary_drift(dictionary: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """Documented columns against the columns that the datasets in ``schemas`` really have.
+
+    A column documented more than once agrees if any of its types fits.  Entries without a
+    dataset or column name are left out.
+    """
+    spark = dictionary.sparkSession
+    real = spark.createDataFrame(
+        [(dataset, field.name, field.dataType.simpleString())
+         for dataset, schema in schemas.items() for field in schema.fields],
+        "dataset string, column_name string, actual_type string")
+    fitting = F.create_map(*[x for name, kinds in DOCUMENTED_TYPES.items()
+                             for x in (F.lit(name), F.array(*map(F.lit, kinds)))])
+    documented = (dictionary.where(F.col("dataset").isNotNull() & F.col("column_name").isNotNull())
+                  .groupBy("dataset", "column_name")
+                  .agg(F.flatten(F.collect_set(fitting[F.lower("data_type")])).alias("_fitting")))
+    known, exists = F.col("_fitting").isNotNull(), F.col("actual_type").isNotNull()
+    return documented.join(real, ["dataset", "column_name"], "full").select(
+        "dataset", "column_name", known.alias("documented"), exists.alias("exists"), "actual_type",
+        F.when(known & exists, F.array_contains("_fitting", F.col("actual_type"))).alias("type_agrees"))
+
+
 def reliability_summary(dictionary: DataFrame) -> DataFrame:
     """Documented columns per dataset, tier and verification status."""
     tier = (F.when(F.col("tier_varies"), F.lit("varies"))

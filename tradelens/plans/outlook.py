@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.money import as_decimal, exact_sum, ratio
+from tradelens.operators.lookup import bounded_broadcast, country_lookup
 from tradelens.plans.scenarios import distinct_scenarios
 from tradelens.plans.trade import top_exporters
 
@@ -79,6 +80,32 @@ def forecast_backtest(yearly: DataFrame, holdout_year: int,
         .alias("abs_pct_error"))
 
 
+def investment_vs_exports(fin: DataFrame, companies: DataFrame, silver: DataFrame,
+                          countries: DataFrame) -> DataFrame:
+    """Capital spending of a country's companies beside its semiconductor exports, per year.
+
+    Companies and exporters without a country code are left out.
+    """
+    homes = companies.groupBy("ticker").agg(F.min("hq_country_code").alias("country_code"))
+    invested = (fin.join(homes, "ticker").where(F.col("country_code").isNotNull())
+                .groupBy("country_code", F.col("fiscal_year").alias("year"))
+                .agg(F.count("*").alias("companies"), exact_sum("capex_b", 3).alias("_capex")))
+    exported = (silver.where(F.col("exporter_code").isNotNull())
+                .groupBy(F.col("exporter_code").alias("country_code"), "year")
+                .agg(exact_sum("trade_value_usd", 2).alias("_exports")))
+    names = bounded_broadcast(country_lookup(countries, ["country_name"]).select(
+        "country_code", "country_name"), proof=countries)
+    # At most one row per country and year is left to share out.
+    of_year = Window.partitionBy("year")
+    share = lambda c: ratio(F.col(c), F.sum(c).over(of_year))
+    return (invested.join(exported, ["country_code", "year"], "full").join(names, "country_code", "left")
+            .select("country_code", "year", "country_name",
+                    F.coalesce("companies", F.lit(0)).cast("bigint").alias("companies"),
+                    F.col("_capex").cast("double").alias("capex_b"), share("_capex").alias("capex_share"),
+                    F.col("_exports").cast("double").alias("export_usd"),
+                    share("_exports").alias("export_share")))
+
+
 def scenario_trade_exposure(silver: DataFrame, scenarios: DataFrame, year: int | None = None) -> DataFrame:
     """Per scenario and importer: how much of the importer's chip imports in ``year``
     (default: the latest year in silver) come from that year's dominant exporter, the

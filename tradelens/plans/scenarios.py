@@ -7,6 +7,8 @@ are below the horizon".  Stored flags are reported as they are, never overwritte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ SCENARIO_KEY = ["scenario_code", "industry"]
 ACTIVE_VALUES = ("yes", "no", "partial")
 PCT_COLUMNS = ("foundry_dependency_pct", "materials_dependency_pct", "domestic_coverage_pct_2030")
 SPEND_SCALE = 6
+# Free text that no report reads, but the stored table keeps.
+SCENARIO_NOTES = ["current_status_of_scenario", "key_chips_affected", "real_world_precedent"]
 NUMERIC_COLUMNS = ["foundry_dependency_pct", "materials_dependency_pct", "typical_inventory_days"]
 
 LISTING_COLUMNS = [*SCENARIO_KEY, "foundry_dependency_pct", "typical_inventory_days", "hits_wall_60day",
@@ -105,13 +109,16 @@ def scenario_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def curate_scenarios(scenarios: DataFrame) -> DataFrame:
-    """Scenario rows with flags normalised and the first broken rule in ``reason``."""
+def curate_scenarios(scenarios: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Scenario rows with flags normalised and the first broken rule in ``reason``.
+
+    ``more`` names further columns to keep as they are.
+    """
     rows = distinct_scenarios(scenarios)
     return rows.select(
         *SCENARIO_KEY, "scenario", *NUMERIC_COLUMNS,
         *[normalise_flag(stored_flag_column(h)).alias(stored_flag_column(h)) for h in HORIZONS],
         "annual_chip_spend_b", "gdp_impact_b_if_prolonged", "domestic_coverage_pct_2030",
         clean_lower(F.col("scenario_already_active")).alias("scenario_already_active"),
-        first_broken_rule(scenario_rules()).alias("reason"),
+        *more, first_broken_rule(scenario_rules()).alias("reason"),
     )

@@ -41,6 +41,7 @@ JOBS: dict[str, Job] = {
     "null_profile": trade.null_profile,
     "describe_silver_schema": trade.describe_silver_schema,
     "ingest_raw_trade": trade.ingest_raw_trade,
+    "land_trade_csv": trade.land_trade_csv,
     "build_financials": financials.build_financials,
     "pivot_statements": financials.pivot_statements,
     "align_statements": financials.align_statements,
@@ -68,9 +69,11 @@ JOBS: dict[str, Job] = {
     "column_lineage": lineage.column_lineage,
     "unsourced_columns": lineage.unsourced_columns,
     "reliability_summary": lineage.reliability_summary,
+    "dictionary_drift": lineage.dictionary_drift,
     "validate_silver_trade": gold.validate_silver_trade,
     "publish_trade_fact": gold.publish_trade_fact,
     "load_gold_dimensions": gold.load_gold_dimensions,
+    "load_gold_marts": gold.load_gold_marts,
     "star_trade_view": gold.star_trade_view,
     "reconcile_silver_fact": gold.reconcile_silver_fact,
     "refresh_silver_years": gold.refresh_silver_years,
@@ -89,6 +92,8 @@ JOBS: dict[str, Job] = {
     "country_listing": gold.country_listing,
     "supplier_dependency_rank": outlook.supplier_dependency_rank,
     "supply_hops": outlook.supply_hops,
+    "disruption_cascade": outlook.disruption_cascade,
+    "investment_vs_exports": outlook.investment_vs_exports,
     "trade_value_forecast": outlook.trade_value_forecast,
     "scenario_trade_exposure": outlook.scenario_trade_exposure,
     "trade_forecast_backtest": outlook.trade_forecast_backtest,

@@ -29,6 +29,9 @@ TRADE_FLOWS = _schema(
     ("loaded_at", TimestampNTZType()),
 )
 
+# The columns of an annual trade file.
+TRADE_CSV = StructType(TRADE_FLOWS.fields[:6])
+
 COUNTRIES = _schema(
     ("country_code", IntegerType()), ("iso3", StringType()), ("country_name", StringType()),
     ("region", StringType()), ("is_key_player", BooleanType()),
