@@ -59,13 +59,11 @@ def scenario_impact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _split_and_write(curated: DataFrame, folder: str) -> DataFrame:
-    """Write clean rows and quarantined rows (with their reason) as two tables and
+    """Write clean rows and quarantined rows (with their reason) apart, in one pass, and
     return both read back."""
-    clean, quarantine = f"{folder}/clean", f"{folder}/quarantine"
-    curated.where(F.col("reason").isNull()).write.mode("overwrite").parquet(clean)
-    curated.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
-    spark = curated.sparkSession
-    return spark.read.parquet(clean).unionByName(spark.read.parquet(quarantine))
+    flagged = curated.withColumn("quarantined", F.col("reason").isNotNull())
+    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(folder)
+    return curated.sparkSession.read.schema(flagged.schema).parquet(folder).select(*curated.columns)
 
 
 def load_curated_awards(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tradelens.functions.money import ratio
 from tradelens.session import shared_root
 
+# Bits of monotonically_increasing_id that number the rows of a partition.
+PLACE_BITS = 33
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in that order.
@@ -42,18 +45,18 @@ def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "positio
                     partitions: int | None = None) -> DataFrame:
     """Number every row 1..n in ``order`` without moving the table into one task.
 
-    Rows are range-partitioned by the sort keys and sorted within each partition, then
-    checkpointed so both passes below see identical partitions.  Each row's number is
-    its place inside its partition plus the row count of all earlier partitions; the
-    per-partition counts are one small row per partition.  ``order`` should end with a
+    Rows are range-partitioned by the sort keys, sorted within each partition and checkpointed
+    with their partition and their place in it.  Each row's number is that place plus the row
+    count of all earlier partitions; the per-partition counts are one small row per partition.  ``order`` should end with a
     unique key so numbering is repeatable.
     """
     spark = df.sparkSession
     shared_root(spark)  # where checkpoints go
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                     .withColumn("_part", F.spark_partition_id()))
-    stable = sorted_rows.checkpoint(eager=True)
+                     .withColumn("_id", F.monotonically_increasing_id()))
+    # The id's upper bits are the partition, its lower bits the row's place, from 0.
+    stable = sorted_rows.checkpoint(eager=True).withColumn("_part", F.shiftright("_id", PLACE_BITS))
     counts = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -61,9 +64,8 @@ def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "positio
                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_n")).alias("_offset"),
     )
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    place = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1) + 1
     # One row per partition, so the offsets are bounded by the partition count.
-    numbered = (stable.withColumn("_local", local)
-                      .join(F.broadcast(offsets), "_part")
-                      .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")))
-    return numbered.drop("_part", "_local", "_offset")
+    numbered = (stable.join(F.broadcast(offsets), "_part")
+                      .withColumn(name, (F.col("_offset") + place).cast("int")))
+    return numbered.drop("_part", "_id", "_offset")

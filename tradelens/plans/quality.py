@@ -91,8 +91,8 @@ def check_coverage(silver: DataFrame, years: Iterable[int] = range(FIRST_YEAR, L
         [("silver.year", str(y)) for y in years]
         + [("silver.semiconductor_category", c) for c in categories],
         "target string, value string")
-    # One pass over silver: each row offers its year and its category.
-    offered = silver.select(F.explode(F.array(
+    # One pass over silver: each pair of year and category offers both.
+    offered = silver.select("year", "semiconductor_category").distinct().select(F.explode(F.array(
         F.struct(F.lit("silver.year").alias("target"), F.col("year").cast("string").alias("value")),
         F.struct(F.lit("silver.semiconductor_category").alias("target"),
                  F.col("semiconductor_category").alias("value")),

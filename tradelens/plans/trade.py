@@ -66,8 +66,11 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 
 def trade_by_category(silver: DataFrame) -> DataFrame:
     """Rows and value per category and year, plus an all-years row per category."""
-    grouped = (silver.rollup("semiconductor_category", "year")
-                     .agg(F.count(F.lit(1)).alias("rows"), _usd_sum().alias("_total"),
+    # Only the sums per category and year are rolled up, not every row.
+    finest = (silver.groupBy("semiconductor_category", "year")
+                    .agg(F.count(F.lit(1)).alias("_rows"), _usd_sum().alias("_usd")))
+    grouped = (finest.rollup("semiconductor_category", "year")
+                     .agg(F.sum("_rows").alias("rows"), F.sum("_usd").alias("_total"),
                           F.grouping_id().alias("_level")))
     return (grouped.where(F.col("_level") < 3)
                    .select("semiconductor_category", "year", "rows",
