@@ -35,7 +35,7 @@ _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 # Tried in this order at each place in a text.
 PATTERNS = {
     "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
-    "secret": r"(?<=\b(?:password|passwd|pwd|secret|token|api_key)[=:])[^\s\"',;]+"
+    "secret": r"(?<=\b(?:password|passwd|pwd|secret|token|api_key)[=:])(?=[^\s\"',;]*[\p{L}0-9])[^\s\"',;]+"
               r"|\bAKIA[0-9A-Z]{16}\b|\b(?=[a-f]*[0-9])[0-9a-f]{32,128}\b",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b"
@@ -47,7 +47,8 @@ ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these holds no entity; nearly all texts end here.
 HINT = rf"[0-9@]|[=:][^\s]|\b(?:{_TITLE})\b"
 
-MAX_DRAWS = 20
+# Draws that keep a value's length; later ones make it longer, so that there is always a free one.
+SAME_LENGTH_DRAWS = 3
 
 
 def _kind(mention: Column) -> Column:
@@ -138,12 +139,18 @@ def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: s
     """
     first = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, draw.cast("string")), 256)
     kept = F.when(kind == "number", F.regexp_extract(mention, r"^\+[0-9]{1,3}(?=[ .(-])", 0)).otherwise(
-        F.regexp_extract(mention, "^AKIA", 0))
+        F.regexp_extract(mention, "^AKIA(?=[0-9A-Z]{16})", 0))
+
+    longer = F.greatest(draw - SAME_LENGTH_DRAWS, F.lit(0)).cast("int")
+    more = F.repeat(F.lit("0"), longer)
+    shape = F.when(kind == "email", F.concat(
+        F.substring_index(mention, "@", 1), more, F.lit("@"), F.substring_index(mention, "@", -1))).otherwise(
+        F.concat(mention, more))
 
     def made(seed: Column) -> Column:
-        octets = F.concat_ws(".", F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.when(
+        octets = F.concat_ws(".", F.transform(F.sequence(F.lit(0), longer + 3), lambda i: F.when(
             i == 0, 240 + _byte(seed, i) % 15).otherwise(_byte(seed, i)).cast("string")))
-        drawn = _with(_like(mention, seed), lambda new: F.when(
+        drawn = _with(_like(shape, seed), lambda new: F.when(
             kind == "email", F.regexp_replace(new, r"\.[^.@]*$", ".example")).otherwise(
             F.concat(kept, F.substring(new, F.length(kept) + 1, F.length(new)))))
         return (F.when(kind == "ip", octets).when(kind.isin("email", "number", "secret"), drawn)
@@ -161,13 +168,17 @@ def redrawn_entities(entities: DataFrame, key: str) -> DataFrame:
 
     entities are distinct rows (kind, plain).  In each round, surrogates are counted by kind;
     of entities that share one, the first keeps it, and one that equals an entity is given up.
+    Later draws have ever more values to choose from, so the rounds come to an end.
     """
+    def compared(value: Column) -> Column:
+        return F.when(F.col("kind") == "number", F.regexp_replace(value, "[^0-9]", "")).otherwise(F.lower(value))
+
     now = entities.withColumn("draw", F.lit(0))
-    for _ in range(MAX_DRAWS):
-        drawn = stored(now.withColumn("made", F.lower(
+    while True:
+        drawn = stored(now.withColumn("made", compared(
             surrogate(F.col("kind"), F.col("plain"), F.col("plain"), F.col("draw"), key))), "surrogates")
         holders = (drawn.select("kind", "made", "plain", F.lit(True).alias("drawn")).union(
-            entities.select("kind", F.lower("plain"), "plain", F.lit(False)))
+            entities.select("kind", compared(F.col("plain")), "plain", F.lit(False)))
             .groupBy("kind", "made").agg(
                 F.min(F.struct("drawn", "plain")).alias("holder"), F.count("*").alias("n"))
             .where("n > 1").select("kind", "made", "holder"))
@@ -179,7 +190,6 @@ def redrawn_entities(entities: DataFrame, key: str) -> DataFrame:
         now = stored(now.join(clashing.withColumn("again", F.lit(1)), ["kind", "plain"], "left")
                      .select("kind", "plain", (F.col("draw") + F.coalesce("again", F.lit(0)))
                              .alias("draw")), "surrogate-draws")
-    raise RuntimeError(f"surrogates still clash after {MAX_DRAWS} draws")
 
 
 def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> DataFrame:
