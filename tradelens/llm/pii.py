@@ -32,53 +32,96 @@ NAME_LETTERS = {
 }
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+_TITLES = rf"\b(?:{_TITLE})\b\.? "
+_NAME_PART = r"\p{Lu}\p{L}+"
+
+_KEY_WORD = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
+# A key word up to its value, with the opening quote.
+_KEYED = rf"(?<![\p{{L}}0-9]){_KEY_WORD}[\"'`\\]*+\h*+[=:]++>?+\h*+\\*+[\"'`]?+"
+# Values without a letter or digit, such as asterisks, hide nothing.
+_VALUE = "|".join([
+    *[rf"(?<={q})(?=[^{q}\n]*[\p{{L}}\p{{N}}])[^{q}\n]*[^{q}\n\\](?=\\*{q})" for q in "\"'`"],
+    r"(?=[^\s\"'`,;]*[\p{L}\p{N}])[^\s\"'`,;]+"])
+
+_EMAIL = r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 # Tried in this order at each place in a text.
 PATTERNS = {
-    "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
-    "secret": r"(?<=\b(?:password|passwd|pwd|secret|token|api_key)[=:])(?=[^\s\"',;]*[\p{L}0-9])[^\s\"',;]+"
-              r"|\bAKIA[0-9A-Z]{16}\b|\b(?=[a-f]*[0-9])[0-9a-f]{32,128}\b",
+    "email": _EMAIL,
+    "secret": rf"{_KEYED}(?:{_VALUE})"
+              r"|\bAKIA[0-9A-Z]{16}\b|\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}\b",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b"
              r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}\b",
     "number": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b|\b[0-9](?:[ -]?[0-9]){12,18}\b",
-    "name": rf"\b(?:{_TITLE})\b\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"{_TITLES}{_NAME_PART}(?: {_NAME_PART})?",
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these holds no entity; nearly all texts end here.
-HINT = rf"[0-9@]|[=:][^\s]|\b(?:{_TITLE})\b"
+HINT = rf"[0-9@]|{_KEY_WORD}|\b(?:{_TITLE})\b"
 
 # Draws that keep a value's length; later ones make it longer, so that there is always a free one.
 SAME_LENGTH_DRAWS = 3
 
 
-def _kind(mention: Column) -> Column:
-    """The kind of a whole mention, told from its own characters."""
-    return (F.when(mention.contains("@"), "email")
-            .when(mention.rlike(rf"^(?:{_TITLE})\b\.? \p{{Lu}}"), "name")
-            .when(mention.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), "ip")
-            .when(mention.rlike(r"^[+(0-9][0-9 ().-]*$"), "number")
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of a value that is worked out once, however often body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _lead(mention: Column) -> Column:
+    """What stays of a mention: the titles before a name, or the key word before a secret."""
+    return F.regexp_extract(mention, rf"^(?:{_TITLES}|{_KEYED})", 0)
+
+
+def _value(mention: Column) -> Column:
+    return F.substring(mention, F.length(_lead(mention)) + 1, F.length(mention))
+
+
+def _is_name(mention: Column) -> Column:
+    return mention.rlike(rf"^{_TITLES}")
+
+
+def _kind(value: Column) -> Column:
+    """The kind of a whole value other than a name, told from its own characters."""
+    return (F.when(value.rlike(rf"^{_EMAIL}$"), "email")
+            .when(value.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), "ip")
+            .when(value.rlike(r"^[+(]?[0-9][0-9 ().-]*$"), "number")
             .otherwise("secret"))
 
 
-def _gender(mention: Column) -> Column:
-    title = F.regexp_extract(mention, rf"^({_TITLE})\b", 1)
-    return F.when(title.isin(TITLES["f"]), "f").when(title.isin(TITLES["m"]), "m").otherwise("n")
+def _gender(titles: Column) -> Column:
+    def has(gender: str) -> Column:
+        return titles.rlike(rf"\b(?:{'|'.join(TITLES[gender])})\b")
+
+    return F.when(has("f"), "f").when(has("m"), "m").otherwise("n")
+
+
+def shapes_of(mention: Column) -> Column:
+    """The entities in one mention as they are written there."""
+    value = _value(mention)
+    return F.when(_is_name(mention), F.regexp_extract_all(value, F.lit(_NAME_PART), F.lit(0))).otherwise(
+        F.array(value))
 
 
 def entities_of(mention: Column) -> Column:
     """The entities in one mention, as structs (kind, plain).
 
-    A name has one for each of its words, so that a surname alone and with a given name are
-    the same entity; only given names carry the title's gender.
+    A name has one for each of its parts, so that a surname alone and with a given name are
+    the same entity; only given names, all before the last word, carry the title's gender.
     """
-    kind = _kind(mention)
-    names = F.slice(F.split(mention, " "), 2, 2)
-    words = F.transform(names, lambda w, i: F.struct(
-        F.when((i == 0) & (F.size(names) == 2), F.concat(F.lit("given-"), _gender(mention)))
-        .otherwise("surname").alias("kind"), F.lower(w).alias("plain")))
-    plain = (F.when(kind == "number", F.regexp_replace(mention, "[^0-9]", ""))
-             .when(kind == "email", F.lower(mention)).otherwise(mention))
-    return F.when(kind == "name", words).otherwise(
+    value = _value(mention)
+    kind = _kind(value)
+    # The parts before the last word are given names.
+    first = F.struct(F.size(F.regexp_extract_all(
+        F.regexp_replace(value, r"(?:^|\h)[^\h]*$", ""), F.lit(_NAME_PART), F.lit(0))).alias("given"),
+        F.concat(F.lit("given-"), _gender(_lead(mention))).alias("kind"))
+    parts = _with(first, lambda f: F.transform(shapes_of(mention), lambda w, i: F.struct(
+        F.when(i < f["given"], f["kind"]).otherwise("surname").alias("kind"),
+        F.lower(w).alias("plain"))))
+    # Hexadecimal keys are the same in small and capital letters.
+    plain = (F.when(kind == "number", F.regexp_replace(value, "[^0-9]", ""))
+             .when((kind == "email") | value.rlike("^[0-9a-fA-F]{32,}$"), F.lower(value)).otherwise(value))
+    return F.when(_is_name(mention), parts).otherwise(
         F.array(F.struct(kind.alias("kind"), plain.alias("plain"))))
 
 
@@ -97,22 +140,20 @@ def _by_script(word: Column, latin: str, cyrillic: str, greek: str) -> Column:
             .otherwise(latin))
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body of a value that is worked out once, however often body names it."""
-    return F.transform(F.array(value), body)[0]
-
+def _like(shape: Column, seed: Column, kept: Column) -> Column:
+    """Random characters in the format of shape: digits, small and capital letters in place.
 
-def _like(shape: Column, seed: Column) -> Column:
-    """Random characters in the format of shape: digits, small and capital letters in place."""
+    The first ones, as many as kept says, stay.
+    """
     def change(c: Column, i: Column) -> Column:
-        letters = F.when(c.rlike("[0-9]"), "0123456789").otherwise(_by_script(
+        letters = F.when(c.rlike(r"\p{N}"), "0123456789").otherwise(_by_script(
             c, "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"))
-        return _with(_letter(letters, _byte(seed, i)), lambda new: F.when(
-            c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new))
+        return F.when(i < kept, c).otherwise(_with(_letter(letters, _byte(seed, i)), lambda new: F.when(
+            c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)))
 
     # Marks between letters and digits stay and don't count, so that formats of one number agree.
-    marks = F.split(shape, r"[\p{L}0-9]")
-    signs = F.regexp_extract_all(shape, F.lit(r"[\p{L}0-9]"), F.lit(0))
+    marks = F.split(shape, r"[\p{L}\p{N}]")
+    signs = F.regexp_extract_all(shape, F.lit(r"[\p{L}\p{N}]"), F.lit(0))
     return F.array_join(F.zip_with(marks, F.transform(signs, change),
                                    lambda m, c: F.concat(m, F.coalesce(c, F.lit("")))), "")
 
@@ -138,9 +179,8 @@ def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: s
     phone numbers keep their country code, access keys their prefix.
     """
     first = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, draw.cast("string")), 256)
-    kept = F.when(kind == "number", F.regexp_extract(mention, r"^\+[0-9]{1,3}(?=[ .(-])", 0)).otherwise(
-        F.regexp_extract(mention, "^AKIA(?=[0-9A-Z]{16})", 0))
-
+    kept = F.length(F.when(kind == "number", F.regexp_extract(mention, r"^\+([0-9]{1,3})[ .(-]", 1)).otherwise(
+        F.regexp_extract(plain, "^AKIA(?=[0-9A-Z]{16}$)", 0)))
     longer = F.greatest(draw - SAME_LENGTH_DRAWS, F.lit(0)).cast("int")
     more = F.repeat(F.lit("0"), longer)
     shape = F.when(kind == "email", F.concat(
@@ -150,9 +190,8 @@ def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: s
     def made(seed: Column) -> Column:
         octets = F.concat_ws(".", F.transform(F.sequence(F.lit(0), longer + 3), lambda i: F.when(
             i == 0, 240 + _byte(seed, i) % 15).otherwise(_byte(seed, i)).cast("string")))
-        drawn = _with(_like(shape, seed), lambda new: F.when(
-            kind == "email", F.regexp_replace(new, r"\.[^.@]*$", ".example")).otherwise(
-            F.concat(kept, F.substring(new, F.length(kept) + 1, F.length(new)))))
+        drawn = _with(_like(shape, seed, kept), lambda new: F.when(
+            kind == "email", F.regexp_replace(new, r"\.[^.@]*$", ".example")).otherwise(new))
         return (F.when(kind == "ip", octets).when(kind.isin("email", "number", "secret"), drawn)
                 .otherwise(_name_like(mention, F.substring(kind, -1, 1), seed, draw)))
 
@@ -221,11 +260,11 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> Dat
             draw = F.coalesce(F.get(again, F.lit(0))["draw"], F.lit(0))
             return surrogate(entity["kind"], entity["plain"], shape, draw, key)
 
-        words = F.split(mention, " ")
-        named = _kind(mention) == "name"
-        title = F.when(named, F.concat(words[0], F.lit(" "))).otherwise("")
-        shapes = F.when(named, F.slice(words, 2, 2)).otherwise(F.array(mention))
-        return F.concat(title, F.array_join(F.zip_with(entities_of(mention), shapes, one), " "))
+        between = F.when(_is_name(mention), F.split(_value(mention), _NAME_PART)).otherwise(
+            F.array(F.lit("")))
+        return F.concat(_lead(mention), F.array_join(F.zip_with(
+            between, F.zip_with(entities_of(mention), shapes_of(mention), one),
+            lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
 
     none = F.array().cast("array<string>")
     marked = joined.withColumn(found, F.when(text.rlike(HINT), _mentions(text)).otherwise(none))
