@@ -4,11 +4,13 @@ An entity is one private value in its plain form: an address in lower case, a ph
 number as digits, one word of a person's name.  Its surrogate follows from a secret key and the
 plain form alone, so every mention of an entity is replaced alike, in any document and
 format.  Surrogates that two entities share, or that are themselves an entity of the corpus,
-are drawn again until none is left.  Everything here is DataFrame expressions and joins.
+are drawn again until none is left.  Initials only change places among themselves.  Everything
+here is DataFrame expressions and joins.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -32,8 +34,14 @@ NAME_LETTERS = {
 }
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
-_TITLES = rf"\b(?:{_TITLE})\b\.? "
-_NAME_PART = r"\p{Lu}\p{L}+"
+# Titles in a row, with what belongs to them, as in "Frau Prof. Dr. med. ".
+_TITLES = rf"(?:\b(?:{_TITLE})\b(?:\.-\p{{L}}+)?\.?\h+(?:\p{{Ll}}{{1,4}}\.\h*)*+)++"
+_PARTICLES = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|ter|ten)\h)*+"
+# A capitalised word or an initial, and what hyphens and apostrophes join to it.
+_NAME = (rf"(?!(?:{_TITLE})\b)\p{{Lu}}(?:[\p{{L}}\p{{M}}]+|\.|(?=['’-]\p{{L}}{{2}}|\h\p{{Lu}}))"
+         r"(?:['’-](?:\p{Lu}\.|[\p{L}\p{M}]{2,}))*+")
+# One entity of a name; particles are none.
+_NAME_PART = r"\p{Lu}[\p{L}\p{M}]*|(?<=['’-])[\p{L}\p{M}]+"
 
 _KEY_WORD = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
 # A key word up to its value, with the opening quote.
@@ -53,7 +61,7 @@ PATTERNS = {
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b"
              r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}\b",
     "number": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b|\b[0-9](?:[ -]?[0-9]){12,18}\b",
-    "name": rf"{_TITLES}{_NAME_PART}(?: {_NAME_PART})?",
+    "name": rf"{_TITLES}{_PARTICLES}{_NAME}(?:(?:\h{_PARTICLES}|(?<=\.)){_NAME})*+",
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these holds no entity; nearly all texts end here.
@@ -116,7 +124,7 @@ def entities_of(mention: Column) -> Column:
         F.regexp_replace(value, r"(?:^|\h)[^\h]*$", ""), F.lit(_NAME_PART), F.lit(0))).alias("given"),
         F.concat(F.lit("given-"), _gender(_lead(mention))).alias("kind"))
     parts = _with(first, lambda f: F.transform(shapes_of(mention), lambda w, i: F.struct(
-        F.when(i < f["given"], f["kind"]).otherwise("surname").alias("kind"),
+        F.when(F.length(w) == 1, "initial").when(i < f["given"], f["kind"]).otherwise("surname").alias("kind"),
         F.lower(w).alias("plain"))))
     # Hexadecimal keys are the same in small and capital letters.
     plain = (F.when(kind == "number", F.regexp_replace(value, "[^0-9]", ""))
@@ -172,6 +180,19 @@ def _name_like(word: Column, gender: Column, seed: Column, draw: Column) -> Colu
         (F.length(word) > 1) & (word == F.upper(word)), F.upper(made)).otherwise(made))
 
 
+def _initial(letter: Column, key: str) -> Column:
+    """Another initial of the same alphabet, a different one for each."""
+    alphabets: dict[int, list[str]] = {}
+    for c in filter(str.isupper, map(chr, range(0x2000))):
+        alphabets.setdefault(ord(c) // 64, []).append(c)
+    old = new = ""
+    for letters in alphabets.values():
+        letters.sort(key=lambda c: hashlib.sha256(f"{key}\x1f{c}".encode()).digest())
+        old += "".join(letters)
+        new += "".join(letters[1:] + letters[:1])
+    return F.translate(letter, old, new)
+
+
 def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: str) -> Column:
     """The replacement of an entity in the format of this mention.
 
@@ -193,6 +214,7 @@ def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: s
         drawn = _with(_like(shape, seed, kept), lambda new: F.when(
             kind == "email", F.regexp_replace(new, r"\.[^.@]*$", ".example")).otherwise(new))
         return (F.when(kind == "ip", octets).when(kind.isin("email", "number", "secret"), drawn)
+                .when(kind == "initial", _initial(mention, key))
                 .otherwise(_name_like(mention, F.substring(kind, -1, 1), seed, draw)))
 
     return _with(first, made)
@@ -244,7 +266,8 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> Dat
     held = stored(
         docs.where(text.rlike(HINT)).select(key_id.alias("id"), F.explode(_mentions(text)).alias("m"))
         .select("id", F.inline(entities_of(F.col("m")))).distinct(), "entities")
-    redrawn = redrawn_entities(stored(held.select("kind", "plain").distinct(), "entities"), key)
+    redrawn = redrawn_entities(stored(
+        held.where("kind != 'initial'").select("kind", "plain").distinct(), "entities"), key)
     draws = stored(held.join(redrawn, ["kind", "plain"]).groupBy("id").agg(
         F.collect_list(F.struct("kind", "plain", "draw")).alias("draws")), "surrogate-draws")
 
