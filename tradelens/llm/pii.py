@@ -67,6 +67,9 @@ ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these holds no entity; nearly all texts end here.
 HINT = rf"[0-9@]|{_KEY_WORD}|\b(?:{_TITLE})\b"
 
+# Country codes, none of which begins another.
+COUNTRY_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
+
 # Draws that keep a value's length; later ones make it longer, so that there is always a free one.
 SAME_LENGTH_DRAWS = 3
 
@@ -104,6 +107,15 @@ def _gender(titles: Column) -> Column:
     return F.when(has("f"), "f").when(has("m"), "m").otherwise("n")
 
 
+def _number(value: Column) -> Column:
+    """A number's digits; a country code is set apart, as in ``+1 3665550107``."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    written = F.regexp_extract(value, r"^\+([0-9]{1,3})[ .(-]", 1)
+    code = F.when(written != "", written).otherwise(F.regexp_extract(digits, f"^(?:{COUNTRY_CODE})", 0))
+    return F.when(value.startswith("+"), F.concat(
+        F.lit("+"), code, F.lit(" "), F.substring(digits, F.length(code) + 1, F.length(digits)))).otherwise(digits)
+
+
 def shapes_of(mention: Column) -> Column:
     """The entities in one mention as they are written there."""
     value = _value(mention)
@@ -127,7 +139,7 @@ def entities_of(mention: Column) -> Column:
         F.when(F.length(w) == 1, "initial").when(i < f["given"], f["kind"]).otherwise("surname").alias("kind"),
         F.lower(w).alias("plain"))))
     # Hexadecimal keys are the same in small and capital letters.
-    plain = (F.when(kind == "number", F.regexp_replace(value, "[^0-9]", ""))
+    plain = (F.when(kind == "number", _number(value))
              .when((kind == "email") | value.rlike("^[0-9a-fA-F]{32,}$"), F.lower(value)).otherwise(value))
     return F.when(_is_name(mention), parts).otherwise(
         F.array(F.struct(kind.alias("kind"), plain.alias("plain"))))
@@ -200,7 +212,7 @@ def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: s
     phone numbers keep their country code, access keys their prefix.
     """
     first = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, draw.cast("string")), 256)
-    kept = F.length(F.when(kind == "number", F.regexp_extract(mention, r"^\+([0-9]{1,3})[ .(-]", 1)).otherwise(
+    kept = F.length(F.when(kind == "number", F.regexp_extract(plain, r"^\+([0-9]+) ", 1)).otherwise(
         F.regexp_extract(plain, "^AKIA(?=[0-9A-Z]{16}$)", 0)))
     longer = F.greatest(draw - SAME_LENGTH_DRAWS, F.lit(0)).cast("int")
     more = F.repeat(F.lit("0"), longer)
