@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from tradelens.llm.toxicity import ALPHABET, TRIM, toxicity, triples_of
+from tradelens.llm.toxicity import ALPHABET, TRIM, CharacterModel, toxicity, triples_of
 
 
 def test_finds_disguised_words_in_held_out_texts(spark):
@@ -16,9 +16,10 @@ def test_finds_disguised_words_in_held_out_texts(spark):
         words = rng.choices(vocabulary, k=rng.randint(5, 80))
         if i % 6 == 0:
             words.insert(rng.randrange(len(words)), rng.choice(rude).capitalize())
-        docs.append((i, " ".join(words) + "."))
+        docs.append((i, " ".join(["a", *words]) + "."))
         labels.append((i, int(i % 6 == 0), None))
-    bad = ["grumh3ad", "d0lfn1k", "v e x w a r t", "g.r.u.m.h.e.a.d", "vexxxwaaart", "Grumhe4d"]
+    bad = ["grumh3ad", "d0lfn1k", "v e x w a r t", "g.r.u.m.h.e.a.d", "vexxxwaaart", "Grumhe4d",
+           "a v e x w a r t", "a d.o.l.f.n.i.k"]
     docs += [(1000 + i, f"baba tion {word} luso reti") for i, word in enumerate(bad)]
     docs += [(2000, None), (2001, ""), (2002, "b a r e"), (2003, "10 + 5 = 15 (b@ba)"), (2004, "ba " * 50_000)]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
@@ -29,6 +30,12 @@ def test_finds_disguised_words_in_held_out_texts(spark):
     assert found == set(range(0, 600, 6)) | {1000 + i for i in range(len(bad))}
 
 
+def test_splits_letters_into_words():
+    counts = triples_of({"you": 50, "are": 50, "a": 80, "fool": 20})
+    model = CharacterModel(dict(zip(counts["gram"], counts["n"])))
+    assert model.restored("youareaf00l", several=True) == "you are a fool"
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

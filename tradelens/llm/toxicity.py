@@ -34,6 +34,8 @@ END = " "
 LOOK_ALIKE_COST = 0.5
 REPEAT_COST = 1.0
 LONGEST_WORD = 40
+# Share of the words with a letter's beginning that are the letter alone, if it is a word.
+LEAST_ALONE = 0.01
 
 # Words whose weight a task remembers.
 REMEMBERED = 300_000
@@ -76,27 +78,41 @@ class CharacterModel:
             self.costs[triple] = -math.log((self.triples.get(triple, 0) + share) / (self.pairs[before] + 1))
         return self.costs[triple]
 
-    def restored(self, word: str) -> str:
-        """The likeliest word behind a disguised one."""
-        # The best way to each state, the last two letters of the word so far.
-        ways, known = {END + END: (0.0, "")}, self.costs
+    def alone(self, letter: str) -> bool:
+        """Whether the letter is a word of its own, as many words with this beginning are."""
+        return self.triples.get(END + letter + END, 0) > LEAST_ALONE * self.pairs[END + letter]
+
+    def restored(self, word: str, several: bool = False) -> str:
+        """The likeliest word behind a disguised one, or words with blanks between if there may be several."""
+        # The best way to each state, the last two letters so far; letters are chained to those before.
+        ways, known = {END + END: (0.0, None)}, self.costs
         for seen in word[:LONGEST_WORD]:
             options = [(c, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(seen, "")]
             options += [(seen, 0.0)] if seen in ALPHABET else []
             if not options:
                 continue
-            new: dict[str, tuple[float, str]] = {}
+            new: dict[str, tuple[float, tuple | None]] = {}
             for state, (cost, text) in ways.items():
                 for letter, noise in options:
                     at, total = state[1] + letter, cost + noise + (known.get(state + letter) or self.cost(state, letter))
                     if at not in new or total < new[at][0]:
-                        new[at] = (total, text + letter)
+                        new[at] = (total, (text, letter))
                     if letter == state[1]:
                         total = cost + noise + REPEAT_COST
                         if state not in new or total < new[state][0]:
                             new[state] = (total, text)
+            if several:
+                total, text = min(((cost + self.cost(state, END), text) for state, (cost, text) in new.items()),
+                                  key=lambda way: way[0])
+                new[END + END] = (total, (text, END))
             ways = new
-        return min((cost + self.cost(state, END), text) for state, (cost, text) in ways.items())[1]
+        text = min(ways.items(), key=lambda way: way[1][0] + (
+            0.0 if several and way[0] == END + END else self.cost(way[0], END)))[1][1]
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
 
 def features(word: str, model: CharacterModel) -> tuple[str, ...]:
@@ -107,14 +123,26 @@ def features(word: str, model: CharacterModel) -> tuple[str, ...]:
     return (bare, *[f"{bare[:n]}*" for n in (4, 5, 6) if len(bare) > n]) if len(bare) > 2 else ()
 
 
-def words_of(text: str | None) -> set[str]:
-    """Distinct words of a text in lower case, and those whose letters are set apart."""
+def words_of(text: str | None, model: CharacterModel) -> set[str]:
+    """Distinct words of a text in lower case, and those whose letters are set apart.
+
+    Letters set apart may be one word or, as in ``a f.o.o.l``, several.
+    """
     low = (text or "").lower()
-    return set(low.split()) | {re.sub(r"[ .\-_]", "", m[0]) for m in SET_APART.finditer(low)}
+    words = set(low.split())
+    for run in SET_APART.finditer(low):
+        joined = re.sub(r"[ .\-_]", "", run[0])
+        words.add(joined)
+        if re.search(_LETTER, joined):
+            words.update(model.restored(joined, several=True).split())
+            # The likeliest split may still join a word like "a" to its neighbour.
+            first, last = (int(model.alone(c)) for c in (joined[0], joined[-1]))
+            words |= {joined[first:], joined[:len(joined) - last], joined[first:len(joined) - last]}
+    return words
 
 
 def features_of(text: str | None, model: CharacterModel) -> set[str]:
-    return {f for word in words_of(text) for f in features(word, model)}
+    return {f for word in words_of(text, model) for f in features(word, model)}
 
 
 def triples_of(words: dict[str, int]) -> pd.DataFrame:
@@ -247,7 +275,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> D
             for text in batch:
                 # The most telling word decides: more words of a topic don't add up to an insult.
                 most = 0.01
-                for word in words_of(text):
+                for word in words_of(text, own_model):
                     if word not in known:
                         known[word] = max((own_weights.get(f, 0.0) for f in features(word, own_model)),
                                           default=0.0)
