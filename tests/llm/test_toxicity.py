@@ -19,7 +19,7 @@ def test_finds_disguised_words_in_held_out_texts(spark):
         docs.append((i, " ".join(["a", *words]) + "."))
         labels.append((i, int(i % 6 == 0), None))
     bad = ["grumh3ad", "d0lfn1k", "v e x w a r t", "g.r.u.m.h.e.a.d", "vexxxwaaart", "Grumhe4d",
-           "a v e x w a r t", "a d.o.l.f.n.i.k"]
+           "a v e x w a r t", "a d.o.l.f.n.i.k", "vexw" + "a" * 60 + "rt"]
     docs += [(1000 + i, f"baba tion {word} luso reti") for i, word in enumerate(bad)]
     docs += [(2000, None), (2001, ""), (2002, "b a r e"), (2003, "10 + 5 = 15 (b@ba)"), (2004, "ba " * 50_000)]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
@@ -30,10 +30,12 @@ def test_finds_disguised_words_in_held_out_texts(spark):
     assert found == set(range(0, 600, 6)) | {1000 + i for i in range(len(bad))}
 
 
-def test_splits_letters_into_words():
+def test_splits_letters_into_words_and_reads_long_ones_whole():
     counts = triples_of({"you": 50, "are": 50, "a": 80, "fool": 20})
     model = CharacterModel(dict(zip(counts["gram"], counts["n"])))
     assert model.restored("youareaf00l", several=True) == "you are a fool"
+    assert model.restored("f" + "o" * 100_000 + "l") in ("fol", "fool")
+    assert model.restored("fool" * 30) == "fool" * 30
 
 
 def test_without_labels_or_rows(spark):

@@ -33,7 +33,6 @@ END = " "
 # Costs, as negative log probabilities: of a letter written by a look-alike, and of one repeated.
 LOOK_ALIKE_COST = 0.5
 REPEAT_COST = 1.0
-LONGEST_WORD = 40
 # Share of the words with a letter's beginning that are the letter alone, if it is a word.
 LEAST_ALONE = 0.01
 
@@ -54,6 +53,8 @@ _LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(rf"{_LETTER}.*[{_OTHER}]|[{_OTHER}].*{_LETTER}|({_LETTER})\1\1")
 # Single characters set apart by one space or mark each.
 SET_APART = re.compile(rf"(?<!\w)(?:[\w@$!|+][ .\-_*]){{2,}}[\w@$!|+](?!\w)")
+# More of one character than this tells nothing.
+LONG_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
 TRIM = ".,;:!?\"'()[]{}<>|*#%&$-_=/\\…«»¡¿"
 
 
@@ -86,7 +87,7 @@ class CharacterModel:
         """The likeliest word behind a disguised one, or words with blanks between if there may be several."""
         # The best way to each state, the last two letters so far; letters are chained to those before.
         ways, known = {END + END: (0.0, None)}, self.costs
-        for seen in word[:LONGEST_WORD]:
+        for seen in LONG_RUN.sub(r"\1\1\1", word):
             options = [(c, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(seen, "")]
             options += [(seen, 0.0)] if seen in ALPHABET else []
             if not options:
