@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pandas as pd
@@ -19,9 +20,15 @@ from tokenizers import Tokenizer
 # whatever stands around it, and no special token holds a space.
 WORD_BOUNDARY = re.compile(r" (?<=\S )(?=\S)")
 
-# Characters that are cut into pieces at once, and pieces whose lengths a task remembers.
-BATCH_CHARS = 2_000_000
-REMEMBERED = 300_000
+# Bytes of text that are encoded at once, and bytes that remembered pieces may take.
+BATCH_BYTES = 500_000
+REMEMBERED_BYTES = 40_000_000
+# What Python needs to remember a piece, besides its text.
+PIECE_BYTES = 150
+
+
+def n_bytes(text: str) -> int:
+    return len(text) if text.isascii() else len(text.encode("utf-8", "surrogatepass"))
 
 
 def parts(text: str, limit: int) -> Iterator[str]:
@@ -37,12 +44,12 @@ def parts(text: str, limit: int) -> Iterator[str]:
 
 
 def batches(texts: Iterable[str | None], limit: int) -> Iterator[list[tuple[int, str]]]:
-    """Parts of texts with their text's position, in lists of about limit characters."""
+    """Parts of texts with their text's position, in lists of about limit bytes."""
     held, size = [], 0
     for i, text in enumerate(texts):
         for part in parts(text or "", limit):
             held.append((i, part))
-            size += len(part)
+            size += n_bytes(part)
             if size >= limit:
                 yield held
                 held, size = [], 0
@@ -52,30 +59,43 @@ def batches(texts: Iterable[str | None], limit: int) -> Iterator[list[tuple[int,
 class TokenCounter:
     """Counts tokens with one tokenizer and remembers the lengths of pieces."""
 
-    def __init__(self, definition: str, batch_chars: int = BATCH_CHARS):
+    def __init__(self, definition: str, batch_bytes: int = BATCH_BYTES,
+                 remembered_bytes: int = REMEMBERED_BYTES):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.batch_chars = batch_chars
+        self.batch_bytes, self.remembered_bytes = batch_bytes, remembered_bytes
         self.lengths: dict[str, int] = {}
+        self.held = 0
 
     def count(self, texts: pd.Series) -> pd.Series:
         totals = [0] * len(texts)
-        for batch in batches(texts, self.batch_chars):
+        for batch in batches(texts, self.batch_bytes):
             cut = []
             for i, part in batch:
                 first, *rest = WORD_BOUNDARY.split(part)
                 cut.append((i, [first, *[" " + piece for piece in rest]]))
-            if len(self.lengths) > REMEMBERED:
+            if self.held > self.remembered_bytes:
                 self.lengths.clear()
+                self.held = 0
             new = list({piece for _, pieces in cut for piece in pieces} - self.lengths.keys())
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.lengths.update(zip(new, map(len, encoded)))
+            self.held += sum(n_bytes(piece) + PIECE_BYTES for piece in new)
             for i, pieces in cut:
                 totals[i] += sum(map(self.lengths.__getitem__, pieces))
         return pd.Series(totals, dtype="int64")
 
 
+@lru_cache(maxsize=1)
+def worker_counter(definition: str) -> TokenCounter:
+    """The counter that all tasks of a Python worker share.
+
+    Spark gives a worker task after task, and memory of a dropped tokenizer isn't handed back.
+    """
+    return TokenCounter(definition)
+
+
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     """The number of tokens of each whole text, without any that mark its begin or end.
 
@@ -86,7 +106,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(definition.value)
+        counter = worker_counter(definition.value)
         for batch in texts:
             yield counter.count(batch)
 
