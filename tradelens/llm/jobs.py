@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.contamination import contamination
 from tradelens.llm.corpus import corpus_table
 from tradelens.llm.mixing import mixed
+from tradelens.llm.neighbours import nearest_neighbours
 from tradelens.llm.pii import with_surrogates
 from tradelens.llm.quality import quality_verdicts
 from tradelens.llm.repeats import without_repeats
@@ -31,6 +32,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Tokens that a training sequence holds.
 TOKEN_LIMIT = 512
 
+# One embedding in so many is searched for.
+QUERY_STEP = 50
+
 
 def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, None) or PUBLIC_KEY
@@ -97,3 +101,8 @@ def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     removed = F.aggregate("repeats.spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     return left.select("doc_id", "repeats.n_bytes", removed.alias("n_removed"),
                        F.size("repeats.spans").cast("long").alias("n_spans"), "repeats.kept_sha256")
+
+
+def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_neighbours(corpus_table(spark, base, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
