@@ -94,3 +94,9 @@ def award_company_concentration(spark: SparkSession, base: str) -> DataFrame:
 def scenario_listing(spark: SparkSession, base: str) -> DataFrame:
     """The scenario panel's listing of every scenario and industry."""
     return scenplans.scenario_listing(table(spark, base, "disruption_scenarios"))
+
+
+def match_award_recipients(spark: SparkSession, base: str, min_similarity: float = 0.7) -> DataFrame:
+    """The most similar listed company name for each award recipient."""
+    return awardplans.match_recipients(table(spark, base, "subsidy_awards"), table(spark, base, "companies"),
+                                       min_similarity)

@@ -7,22 +7,25 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.jobs.common import SILVER_PATH_SETTING, raw_trade, silver, table
 from tradelens.jobs.financials import financials_table
 from tradelens.jobs.trade import written_silver
+from tradelens.operators.differences import differing_rows
 from tradelens.operators.versions import read_if_present
 from tradelens.plans import gold as goldplans
 from tradelens.plans import quality
 from tradelens.plans.awards import curate_awards
 from tradelens.plans.refresh import refresh_years, touched_years
-from tradelens.plans.revisions import exporter_totals, flow_table, read_current_flows
+from tradelens.plans.revisions import flow_table, read_current_flows
 from tradelens.plans.scenarios import SCENARIO_NOTES, curate_scenarios
-from tradelens.plans.silver import build_silver_trade as write_silver
-from tradelens.plans.silver import read_silver, silver_trade
-from tradelens.schemas import SILVER_TRADE
+from tradelens.plans.silver import filter_counts, read_silver, silver_trade
+from tradelens.schemas import SILVER_TRADE, TRADE_FLOWS
 from tradelens.session import run_folder, shared_root
 from tradelens.sources.sinks import write_partitioned
+from tradelens.streaming.flow_state import (
+    CHANGES, append_stream, exporter_changes, flow_history, new_versions, summed_changes)
 from tradelens.streaming.trade_stream import landed_trade, merge_stream, run_to_end
 
 GOLD_NAMESPACE = "gold"
@@ -30,8 +33,8 @@ GOLD_NAMESPACE = "gold"
 REFRESH_SINCE = "2025-01-01 00:00:00"
 
 
-def _gold_location(spark: SparkSession) -> str:
-    """Where the gold tables keep their files.
+def _gold_location(spark: SparkSession, namespace: str) -> str:
+    """Where a namespace's gold tables keep their files.
 
     With a persistent metastore every application shares one gold folder, so reruns
     replace the same tables.  With Spark's in-memory catalog the tables live only as long
@@ -41,41 +44,43 @@ def _gold_location(spark: SparkSession) -> str:
     root = f"{shared_root(spark)}/warehouse"
     if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
         root = f"{root}/{spark.sparkContext.applicationId}"
-    return f"{root}/{GOLD_NAMESPACE}"
+    return f"{root}/{namespace}"
 
 
-def _stored_silver(spark: SparkSession, base: str) -> tuple[str, DataFrame, int]:
-    """Build silver into a new run folder; returns its path, the table read back, and the
-    raw rows that pass the product and value filters (an exact count over the raw ``k``
-    and ``v`` columns, independent of the silver write)."""
-    path = f"{run_folder(spark, 'silver')}/silver_trade"
-    built = write_silver(raw_trade(spark, base), table(spark, base, "countries"), path)
-    passed = built.filter_report.where(F.col("step") == "positive_value").first()["rows_kept"]
-    return path, read_silver(spark, path), int(passed)
+def _gated_silver(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Silver and the report of its quality gate.
 
+    The expected row count is the number of raw rows that the filters pass, counted from the raw table, so a lookup
+    that multiplied rows would show.
+    """
+    rows = silver(spark, base)
+    passed = filter_counts(raw_trade(spark, base)).where("step = 'positive_value'").first()["rows_kept"]
+    return rows, quality.silver_gate(rows, int(passed))
 
-def validate_silver_trade(spark: SparkSession, base: str) -> DataFrame:
-    """Build silver, run its quality gate and record the report beside the run.
 
-    The expected row count is the number of raw rows the filters pass, counted from the
-    raw table independently of the write, so a lookup that multiplied rows would show.
-    """
-    path, stored, passed = _stored_silver(spark, base)
-    report = quality.silver_gate(stored, passed)
-    report.write.mode("overwrite").parquet(f"{path}_gate")
-    return spark.read.parquet(f"{path}_gate")
+def validate_silver_trade(spark: SparkSession, base: str) -> DataFrame:
+    """Run silver's quality gate and keep the report."""
+    path = f"{run_folder(spark, 'silver_gate')}/report"
+    _gated_silver(spark, base)[1].write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish_trade_fact(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
     """Gate silver, then replace the gold fact with it; a failed gate publishes nothing."""
-    goldplans.create_tables(spark, namespace, _gold_location(spark))
-    _, stored, passed = _stored_silver(spark, base)
-    goldplans.publish_fact(stored, quality.silver_gate(stored, passed), namespace)
+    goldplans.create_tables(spark, namespace, _gold_location(spark, namespace))
+    goldplans.publish_fact(*_gated_silver(spark, base), namespace)
     return goldplans.read_fact(spark, namespace)
 
 
+def stale_fact_rows(spark: SparkSession, base: str, namespace: str = GOLD_NAMESPACE) -> DataFrame:
+    """The rows that publishing the fact again would add or remove; without a fact, all of silver."""
+    goldplans.create_tables(spark, namespace, _gold_location(spark, namespace))
+    rows = differing_rows(silver(spark, base), goldplans.read_fact(spark, namespace), "year")
+    return rows.withColumnsRenamed({"left_rows": "silver_rows", "right_rows": "fact_rows"})
+
+
 def _load_dimensions(spark: SparkSession, base: str, namespace: str, times: int = 1) -> None:
-    goldplans.create_tables(spark, namespace, _gold_location(spark))
+    goldplans.create_tables(spark, namespace, _gold_location(spark, namespace))
     frames = goldplans.dimension_frames(spark, table(spark, base, "countries"),
                                         table(spark, base, "hs_products"))
     for _ in range(times):
@@ -93,7 +98,7 @@ def load_gold_marts(spark: SparkSession, base: str, namespace: str = GOLD_NAMESP
 
     Awards and scenarios that break a rule stay out.
     """
-    goldplans.create_tables(spark, namespace, _gold_location(spark), goldplans.MART_COLUMNS)
+    goldplans.create_tables(spark, namespace, _gold_location(spark, namespace), goldplans.MART_COLUMNS)
     awards, scenarios = table(spark, base, "subsidy_awards"), table(spark, base, "disruption_scenarios")
     clean = F.col("reason").isNull()
     frames = {
@@ -227,24 +232,25 @@ def stream_trade_ingest(spark: SparkSession, base: str, folder: str | None = Non
 
 
 def stream_exporter_totals(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Stream landed trade into current flows and keep per-exporter semiconductor
-    totals up to date after each batch; a revision replaces its flow's old value.
+    """Running semiconductor totals per exporter and year; a revision replaces its flow's old value.
 
-    ``folder`` keeps tables and progress between calls, as for ``stream_trade_ingest``.
+    The stream remembers each flow's value and appends only what changes.  ``folder`` keeps table, state
+    and progress between calls, as for ``stream_trade_ingest``.
     """
     folder = folder or run_folder(spark, "exporter_totals_stream")
-    flows = flow_table(spark, f"{folder}/current_flows")
-    countries = table(spark, base, "countries")
-    totals_path = f"{folder}/exporter_totals"
+    append_stream(exporter_changes(_trade_stream(spark, base)), folder)
+    changes = read_if_present(spark, f"{folder}/rows", StructType.fromDDL(CHANGES))
+    return summed_changes(changes, table(spark, base, "countries"))
 
-    def refresh_totals(batch: DataFrame) -> None:
-        # The totals are small, and a year whose last flow was withdrawn has to go too.
-        exporter_totals(read_current_flows(flows), countries).write.mode("overwrite").parquet(totals_path)
 
-    run_to_end(merge_stream(_trade_stream(spark, base), flows, f"{folder}/checkpoint",
-                            after_merge=refresh_totals))
-    empty = exporter_totals(read_current_flows(flows), countries).schema
-    return read_if_present(spark, totals_path, empty)
+def stream_flow_history(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Stream the landed trade files into a log of distinct rows and read every flow's history from it.
+
+    ``folder`` keeps log, state and progress between calls, as for ``stream_trade_ingest``.
+    """
+    folder = folder or run_folder(spark, "flow_history_stream")
+    append_stream(new_versions(_trade_stream(spark, base)), folder, "t")
+    return flow_history(read_if_present(spark, f"{folder}/rows", TRADE_FLOWS))
 
 
 def country_listing(spark: SparkSession, base: str) -> DataFrame:

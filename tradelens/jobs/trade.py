@@ -195,6 +195,21 @@ def restated_exports(spark: SparkSession, base: str, as_of: str = "2026-03-24 00
     return revisions.restated_exports(raw_trade(spark, base), as_of)
 
 
+def diff_trade_releases(spark: SparkSession, base: str, as_of: str = "2026-03-24 00:00:00") -> DataFrame:
+    """Every semiconductor flow whose value has changed since ``as_of``."""
+    return revisions.diff_releases(raw_trade(spark, base), as_of)
+
+
+def link_counts_by_span(spark: SparkSession, base: str) -> DataFrame:
+    """About how many distinct buyer and product links each exporter had over any span of years.
+
+    The yearly summaries are stored first; spans are answered from them.
+    """
+    path = f"{run_folder(spark, 'link_summaries')}/links"
+    rawplans.link_summaries(raw_trade(spark, base)).write.parquet(path)
+    return rawplans.links_by_span(spark.read.parquet(path))
+
+
 def price_volume_split(spark: SparkSession, base: str) -> DataFrame:
     """Price and volume indexes of semiconductor trade per year and category."""
     landed = raw_trade(spark, base).dropDuplicates()

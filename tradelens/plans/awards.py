@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.money import as_decimal, exact_sum, positive_number, ratio
 from tradelens.functions.text import clean_lower, split_list
+from tradelens.operators.linkage import best_matches, plain_name
 from tradelens.operators.ranking import number_in_order, ranked_shares
 from tradelens.plans.financials import distinct_awards
 
@@ -174,3 +175,19 @@ def quarantine_summary(curated: DataFrame, table: str) -> DataFrame:
     """Rows per broken rule of a curated load (null reason: clean rows)."""
     return curated.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(table).alias("table_name"), "reason", "rows")
+
+
+def match_recipients(awards: DataFrame, companies: DataFrame, min_similarity: float) -> DataFrame:
+    """The listed company behind each award recipient, also where the name is spelled differently or shortened.
+
+    One row per distinct recipient name; ``companies`` counts the listed companies of the matched name.
+    """
+    wanted = awards.select(plain_name("company").alias("name"), F.lit(1).alias("wanted"), F.lit(0).alias("listed"))
+    listed = companies.select(plain_name("company_name").alias("name"), F.lit(0).alias("wanted"), F.lit(1).alias("listed"))
+    names = wanted.unionByName(listed).where("name != ''").groupBy("name").agg(
+        (F.max("wanted") > 0).alias("wanted"), (F.sum("listed") > 0).alias("listed"), F.sum("listed").alias("companies"))
+    counts = names.where("listed").select(F.col("name").alias("matched_name"), "companies")
+    return (names.where("wanted").select("name").join(best_matches(names, min_similarity), "name", "left")
+            .join(counts, "matched_name", "left")
+            .select(F.col("name").alias("recipient"), "matched_name", "similarity",
+                    F.coalesce("companies", F.lit(0)).cast("bigint").alias("companies")))

@@ -230,3 +230,27 @@ def code_hierarchy(hs_products: DataFrame, raw: DataFrame,
     )
 
 
+
+
+def link_summaries(raw: DataFrame) -> DataFrame:
+    """A small summary of each exporter's links of a year, which others can be merged with.
+
+    A link is an importer and a product.  Summaries are theta sketches: exact up to 4,096 links, and
+    about 1.6% off beyond.
+    """
+    link = F.shiftleft(F.col("j").cast("long"), 32) + F.col("k")
+    return (raw.where(positive_number("v")).groupBy(F.col("i").alias("exporter_code"), F.col("t").alias("year"))
+            .agg(F.theta_sketch_agg(link).alias("links")))
+
+
+def links_by_span(summaries: DataFrame) -> DataFrame:
+    """Distinct links per exporter and span of years, merged from yearly summaries."""
+    # A few calendar years.
+    years = sorted(r[0] for r in summaries.select("year").distinct().collect())
+    spans = F.array(*[F.struct(F.lit(a).alias("first_year"), F.lit(b).alias("last_year"))
+                      for a in years for b in years if a <= b])
+    covering = F.filter(spans, lambda s: F.col("year").between(s["first_year"], s["last_year"]))
+    # All spans of an exporter are merged where its summaries are, so each summary moves once.
+    spread = summaries.repartition("exporter_code").select("exporter_code", "links", F.inline(covering))
+    return spread.groupBy("exporter_code", "first_year", "last_year").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("links")).cast("double").alias("links_est"))

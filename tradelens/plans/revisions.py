@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.codes import SEMICONDUCTOR_HEADINGS, classify_by_prefix, code_has_prefix, six_digit_code
 from tradelens.functions.money import exact_sum, positive_number, ratio, scale_value
-from tradelens.operators.lookup import bounded_broadcast, country_lookup
 from tradelens.operators.versions import VersionedTable
 from tradelens.plans.financials import LINE_KEY
 from tradelens.plans.raw import FLOW_KEY
@@ -69,35 +68,36 @@ def read_current_lines(table: VersionedTable) -> DataFrame:
     return table.current().select(*CURRENT_LINE_COLUMNS)
 
 
-def exporter_totals(current: DataFrame, countries: DataFrame) -> DataFrame:
-    """Semiconductor flows and USD totals per exporter and year over current flows only,
-    with silver's product scope and value conversion applied to each surviving flow."""
-    usd = scale_value("value_k_usd", 1000.0, 2)
-    scoped = (current.where(code_has_prefix("product_code", list(SEMICONDUCTOR_HEADINGS)))
-                     .withColumn("_usd", usd).where(positive_number("_usd")))
-    totals = (scoped.groupBy("exporter_code", "year")
-                    .agg(F.count(F.lit(1)).alias("flows"), exact_sum("_usd", 2).alias("_total")))
-    names = bounded_broadcast(country_lookup(countries, ["country_name"]).select(
-        F.col("country_code").alias("_code"), F.col("country_name").alias("exporter_name")),
-        proof=countries)
-    joined = totals.join(names, totals["exporter_code"] == names["_code"], "left")
-    return joined.select("exporter_code", "year", "exporter_name", "flows",
-                         F.col("_total").cast("double").alias("total_usd"))
+def known_values(raw: DataFrame, as_of: str) -> DataFrame:
+    """Each semiconductor flow's value in USD as known at ``as_of`` (``then``) and as known now.
 
-
-def restated_exports(raw: DataFrame, as_of: str) -> DataFrame:
-    """Semiconductor exports per exporter and year as known at ``as_of`` and as known now.
-
-    Both states come from one pass: each flow keeps its latest landing and its latest one up to
-    ``as_of``.  An exporter without exports in a state has 0 there and no rank.
+    Both come from one pass: each flow keeps its latest landing and its latest one up to ``as_of``.  A value
+    that silver would leave out is null.
     """
     landing = F.struct("loaded_at", "src_file", "v", "q")
     known = F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz")
     flows = (raw.where(code_has_prefix("k", list(SEMICONDUCTOR_HEADINGS))).groupBy(*FLOW_KEY)
              .agg(F.max(landing)["v"].alias("_now"), F.max(F.when(known, landing))["v"].alias("_then")))
+    usd = {s: scale_value(f"_{s}", 1000.0, 2) for s in ("then", "now")}
+    return flows.select(*FLOW_KEY, *[F.when(positive_number(x), x).alias(s) for s, x in usd.items()])
+
+
+def diff_releases(raw: DataFrame, as_of: str) -> DataFrame:
+    """Every semiconductor flow whose value differs between what was known at ``as_of`` and what is known now."""
+    then, now = F.col("then"), F.col("now")
+    change = F.when(then.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
+    return known_values(raw, as_of).where(~then.eqNullSafe(now)).select(
+        F.col("t").alias("year"), F.col("i").alias("exporter_code"), F.col("j").alias("importer_code"),
+        six_digit_code("k").alias("hs6_code"), change.alias("change"), then.alias("then_usd"), now.alias("now_usd"))
+
+
+def restated_exports(raw: DataFrame, as_of: str) -> DataFrame:
+    """Semiconductor exports per exporter and year as known at ``as_of`` and as known now.
+
+    An exporter without exports in a state has 0 there and no rank.
+    """
     states = ["then", "now"]
-    usd = {s: scale_value(f"_{s}", 1000.0, 2) for s in states}
-    flows = flows.select("t", "i", *[F.when(positive_number(usd[s]), usd[s]).alias(s) for s in states])
+    flows = known_values(raw, as_of)
     totals = flows.groupBy(F.col("t").alias("year"), F.col("i").alias("exporter_code")).agg(
         *[exact_sum(s, 2).alias(s) for s in states]).where("then IS NOT NULL OR now IS NOT NULL")
     rank = {s: F.when(F.col(s).isNotNull(), F.rank().over(

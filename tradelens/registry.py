@@ -37,6 +37,8 @@ JOBS: dict[str, Job] = {
     "revision_audit": trade.revision_audit,
     "price_volume_split": trade.price_volume_split,
     "restated_exports": trade.restated_exports,
+    "diff_trade_releases": trade.diff_trade_releases,
+    "link_counts_by_span": trade.link_counts_by_span,
     "code_hierarchy": trade.code_hierarchy,
     "null_profile": trade.null_profile,
     "describe_silver_schema": trade.describe_silver_schema,
@@ -58,6 +60,7 @@ JOBS: dict[str, Job] = {
     "award_listing": awards.award_listing,
     "award_company_concentration": awards.award_company_concentration,
     "headline_metrics": awards.headline_metrics,
+    "match_award_recipients": awards.match_award_recipients,
     "inventory_wall_flags": awards.inventory_wall_flags,
     "scenario_matrix": awards.scenario_matrix,
     "scenario_impact": awards.scenario_impact,
@@ -76,6 +79,7 @@ JOBS: dict[str, Job] = {
     "load_gold_marts": gold.load_gold_marts,
     "star_trade_view": gold.star_trade_view,
     "reconcile_silver_fact": gold.reconcile_silver_fact,
+    "stale_fact_rows": gold.stale_fact_rows,
     "refresh_silver_years": gold.refresh_silver_years,
     "check_row_count": gold.check_row_count,
     "check_not_null": gold.check_not_null,
@@ -89,6 +93,7 @@ JOBS: dict[str, Job] = {
     "upsert_trade_revisions": gold.upsert_trade_revisions,
     "stream_trade_ingest": gold.stream_trade_ingest,
     "stream_exporter_totals": gold.stream_exporter_totals,
+    "stream_flow_history": gold.stream_flow_history,
     "country_listing": gold.country_listing,
     "supplier_dependency_rank": outlook.supplier_dependency_rank,
     "supply_hops": outlook.supply_hops,
