@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tradelens.jobs.common import table
 from tradelens.plans import awards as awardplans
 from tradelens.plans import scenarios as scenplans
+from tradelens.schemas import SUBSIDY_AWARDS
 from tradelens.session import run_folder
+from tradelens.sources.tables import load_typed_csv
 
 
 def award_scorecard(spark: SparkSession, base: str) -> DataFrame:
@@ -100,3 +102,14 @@ def match_award_recipients(spark: SparkSession, base: str, min_similarity: float
     """The most similar listed company name for each award recipient."""
     return awardplans.match_recipients(table(spark, base, "subsidy_awards"), table(spark, base, "companies"),
                                        min_similarity)
+
+
+def land_awards_csv(spark: SparkSession, sheet: str, path: str | None = None) -> DataFrame:
+    """Land the award sheet, a CSV file or a folder of them, as a table and read it back.
+
+    ``path`` is the table's place, which is replaced; without one, every call makes a new table.  A value that doesn't
+    fit its declared type fails the load.
+    """
+    path = path or f"{run_folder(spark, 'bronze')}/subsidy_awards"
+    load_typed_csv(spark, sheet, SUBSIDY_AWARDS).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SUBSIDY_AWARDS).parquet(path)

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from tradelens.jobs.common import SILVER_PATH_SETTING, raw_trade, silver, table
 from tradelens.jobs.financials import financials_table
 from tradelens.jobs.trade import written_silver
+from tradelens.operators import keys
 from tradelens.operators.differences import differing_rows
 from tradelens.operators.versions import read_if_present
 from tradelens.plans import gold as goldplans
-from tradelens.plans import quality
+from tradelens.plans import quality, snapshots
 from tradelens.plans.awards import curate_awards
 from tradelens.plans.refresh import refresh_years, touched_years
 from tradelens.plans.revisions import flow_table, read_current_flows
@@ -29,6 +30,14 @@ from tradelens.streaming.flow_state import (
 from tradelens.streaming.trade_stream import landed_trade, merge_stream, run_to_end
 
 GOLD_NAMESPACE = "gold"
+DECLARED_KEYS = {
+    "countries": ["country_code"],
+    "hs_products": ["hs6_code"],
+    "companies": ["ticker"],
+    "subsidy_awards": ["award_id"],
+    "disruption_scenarios": ["scenario_code", "industry"],
+    "source_registry": ["source_id"],
+}
 # Landing time after which rows count as newly landed for an incremental refresh.
 REFRESH_SINCE = "2025-01-01 00:00:00"
 
@@ -190,16 +199,34 @@ def check_spot_values(spark: SparkSession, base: str,
 
 def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:
     """Declared keys of the landed reference tables are unique and never null."""
-    keys = {
-        "countries": ["country_code"],
-        "hs_products": ["hs6_code"],
-        "companies": ["ticker"],
-        "subsidy_awards": ["award_id"],
-        "disruption_scenarios": ["scenario_code", "industry"],
-        "source_registry": ["source_id"],
-    }
     return quality.check_primary_keys({name: (table(spark, base, name), cols)
-                                       for name, cols in keys.items()})
+                                       for name, cols in DECLARED_KEYS.items()})
+
+
+def candidate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Every smallest set of columns that identifies a landed table's rows, and whether it is the declared key."""
+    names = ["trade_flows", "countries", "hs_products", "companies", "statement_lines", "subsidy_awards"]
+    found = [(name, list(key), list(key) == DECLARED_KEYS.get(name))
+             for name in names for key in keys.candidate_keys(table(spark, base, name))]
+    return spark.createDataFrame(found, "table_name string, key_columns array<string>, declared boolean")
+
+
+def publish_fact_snapshots(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
+    """Publish the trade fact as it stood at the end of each year in which rows landed.
+
+    ``namespace`` keeps the releases, so that a later call adds only new ones; without one, every call starts anew.
+    """
+    folder = run_folder(spark, "fact_releases")
+    if namespace is None:
+        namespace = f"releases_{folder[-12:]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{folder}'")
+    raw = raw_trade(spark, base)
+    years = sorted(r[0] for r in raw.select(F.year("loaded_at")).distinct().collect() if r[0] is not None)
+    if not years:
+        return spark.createDataFrame([], "snapshot_year int, year int, flows long, total_usd double, is_current boolean")
+    for year in years:
+        snapshots.publish_release(snapshots.release_rows(raw, year), namespace, str(year), f"{folder}/fact_{year}")
+    return snapshots.release_report(spark, namespace, years)
 
 
 def upsert_trade_revisions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

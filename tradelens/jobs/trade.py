@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.jobs.common import SILVER_PATH_SETTING, raw_trade, silver, table
 from tradelens.plans import raw as rawplans
 from tradelens.plans import trade as tradeplans
-from tradelens.plans import revisions
+from tradelens.plans import revisions, stability
 from tradelens.plans.silver import build_silver_trade as write_silver
 from tradelens.plans.silver import SILVER_COLUMNS, name_roles, read_silver, silver_candidates
 from tradelens.schemas import TRADE_CSV, TRADE_FLOWS
@@ -214,3 +214,18 @@ def price_volume_split(spark: SparkSession, base: str) -> DataFrame:
     """Price and volume indexes of semiconductor trade per year and category."""
     landed = raw_trade(spark, base).dropDuplicates()
     return revisions.price_volume_split(revisions.current_flows(landed))
+
+
+def supply_fragility_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the chip supply chain gets less fragile from year to year."""
+    return stability.supply_fragility_trend(silver(spark, base))
+
+
+def double_counted_trade(spark: SparkSession, base: str) -> DataFrame:
+    """How far the published fact overstates each exporter's semiconductor trade."""
+    return stability.double_counted_trade(raw_trade(spark, base))
+
+
+def export_breaks(spark: SparkSession, base: str, penalty: float = 0.5) -> DataFrame:
+    """Years in which an exporter's trade moved to a lasting new level."""
+    return stability.export_breaks(silver(spark, base), penalty)

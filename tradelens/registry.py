@@ -37,6 +37,9 @@ JOBS: dict[str, Job] = {
     "revision_audit": trade.revision_audit,
     "price_volume_split": trade.price_volume_split,
     "restated_exports": trade.restated_exports,
+    "supply_fragility_trend": trade.supply_fragility_trend,
+    "double_counted_trade": trade.double_counted_trade,
+    "export_breaks": trade.export_breaks,
     "diff_trade_releases": trade.diff_trade_releases,
     "link_counts_by_span": trade.link_counts_by_span,
     "code_hierarchy": trade.code_hierarchy,
@@ -60,6 +63,7 @@ JOBS: dict[str, Job] = {
     "award_listing": awards.award_listing,
     "award_company_concentration": awards.award_company_concentration,
     "headline_metrics": awards.headline_metrics,
+    "land_awards_csv": awards.land_awards_csv,
     "match_award_recipients": awards.match_award_recipients,
     "inventory_wall_flags": awards.inventory_wall_flags,
     "scenario_matrix": awards.scenario_matrix,
@@ -90,6 +94,8 @@ JOBS: dict[str, Job] = {
     "check_silver_schema": gold.check_silver_schema,
     "check_spot_values": gold.check_spot_values,
     "check_primary_keys": gold.check_primary_keys,
+    "candidate_keys": gold.candidate_keys,
+    "publish_fact_snapshots": gold.publish_fact_snapshots,
     "upsert_trade_revisions": gold.upsert_trade_revisions,
     "stream_trade_ingest": gold.stream_trade_ingest,
     "stream_exporter_totals": gold.stream_exporter_totals,
