@@ -3,7 +3,8 @@
 An entity is one private value in its plain form: an address in lower case, a phone or card
 number as digits, one word of a person's name.  Its surrogate follows from a secret key and the
 plain form alone, so every mention of an entity is replaced alike, in any document and
-format.  Surrogates that two entities share, or that are themselves an entity of the corpus,
+format.  Once a document names a person, the parts of that name are replaced wherever else they
+stand in it.  Surrogates that two entities share, or that are themselves an entity of the corpus,
 are drawn again until none is left.  Initials only change places among themselves.  Everything
 here is DataFrame expressions and joins.
 """
@@ -51,12 +52,23 @@ _VALUE = "|".join([
     *[rf"(?<={q})(?=[^{q}\n]*[\p{{L}}\p{{N}}])[^{q}\n]*[^{q}\n\\](?=\\*{q})" for q in "\"'`"],
     r"(?=[^\s\"'`,;]*[\p{L}\p{N}])[^\s\"'`,;]+"])
 
+# A capitalised word, which may be part of a name that is found elsewhere in the text.
+_WORD = r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]+"
+
+_HEX = "[0-9a-fA-F]{1,4}"
+# Eight groups, or fewer with a gap between them; one has a digit.
+_IP6 = (rf"(?<![\p{{L}}0-9:.])(?=[a-fA-F:]*[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}|::{_HEX}(?::{_HEX}){{1,6}})"
+        r"(?![\p{L}0-9:])")
+_IBAN = r"\b[A-Z]{2}(?=(?:[A-Z ]*[0-9]){10})[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b"
+
 _EMAIL = r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 # Tried in this order at each place in a text.
 PATTERNS = {
     "email": _EMAIL,
     "secret": rf"{_KEYED}(?:{_VALUE})"
               r"|\bAKIA[0-9A-Z]{16}\b|\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}\b",
+    "ip6": _IP6,
+    "iban": _IBAN,
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b"
              r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}\b",
@@ -96,6 +108,7 @@ def _kind(value: Column) -> Column:
     """The kind of a whole value other than a name, told from its own characters."""
     return (F.when(value.rlike(rf"^{_EMAIL}$"), "email")
             .when(value.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), "ip")
+            .when(value.rlike(rf"^{_IP6}$"), "ip6").when(value.rlike(rf"^{_IBAN}$"), "iban")
             .when(value.rlike(r"^[+(]?[0-9][0-9 ().-]*$"), "number")
             .otherwise("secret"))
 
@@ -139,8 +152,8 @@ def entities_of(mention: Column) -> Column:
         F.when(F.length(w) == 1, "initial").when(i < f["given"], f["kind"]).otherwise("surname").alias("kind"),
         F.lower(w).alias("plain"))))
     # Hexadecimal keys are the same in small and capital letters.
-    plain = (F.when(kind == "number", _number(value))
-             .when((kind == "email") | value.rlike("^[0-9a-fA-F]{32,}$"), F.lower(value)).otherwise(value))
+    plain = (F.when(kind == "number", _number(value)).when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
+             .when(kind.isin("email", "ip6") | value.rlike("^[0-9a-fA-F]{32,}$"), F.lower(value)).otherwise(value))
     return F.when(_is_name(mention), parts).otherwise(
         F.array(F.struct(kind.alias("kind"), plain.alias("plain"))))
 
@@ -208,12 +221,12 @@ def _initial(letter: Column, key: str) -> Column:
 def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: str) -> Column:
     """The replacement of an entity in the format of this mention.
 
-    Addresses end in ``.example`` and network addresses start from 240, which nobody owns;
+    Addresses end in ``.example`` and network addresses start from 240 or 2001:db8, which nobody owns;
     phone numbers keep their country code, access keys their prefix.
     """
     first = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, draw.cast("string")), 256)
     kept = F.length(F.when(kind == "number", F.regexp_extract(plain, r"^\+([0-9]+) ", 1)).otherwise(
-        F.regexp_extract(plain, "^AKIA(?=[0-9A-Z]{16}$)", 0)))
+        F.when(kind == "iban", F.left(plain, F.lit(2))).otherwise(F.regexp_extract(plain, "^AKIA(?=[0-9A-Z]{16}$)", 0))))
     longer = F.greatest(draw - SAME_LENGTH_DRAWS, F.lit(0)).cast("int")
     more = F.repeat(F.lit("0"), longer)
     shape = F.when(kind == "email", F.concat(
@@ -225,7 +238,10 @@ def surrogate(kind: Column, plain: Column, mention: Column, draw: Column, key: s
             i == 0, 240 + _byte(seed, i) % 15).otherwise(_byte(seed, i)).cast("string")))
         drawn = _with(_like(shape, seed, kept), lambda new: F.when(
             kind == "email", F.regexp_replace(new, r"\.[^.@]*$", ".example")).otherwise(new))
-        return (F.when(kind == "ip", octets).when(kind.isin("email", "number", "secret"), drawn)
+        groups = F.concat(F.lit("2001:db8:"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: F.lower(
+            F.hex(256 * (16 + _byte(seed, 2 * i) % 240) + _byte(seed, 2 * i + 1)))), ":"))
+        return (F.when(kind == "ip", octets).when(kind == "ip6", groups)
+                .when(kind.isin("email", "number", "secret", "iban"), drawn)
                 .when(kind == "initial", _initial(mention, key))
                 .otherwise(_name_like(mention, F.substring(kind, -1, 1), seed, draw)))
 
@@ -236,6 +252,16 @@ def _mentions(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0))
 
 
+def with_genders(held: DataFrame) -> DataFrame:
+    """Adds to entities the kind ``known`` that their surrogate has.
+
+    A given name whose title tells no gender is taken for the same one with a title that does, if the corpus has it.
+    """
+    told = held.where("kind IN ('given-f', 'given-m')").groupBy("plain").agg(F.min("kind").alias("_told"))
+    return held.join(told, "plain", "left").select("id", "kind", "plain", F.when(
+        F.col("kind") == "given-n", F.coalesce("_told", "kind")).otherwise(F.col("kind")).alias("known"))
+
+
 def redrawn_entities(entities: DataFrame, key: str) -> DataFrame:
     """Entities whose first surrogate clashed, with the draw that gave a free one.
 
@@ -268,8 +294,8 @@ def redrawn_entities(entities: DataFrame, key: str) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> DataFrame:
     """docs with private values in text replaced, and the number of replacements in ``n_private``.
 
-    Found are e-mail and network addresses, phone, card and identity numbers, passwords, tokens
-    and keys, and names that follow a title.  The same key gives the same surrogates again.
+    Found are e-mail and network addresses, phone, card, account and identity numbers, passwords, tokens
+    and keys, and names that follow a title, with all later or earlier mentions of their parts.  The same key gives the same surrogates again.
     Null texts stay null and texts without entities stay as they are; ids may repeat or be null.
     Other columns are kept; if docs already has ``n_private``, the new one, always last, gets
     underscores behind its name.
@@ -278,13 +304,17 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> Dat
     held = stored(
         docs.where(text.rlike(HINT)).select(key_id.alias("id"), F.explode(_mentions(text)).alias("m"))
         .select("id", F.inline(entities_of(F.col("m")))).distinct(), "entities")
-    redrawn = redrawn_entities(stored(
-        held.where("kind != 'initial'").select("kind", "plain").distinct(), "entities"), key)
-    draws = stored(held.join(redrawn, ["kind", "plain"]).groupBy("id").agg(
-        F.collect_list(F.struct("kind", "plain", "draw")).alias("draws")), "surrogate-draws")
-
-    match_id, known, found, count = (
-        fresh(docs, c) for c in ("_draws_id", "_draws", "_mentions", "n_private"))
+    held = stored(with_genders(held), "entities")
+    redrawn = redrawn_entities(stored(held.where("kind != 'initial'").select(
+        F.col("known").alias("kind"), "plain").distinct(), "entities"), key)
+    again = held.join(redrawn.withColumnRenamed("kind", "known"), ["known", "plain"], "left")
+    # Surrogates of most entities follow from the key alone; a document's names are all needed to find them again.
+    is_part = F.col("kind").startswith("given") | (F.col("kind") == "surname")
+    draws = stored(again.where(F.col("draw").isNotNull() | is_part).groupBy("id").agg(F.sort_array(F.collect_list(
+        F.struct("kind", "plain", "known", F.coalesce("draw", F.lit(0)).alias("draw")))).alias("draws")), "surrogate-draws")
+
+    match_id, known, names, found, count = (
+        fresh(docs, c) for c in ("_draws_id", "_draws", "_names", "_mentions", "n_private"))
     joined = docs.join(draws.select(F.col("id").alias(match_id), F.col("draws").alias(known)),
                        key_id.eqNullSafe(F.col(match_id)), "left")
 
@@ -292,8 +322,8 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> Dat
         def one(entity: Column, shape: Column) -> Column:
             again = F.filter(F.col(known), lambda d: (d["kind"] == entity["kind"])
                              & (d["plain"] == entity["plain"]))
-            draw = F.coalesce(F.get(again, F.lit(0))["draw"], F.lit(0))
-            return surrogate(entity["kind"], entity["plain"], shape, draw, key)
+            return _with(F.get(again, F.lit(0)), lambda d: surrogate(
+                F.coalesce(d["known"], entity["kind"]), entity["plain"], shape, F.coalesce(d["draw"], F.lit(0)), key))
 
         between = F.when(_is_name(mention), F.split(_value(mention), _NAME_PART)).otherwise(
             F.array(F.lit("")))
@@ -301,13 +331,33 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id") -> Dat
             between, F.zip_with(entities_of(mention), shapes_of(mention), one),
             lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
 
+    parts = F.filter(F.col(known), lambda d: d["kind"].startswith("given") | (d["kind"] == "surname"))
+
+    def part_of(word: Column) -> Column:
+        return F.get(F.filter(F.col(names), lambda d: d["plain"] == F.lower(word)), F.lit(0))
+
+    def named(rest: Column) -> Column:
+        """Text between mentions, with the parts of the document's names replaced."""
+        words = F.transform(F.regexp_extract_all(rest, F.lit(_WORD), F.lit(0)), lambda word: _with(
+            part_of(word), lambda d: F.when(d.isNull(), word).otherwise(
+                surrogate(d["known"], d["plain"], word, d["draw"], key))))
+        return F.when(F.size(names) > 0, F.array_join(F.zip_with(
+            F.split(rest, _WORD), words, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(rest)
+
+    def n_named(rest: Column) -> Column:
+        words = F.regexp_extract_all(rest, F.lit(_WORD), F.lit(0))
+        return F.when(F.size(names) > 0, F.size(F.filter(words, lambda word: part_of(word).isNotNull()))).otherwise(0)
+
     none = F.array().cast("array<string>")
-    marked = joined.withColumn(found, F.when(text.rlike(HINT), _mentions(text)).otherwise(none))
+    marked = joined.withColumn(found, F.when(text.rlike(HINT), _mentions(text)).otherwise(none)).withColumn(
+        names, F.coalesce(parts, F.array().cast("array<struct<kind:string,plain:string,known:string,draw:int>>")))
     between = F.split(text, ANY_ENTITY)
     rewritten = F.array_join(F.zip_with(
-        between, F.transform(F.col(found), replaced),
+        F.transform(between, named), F.transform(F.col(found), replaced),
         lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    others = F.coalesce(F.when(F.size(names) > 0, F.aggregate(
+        between, F.lit(0), lambda n, rest: n + n_named(rest))), F.lit(0))
     return marked.select(
         *[F.when(F.size(found) > 0, rewritten).otherwise(text).alias(c) if c == "text" else F.col(c)
           for c in docs.columns],
-        F.greatest(F.size(found), F.lit(0)).cast("long").alias(count))
+        (F.greatest(F.size(found), F.lit(0)) + others).cast("long").alias(count))
