@@ -37,7 +37,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
     found = contamination(docs, corpus_table(spark, base, "benchmark"))
-    return found.where(~F.col(found.columns[-1])["contaminated"]).select(*docs.columns)
+    verdict, number = fresh(docs, "contaminated"), fresh(docs, "number")
+    # Rows are numbered so that Spark can't move the filter below the verdict and work that out twice.
+    judged = found.select(*docs.columns, F.col(found.columns[-1])["contaminated"].alias(verdict),
+                          F.monotonically_increasing_id().alias(number))
+    return judged.where(~F.col(verdict) & (F.col(number) >= 0)).select(*docs.columns)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
