@@ -104,6 +104,8 @@ JOBS: dict[str, Job] = {
     "supplier_dependency_rank": outlook.supplier_dependency_rank,
     "supply_hops": outlook.supply_hops,
     "disruption_cascade": outlook.disruption_cascade,
+    "replacement_suppliers": outlook.replacement_suppliers,
+    "trade_blocs": outlook.trade_blocs,
     "investment_vs_exports": outlook.investment_vs_exports,
     "trade_value_forecast": outlook.trade_value_forecast,
     "scenario_trade_exposure": outlook.scenario_trade_exposure,
