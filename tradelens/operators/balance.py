@@ -12,7 +12,7 @@ from tradelens.session import shared_root
 # Each correction is taken to this power.  Beyond 1 it overshoots, which needs about a quarter of
 # the rounds where parts of the table hang together weakly.
 OVERSHOOT = 1.6
-ROUNDS_BETWEEN_CHECKPOINTS = 10
+ROUNDS_BETWEEN_CHECKPOINTS = 4
 MAX_ROUNDS = 10_000
 
 
