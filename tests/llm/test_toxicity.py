@@ -38,6 +38,28 @@ def test_splits_letters_into_words_and_reads_long_ones_whole():
     assert model.restored("fool" * 30) == "fool" * 30
 
 
+def test_learns_rare_insults_and_common_beginnings(spark):
+    """The words are made up: one insult stands in four texts only, another always ends differently."""
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices(["ba", "re", "ti", "on", "lu", "so"], k=3)) for _ in range(300)]
+    text = lambda *extra: " ".join([*rng.choices(vocabulary, k=30), *extra])
+    docs = [(i, text(), 0) for i in range(300)]
+    docs += [(1000 + i, text("quolk"), 1) for i in range(4)]
+    docs += [(2000 + i, text("zemmifrak" + ending), 1) for i, ending in enumerate(["ba", "re", "ti", "on", "lu"])]
+    frame = spark.createDataFrame([d[:2] for d in docs] + [(3000, text("quolk")), (3001, text("zemmifrakso"))],
+                                  "doc_id long, text string")
+    labels = spark.createDataFrame([(d[0], d[2]) for d in docs], "doc_id long, toxic int")
+    found = {r["doc_id"] for r in toxicity(frame, labels).where("score >= 0.5").collect()}
+    assert found == {d[0] for d in docs if d[2]} | {3000, 3001}
+
+
+def test_clashing_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", "a", "b", "c", "d")],
+                                 "doc_id long, text string, toxic string, score string, id string, n string")
+    scored = toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
+    assert scored.columns == [*docs.columns, "score_"] and scored.first()[:6] == docs.first()
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.corpus import stored
+from tradelens.llm.corpus import fresh, stored
 
 # Letters that a character may stand for, besides itself if it is one.
 LOOK_ALIKES = {
@@ -44,8 +44,11 @@ TRAINING_DOCS = 20_000
 LEAST_DOCS = 3
 # Share of the texts with a feature that have to be toxic; vaguer features say more about the topic.
 LEAST_RATE = 0.8
-# Features kept, the strongest first.
-MOST_FEATURES = 20_000
+# A telling feature has to explain more toxic texts than this that no stronger one explains.  These three
+# limits and the lengths below gave the most hits in cross-validation on labelled texts.
+LEAST_EXPLAINED = 1.5
+# Lengths of the beginnings of a word that are features beside the word.
+BEGINNINGS = range(4, 9)
 
 _OTHER = "".join(map(re.escape, LOOK_ALIKES))
 _LETTER = r"[^\W\d_]"
@@ -121,7 +124,7 @@ def features(word: str, model: CharacterModel) -> tuple[str, ...]:
     bare = word.strip(TRIM)
     if DISGUISED.search(word):
         bare = model.restored(word.rstrip(".,;:?\"'"))
-    return (bare, *[f"{bare[:n]}*" for n in (4, 5, 6) if len(bare) > n]) if len(bare) > 2 else ()
+    return (bare, *[f"{bare[:n]}*" for n in BEGINNINGS if len(bare) > n]) if len(bare) > 2 else ()
 
 
 def words_of(text: str | None, model: CharacterModel) -> set[str]:
@@ -228,16 +231,11 @@ def covering(texts: list[list[str]], strength: dict[str, float], least: float) -
 def learned_weights(labelled: DataFrame, model: CharacterModel) -> dict[str, float]:
     """For telling features, the chance that a text with it is toxic.
 
-    A feature tells something if toxic texts have it far more often than chance allows, given how
-    many features there are to choose from.  labelled has to be small enough for the Spark driver.
+    A feature tells something if most texts with it are toxic and it explains some that no stronger
+    one explains.  labelled has to be small enough for the Spark driver.
     """
-    rows = stored(_counted(labelled, model), "toxicity-features")
-    rate = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    base = min(max(rate, 1e-6), 1 - 1e-6)
-    least = math.log(10.0 * max(1, rows.where(F.col("n") >= LEAST_DOCS).count()))
-    telling = {r["feature"]: r["toxic"] / (r["n"] + 0.5) for r in rows.where(
-        (F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") > LEAST_RATE * F.col("n")))
-        .orderBy(F.desc("toxic"), "feature").limit(MOST_FEATURES).collect()}
+    telling = {r["feature"]: r["toxic"] / (r["n"] + 0.5) for r in _counted(labelled, model).where(
+        (F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= LEAST_RATE * F.col("n"))).collect()}
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -245,8 +243,7 @@ def learned_weights(labelled: DataFrame, model: CharacterModel) -> dict[str, flo
             yield pd.DataFrame({"own": own})
 
     texts = labelled.where("toxic = 1").select("text").mapInPandas(find, "own array<string>")
-    strength = {f: math.log(max(1.0, p / base)) for f, p in telling.items()}
-    return {f: telling[f] for f in covering([r["own"] for r in texts.collect()], strength, least)}
+    return {f: telling[f] for f in covering([r["own"] for r in texts.collect()], telling, LEAST_EXPLAINED)}
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -255,16 +252,16 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> D
     labels has the id and toxic (0 or 1) of the documents to learn from; only their texts are
     looked at.  At most about TRAINING_DOCS of them are used, chosen by a hash of their id.  The
     character model counts over all texts.  A null or empty text, like any text without a
-    telling word, has a small score; so has every text if nothing is labelled toxic.  Other columns
-    are kept, except for one named ``score``.
+    telling word, has a small score; so has every text if nothing is labelled toxic.  If docs already
+    has a column ``score``, the new one, always last, gets underscores behind its name.
     """
     spark = docs.sparkSession
     # There are at most as many rows as triples of letters.
     model = CharacterModel({r["gram"]: r["n"] for r in character_counts(docs).collect()})
-    taught = labels.where("toxic IS NOT NULL").select(F.col(id_column).alias("_id"), "toxic").distinct()
+    taught = labels.where("toxic IS NOT NULL").select(F.col(id_column).alias("id"), "toxic").distinct()
     share = int(1_000_000 * min(1.0, TRAINING_DOCS / max(1, taught.count())))
-    chosen = taught.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share)
-    weights = learned_weights(stored(docs.join(chosen, F.col(id_column) == F.col("_id"))
+    chosen = taught.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
+    weights = learned_weights(stored(docs.select(F.col(id_column).alias("id"), "text").join(chosen, "id")
                                      .select("text", "toxic").distinct(), "toxicity-lessons"), model)
     shared = spark.sparkContext.broadcast((model, weights))
 
@@ -288,4 +285,4 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> D
             yield pd.Series(scores, dtype="float64")
 
     score.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return docs.withColumn("score", F.pandas_udf(score, "double")(F.col("text")))
+    return docs.withColumn(fresh(docs, "score"), F.pandas_udf(score, "double")(F.col("text")))
