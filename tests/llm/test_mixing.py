@@ -48,6 +48,13 @@ def test_reaches_targets(spark, share, epochs):
     assert all(abs(taken[s] - want[s]) <= 0.02 * want[s] + 3 for s in want)
 
 
+def test_texts_without_words_keep_the_limit(spark):
+    docs = [(i, "w w" if i % 2 else "", "small") for i in range(200)] + [(1000, "w " * 5000, "large")]
+    got = mixed(spark.createDataFrame(docs, "doc_id long, text string, source string"), (1, 1), 1.5, 2).collect()
+    assert {r["mix"]["copies"] for r in got if r["source"] == "small" and r["text"]} == {2}
+    assert all(r["mix"]["copies"] <= 2 for r in got)
+
+
 def test_empty_and_wordless_tables(spark):
     docs = spark.createDataFrame([(1, "", "a")], "doc_id long, text string, source string")
     assert [tuple(r[-1]) for r in mixed(docs, (3, 1, 2), 1.5, 2).collect()] == [(0, 0, 0.0, 0, 0)]

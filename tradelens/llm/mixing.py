@@ -8,6 +8,7 @@ all its documents and one more of a seeded choice among them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,7 +112,8 @@ def mixed(docs: DataFrame, weights: Sequence[float], share: float, max_epochs: f
     packed = final.select(F.struct(*final.columns).alias(own))
     held = lambda c: F.col(own)[c]
     once_more: Column = (draw <= held("cut")) | (draw == held("extra"))
-    copies = held("whole") + F.when(once_more, 1).otherwise(0)
+    # Texts without words are at every end of the choice, so only they could go beyond the limit.
+    copies = F.least(held("whole") + F.when(once_more, 1).otherwise(0), F.lit(math.ceil(max_epochs)))
     return docs.join(packed, F.col("source").eqNullSafe(held("source")), "left").select(
         *docs.columns, F.struct(
             size.alias("size"), held("source_size").alias("source_size"),

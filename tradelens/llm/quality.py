@@ -8,6 +8,7 @@ distance, is rejected.  Everything here is DataFrame expressions and aggregates.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +50,8 @@ CORE_SHARE = 0.75
 CORE_FACTOR = 1.486
 # Documents that the spreads above weigh as much as.
 PRIOR_DOCS = 20.0
-CONCENTRATION_STEPS = 3
+# Concentration ends when no group's covariance has a determinant smaller by this share than ever before.
+LEAST_SHRINKAGE = 0.001
 # Mahalanobis distance beyond which a document is rejected.
 MAX_DISTANCE = 6.5
 
@@ -160,7 +162,7 @@ def core_estimates(points: DataFrame, names: list[str], spreads: list[float]) ->
 
     Starts from medians and quartile spreads.  Each concentration step keeps the CORE_SHARE
     of documents nearest to the present estimate and estimates again from them, which never
-    raises the determinant of their covariance.  Groups meet only in partial aggregates, so
+    raises the determinant of their covariance, until no determinant falls any more.  Groups meet only in partial aggregates, so
     a group of any size is spread over all tasks.
     """
     quarters = points.groupBy(*GROUP).agg(*[
@@ -172,8 +174,9 @@ def core_estimates(points: DataFrame, names: list[str], spreads: list[float]) ->
             start.append(F.lit(0.0).alias(f"l_{i}_{j}"))
         quartile = (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349
         start.append(F.greatest(quartile, F.lit(spread)).alias(f"l_{i}_{i}"))
-    params = stored(quarters.select(*GROUP, *start), "quality-start")
-    for _ in range(CONCENTRATION_STEPS):
+    params = stored(quarters.select(*GROUP, *start, F.lit(math.inf).alias("least")), "quality-start")
+    log_det = 2 * sum((F.log(F.col(f"s.l_{i}_{i}")) for i in range(len(names))), F.lit(0.0))
+    while True:
         measured = _with_distance(points, params, names)
         cuts = measured.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("cut"))
         core = measured.alias("s").join(cuts.alias("p"), _same_group()).where("d2 <= cut").select("s.*")
@@ -182,8 +185,11 @@ def core_estimates(points: DataFrame, names: list[str], spreads: list[float]) ->
             *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}")
               for i in range(len(names)) for j in range(i + 1)])
-        params = stored(_factored(moments, spreads), "quality-core")
-    return params
+        params = stored(_factored(moments, spreads).alias("s").join(params.alias("p"), _same_group()).select(
+            "s.*", F.least("p.least", log_det).alias("least"),
+            (log_det < F.col("p.least") - LEAST_SHRINKAGE).alias("shrunk")), "quality-core")
+        if params.where("shrunk").isEmpty():
+            return params.drop("least", "shrunk")
 
 
 def base_failed() -> Column:
