@@ -5,6 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests.plans import plan_text
+from tradelens.llm.corpus import stored
 from tradelens.llm.spelling import letter_runs, near_words, spelling_variants
 
 
@@ -75,3 +77,11 @@ def test_runs_of_odd_texts(spark):
 def test_no_words(spark):
     assert spelling_variants(occurrences(spark, [None, "", "short"])).collect() == []
     assert spelling_variants(spark.createDataFrame([], "word string")).collect() == []
+
+
+def test_signatures_are_never_broadcast(spark):
+    # Stored words look small, although each of them has many signatures.
+    words = stored(spark.range(500).selectExpr("concat('letter', chr(97 + id % 26), chr(97 + id % 19)) AS word", "id AS n"),
+                   "test-words")
+    plan = plan_text(near_words(words))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

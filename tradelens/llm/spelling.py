@@ -92,7 +92,8 @@ def near_words(words: DataFrame, shared: int = MIN_LETTERS // 2, parts: int = PA
     # both ends in common meet at both.
     once = ((F.col("key") % 2 != 0) | (F.char_length("word") != F.char_length("near")) | (F.col("word") < F.col("near"))) \
         & (F.col("front") | (begin("word") != begin("near")))
-    pairs = left.join(right, ["key", "front", "ending"]).where(once & (F.levenshtein("word", "near", 1) == 1))
+    # Every word has many signatures, so they outgrow a broadcast long before the words' file looks large.
+    pairs = left.join(right.hint("merge"), ["key", "front", "ending"]).where(once & (F.levenshtein("word", "near", 1) == 1))
     both = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"),
                             F.col("word").alias("near"), F.col("n").alias("near_n")))
@@ -108,8 +109,8 @@ def with_roots(forms: DataFrame, steps: int) -> DataFrame:
     for _ in range(steps.bit_length()):
         reached = stored(reached, "spelling-roots")
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        reached = reached.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root"))
-    return forms.join(reached, "word")
+        reached = reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root"))
+    return forms.join(reached.hint("merge"), "word")
 
 
 def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT,
@@ -127,7 +128,7 @@ def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_coun
     vocabulary = stored(counted, "spelling-words")
     nearest = near_words(vocabulary, min_letters // 2).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("top"))
-    judged = vocabulary.join(nearest, "word", "left").select(
+    judged = vocabulary.join(nearest.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(-F.col("top.n") >= ratio * F.col("n"), F.col("top")).alias("top"))
     judged = stored(judged.select("word", "n", "n_near", F.col("top.near").alias("form"),
@@ -136,5 +137,5 @@ def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_coun
     # Counts grow by ratio from form to form, which bounds their number.
     steps = int(log(max(most / min_count, 1), ratio)) + 1
     roots = with_roots(judged.where("form IS NOT NULL").select("word", "form"), steps)
-    return judged.join(roots.select("word", "root"), "word", "left").select(
+    return judged.join(roots.select("word", "root").hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
