@@ -17,13 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelens.operators.versions import VersionedTable
 from tradelens.schemas import TRADE_FLOWS
 
+# Each batch costs a pass over the partitions or state that it touches, so many small files share one.
+BATCH_BYTES = 4 << 30
+
 
 def landed_trade(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """Landed trade files in ``folder`` as a stream, ``files_per_batch`` files per batch."""
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Landed trade files in ``folder`` as a stream.
+
+    A batch takes ``files_per_batch`` files, or without that as many as hold BATCH_BYTES, at least one.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (spark.readStream.schema(TRADE_FLOWS)
             .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option(*limit)
             .parquet(folder))
 
 
