@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests import rows as R
+from tests.plans import plan_text
 from tradelens.plans.raw import latest_of_flow
 from tradelens.plans.revisions import flow_table, read_current_flows
+from tradelens.streaming import trade_stream
 from tradelens.streaming.trade_stream import landed_trade, merge_stream, run_to_end
 
 T = dt.datetime
@@ -155,3 +157,28 @@ def test_empty_landing_gives_empty_tables(spark, tmp_path):
     _land(R.trade(spark, [(2020, 1, 2, 854110, 5.0)]).where("false"), tmp_path / "trade_flows.parquet", "none")
     for job in (gold.upsert_trade_revisions, gold.stream_trade_ingest, gold.stream_exporter_totals):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
+    def batches(name):
+        sizes = []
+        query = (trade_stream.landed_trade(spark, str(tmp_path / "landing")).writeStream
+                 .foreachBatch(lambda batch, _: sizes.append(batch.count()))
+                 .option("checkpointLocation", str(tmp_path / name)).trigger(availableNow=True).start())
+        run_to_end(query)
+        return sizes
+
+    for n in range(3):
+        R.trade(spark, [(2020, 1, 2 + n, 854110, 5.0, 1.0, "a", T(2021, 1, 1))]).coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "landing"))
+    assert batches("together") == [3]
+    monkeypatch.setattr(trade_stream, "BATCH_BYTES", 1)  # a file that is larger than a batch is taken alone
+    assert batches("alone") == [1, 1, 1]
+
+
+def test_first_load_joins_nothing(spark, tmp_path):
+    flows = flow_table(spark, str(tmp_path))
+    rows = R.trade(spark, [(2020, 1, 2, 854110, 5.0, 1.0, "a", T(2021, 1, 1))])
+    assert "Join" not in plan_text(flows._unseen(rows, flows.versions()))
+    flows.merge(rows)
+    assert flows._unseen(rows, flows.versions()).isEmpty()

@@ -110,8 +110,11 @@ class VersionedTable:
         A batch proven small is broadcast: the stored rows are scanned once and only
         those equal to a batch row are kept (a semi-join building on the batch), and the
         batch is then anti-joined with that small set.  A large batch falls back to a
-        shuffled anti-join.
+        shuffled anti-join.  Where nothing is stored yet, every row is new and nothing is joined.
         """
+        if existing.isEmpty():
+            return rows
+
         def same(left: DataFrame, right: DataFrame):
             cond = None
             for c in self.columns:
