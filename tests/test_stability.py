@@ -102,3 +102,11 @@ def test_award_sheet_keeps_its_text(spark, tmp_path):
     (tmp_path / "bad.csv").write_text(",".join(SUBSIDY_AWARDS.names) + "\nx" + "," * 11 + "\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         awards.land_awards_csv(spark, str(tmp_path / "bad.csv"), str(tmp_path / "other"))
+
+
+def test_key_search_leaves_no_shuffle_files(spark):
+    blocks = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+    count = lambda: blocks().count("shuffle_")
+    before = count()
+    assert candidate_keys(spark.range(200), sample_rows=3) == [("id",)]
+    assert count() <= before

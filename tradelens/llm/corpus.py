@@ -7,15 +7,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.session import run_folder
+from tradelens.session import run_folder, shuffle_cleanup
 
 # The ASCII white space that separates words: space and tab to carriage return.
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
-# Has Spark remove a query's shuffle files as soon as the query has ended.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
@@ -30,12 +27,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with shuffle_cleanup(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
