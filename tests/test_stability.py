@@ -112,7 +112,7 @@ def test_key_search_leaves_no_shuffle_files(spark):
         run()
         return blocks().count("shuffle_") - before
 
-    df = spark.range(200)
+    df = spark.range(200).selectExpr("id * 3 AS n")
     # Taking the sample leaves a few; asking the whole table adds none.
     assert left(lambda: candidate_keys(df, sample_rows=3)) == left(lambda: df.limit(3).toArrow())
-    assert candidate_keys(df, sample_rows=3) == [("id",)]
+    assert candidate_keys(df, sample_rows=3) == [("n",)]
