@@ -63,3 +63,15 @@ def test_history_is_the_same_in_any_order_with_repeats_and_restarts(spark, tmp_p
         parts = _history(spark, tmp_path / "parts", tmp_path / "parts-log")
     assert parts == whole
     assert read_if_present(spark, str(tmp_path / "parts-log" / "rows"), TRADE_FLOWS).count() == len(landed)
+
+
+def test_the_log_alone_tells_repeats(spark, tmp_path):
+    first = [(2020, 1, 2, 854110, 5.0, 1.0, "a", T(2021)), (2020, 1, 2, 854110, None, float("nan"), "a", T(2021)),
+             (2021, 1, 2, 854110, 5.0, 1.0, "a", None)]
+    _land(R.trade(spark, first), tmp_path, "one")
+    _history(spark, tmp_path, tmp_path / "log")
+    late = [(2020, 1, 2, 854110, 4.0, 1.0, "a", T(2019)), (2021, 1, 2, 854110, 5.0, 1.0, "b", None)]
+    _land(R.trade(spark, first + late + late), tmp_path, "two")
+    assert len(_history(spark, tmp_path, tmp_path / "log")) == len(first + late)
+    assert read_if_present(spark, str(tmp_path / "log" / "rows"), TRADE_FLOWS).count() == len(first + late)
+    assert not (tmp_path / "log" / "progress" / "state").exists()  # a state of all rows would be a second, slower log

@@ -26,7 +26,7 @@ from tradelens.schemas import SILVER_TRADE, TRADE_FLOWS
 from tradelens.session import run_folder, shared_root
 from tradelens.sources.sinks import write_partitioned
 from tradelens.streaming.flow_state import (
-    CHANGES, append_stream, exporter_changes, flow_history, new_versions, summed_changes)
+    CHANGES, append_stream, exporter_changes, flow_history, log_versions, summed_changes)
 from tradelens.streaming.trade_stream import landed_trade, merge_stream, run_to_end
 
 GOLD_NAMESPACE = "gold"
@@ -273,10 +273,10 @@ def stream_exporter_totals(spark: SparkSession, base: str, folder: str | None =
 def stream_flow_history(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream the landed trade files into a log of distinct rows and read every flow's history from it.
 
-    ``folder`` keeps log, state and progress between calls, as for ``stream_trade_ingest``.
+    ``folder`` keeps log and progress between calls, as for ``stream_trade_ingest``.
     """
     folder = folder or run_folder(spark, "flow_history_stream")
-    append_stream(new_versions(_trade_stream(spark, base)), folder, "t")
+    log_versions(_trade_stream(spark, base), folder)
     return flow_history(read_if_present(spark, f"{folder}/rows", TRADE_FLOWS))
 
 
