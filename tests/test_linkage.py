@@ -7,6 +7,7 @@ import pytest
 
 from tests import rows as R
 from tradelens.jobs.common import table
+from tradelens.operators.linkage import near_pairs, weighted_pieces
 from tradelens.plans.awards import match_recipients
 
 
@@ -63,3 +64,28 @@ def test_misspelt_and_shortened_names_find_their_company(spark):
     matched = sum(x is not None for x in got.values())
     assert found / len(spelled) > 0.85  # recall
     assert found / matched > 0.95  # precision
+
+
+def test_few_pairs_are_compared_and_none_is_missed(spark):
+    """All names are made up, of few syllables and endings, so that most pairs have common pieces."""
+    rng = random.Random(7)
+    syllables = ["vel", "zor", "kel", "fen", "rus", "tan", "mir", "\u00e9th", "\U0001d538d", "\U0001d539d"]
+    made = lambda: "".join(rng.choice(syllables) for _ in range(3)) + rng.choice([" memory", " foundry", " devices"])
+    wanted, listed = {made() for _ in range(300)}, {made() for _ in range(300)}
+    similarity = similarities(wanted, listed)
+    near = {(a, b): similarity(a, b) for a in wanted for b in listed if similarity(a, b) >= 0.7}
+    rated = weighted_pieces(spark.createDataFrame(
+        [(n, n in wanted, n in listed) for n in sorted(wanted | listed)], "name string, wanted boolean, listed boolean"))
+    got = near_pairs(rated.where("wanted"), rated.where("listed"), 0.7).collect()
+    found = {(r.name, r.matched_name): r.similarity for r in got}
+    assert near.keys() <= found.keys()
+    assert all(found[pair] == pytest.approx(value, abs=1e-9) for pair, value in near.items())
+    assert len(got) < len(wanted) * len(listed) / 20
+
+
+def test_names_of_the_same_pieces_are_equal(spark):
+    """All names are made up."""
+    companies = R.companies(spark, [(n, n, "fabless", 1, "x", 2000, "USD") for n in ["Oooooo Works", "Ooooo Works", "Zel"]])
+    awards = spark.createDataFrame([("oooooo works",), ("Oooo  Works",), ("zel",)], "company string")
+    got = {r.recipient: (r.matched_name, r.similarity) for r in match_recipients(awards, companies, 0.7).collect()}
+    assert got == {"oooooo works": ("ooooo works", 1.0), "oooo works": ("ooooo works", 1.0), "zel": ("zel", 1.0)}
