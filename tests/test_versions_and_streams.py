@@ -2,6 +2,7 @@ import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests import rows as R
@@ -182,3 +183,52 @@ def test_first_load_joins_nothing(spark, tmp_path):
     assert "Join" not in plan_text(flows._unseen(rows, flows.versions()))
     flows.merge(rows)
     assert flows._unseen(rows, flows.versions()).isEmpty()
+
+
+def test_first_load_keeps_no_copy_of_its_rows(spark, tmp_path):
+    flows = flow_table(spark, str(tmp_path))
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before, during, reduce = cached(), [], flows.reduce
+
+    def watched(rows):
+        during.append(cached() - before)
+        return reduce(rows)
+
+    flows.reduce = watched
+    first, second = _batches(spark)
+    flows.merge(first)
+    assert during == [set()]
+    flows.merge(second)  # is compared with what is stored, so it is read several times
+    assert len(during[1]) == 1 and not cached() - before
+
+
+def test_first_load_that_broke_off_is_finished_by_the_next(spark, tmp_path):
+    first, _ = _batches(spark)
+    flows, whole = flow_table(spark, str(tmp_path / "broken")), flow_table(spark, str(tmp_path / "whole"))
+
+    def broken(rows):
+        raise RuntimeError("stopped")
+
+    reduce, flows.reduce = flows.reduce, broken
+    with pytest.raises(RuntimeError, match="stopped"):
+        flows.merge(first)
+    flows.reduce = reduce
+    flows.merge(first)
+    whole.merge(first)
+    assert flows.versions().count() == 3
+    assert _rows(read_current_flows(flows)) == _rows(read_current_flows(whole))
+
+
+def test_rows_without_a_year_have_no_current_row(spark, tmp_path):
+    rows = R.trade(spark, [(None, 1, 2, 854110, 5.0, 1.0, "a", T(2021, 1, 1)),
+                           (2020, None, None, None, None, None, None, None),
+                           (2020, None, None, None, None, None, None, None)])
+    later = R.trade(spark, [(2021, 1, 2, 854110, 5.0, 1.0, "a", T(2021, 1, 1))])
+    at_once, after = flow_table(spark, str(tmp_path / "at_once")), flow_table(spark, str(tmp_path / "after"))
+    at_once.merge(rows)
+    after.merge(later)
+    after.merge(rows)
+    expected = (2020, None, None, None, None, None, None, None, 1)
+    assert _rows(read_current_flows(at_once)) == [expected]
+    assert _rows(read_current_flows(after).where("year = 2020")) == [expected]
+    assert _rows(read_current_flows(after).select("year")) == [(2020,), (2021,)]

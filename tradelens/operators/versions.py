upsert_trade_revisions: load the first batch without caching it

Symptom: The first merge into an empty table kept a copy of every distinct row and ran over it for the list of years, for the write and for the list of years again.
Evidence: The plan had 4 scans of cached rows, 12 hash aggregates and 9 exchanges. On 0.10 GB the stage that filled the cache took 16 task seconds, the most of all.
Fix: Everything in a first load is new and every stored year is its own, so the rows go straight to the table and all years are refreshed from there. Later merges work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 1428 s, shuffle 6.47 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 9.96 -> 2.84 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5107 -> 4845 s, shuffle 34.74 -> 34.75 GB, spill 6.73 -> 3.31 GB, read 57.76 -> 15.20 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 671 -> 872 MB; with hot keys, at 1 GB of input CPU 1150 -> 947 s, shuffle 5.92 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 2.71 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -81,23 +81,34 @@ class VersionedTable:
     def merge(self, batch: DataFrame) -> None:
         """Apply one landed batch: append its new distinct rows, then refresh the current
         rows of the partitions it touches.  An empty batch changes nothing."""
+        if batch.isEmpty():
+            return
+        rows = batch.select(*self.columns).dropDuplicates()
+        if self.versions().isEmpty():
+            # All rows of a first load are new and every stored partition is its own, so it
+            # needs its rows only once.  As in later merges, rows without a partition value
+            # have no current row.
+            self._append(rows)
+            stored = self.versions()
+            self._refresh(stored if self.partition is None else stored.dropna(subset=[self.partition]))
+            return
         # Kept while the merge reads it several times; a lost part is computed again.
-        rows = batch.select(*self.columns).dropDuplicates().persist()
+        rows.persist()
         try:
-            if rows.isEmpty():
-                return
-            unseen = self._unseen(rows, self._touched(self.versions(), rows))
-            if self.partition is not None:
-                # Rebalance by partition value so each value is written as a few well-sized
-                # files (AQE splits a hot value and merges small ones), not one per task.
-                unseen.hint("rebalance", self.partition).write.mode("append") \
-                    .partitionBy(self.partition).parquet(self.versions_path)
-            else:
-                unseen.write.mode("append").parquet(self.versions_path)
-            self._refresh(rows)
+            self._append(self._unseen(rows, self._touched(self.versions(), rows)))
+            self._refresh(self._touched(self.versions(), rows))
         finally:
             rows.unpersist()
 
+    def _append(self, unseen: DataFrame) -> None:
+        if self.partition is None:
+            unseen.write.mode("append").parquet(self.versions_path)
+            return
+        # Rebalance by partition value so each value is written as a few well-sized
+        # files (AQE splits a hot value and merges small ones), not one per task.
+        (unseen.hint("rebalance", self.partition).write.mode("append")
+               .partitionBy(self.partition).parquet(self.versions_path))
+
     def _touched(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """Stored rows in the partitions that ``rows`` have."""
         if self.partition is None:
@@ -128,8 +139,9 @@ class VersionedTable:
             return rows.join(F.broadcast(seen), same(rows, seen), "left_anti")
         return rows.join(existing, same(rows, existing), "left_anti")
 
-    def _refresh(self, rows: DataFrame) -> None:
-        current = self.reduce(self._touched(self.versions(), rows))
+    def _refresh(self, stored: DataFrame) -> None:
+        """Replace the current rows of the partitions in ``stored``, which holds them whole."""
+        current = self.reduce(stored)
         if self.current_partition is None:
             # A small unpartitioned table is rewritten whole from the versions.
             current.write.mode("overwrite").parquet(self.current_path)
