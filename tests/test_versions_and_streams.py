@@ -232,3 +232,16 @@ def test_rows_without_a_year_have_no_current_row(spark, tmp_path):
     assert _rows(read_current_flows(at_once)) == [expected]
     assert _rows(read_current_flows(after).where("year = 2020")) == [expected]
     assert _rows(read_current_flows(after).select("year")) == [(2020,), (2021,)]
+
+
+def test_loads_leave_no_shuffle_files(spark, tmp_path):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in manager.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    rows, _ = _batches(spark)
+    _land(rows, tmp_path / "landing", "one")
+    before = shuffled()
+    flow_table(spark, str(tmp_path / "merged")).merge(rows)
+    assert not shuffled() - before
+    run_to_end(merge_stream(landed_trade(spark, str(tmp_path / "landing")), flow_table(spark, str(tmp_path / "streamed")),
+                            str(tmp_path / "checkpoint")))
+    assert not shuffled() - before

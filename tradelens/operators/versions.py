stream_trade_ingest: free shuffle files as soon as a table is written

Symptom: A load kept the shuffle files of all its steps until the driver happened to collect its garbage, so loads one after the other filled the disk.
Evidence: On 0.10 GB the first load took 0.68 GB of disk besides its result, and the next one was stopped at 0.72 GB, before it had written the current table.
Fix: Both writes of a merge remove their shuffle files when they end, as other stored tables do. The next step reads the written table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1557 -> 1318 s, shuffle 6.47 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 9.96 -> 2.90 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10700 -> 9767 s, shuffle 54.73 -> 54.73 GB, spill 11.48 -> 8.54 GB, read 70.83 -> 37.97 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1544 -> 1399 s, shuffle 5.92 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 2.77 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from tradelens.operators.lookup import fits_in_broadcast, rows_with_keys
+from tradelens.session import shuffle_cleanup
 
 # A batch with at most this many distinct rows is broadcast when matched against the
 # rows already stored, so the stored rows are scanned but never shuffled.
@@ -101,13 +102,14 @@ class VersionedTable:
             rows.unpersist()
 
     def _append(self, unseen: DataFrame) -> None:
-        if self.partition is None:
-            unseen.write.mode("append").parquet(self.versions_path)
-            return
-        # Rebalance by partition value so each value is written as a few well-sized
-        # files (AQE splits a hot value and merges small ones), not one per task.
-        (unseen.hint("rebalance", self.partition).write.mode("append")
-               .partitionBy(self.partition).parquet(self.versions_path))
+        writer = unseen.write
+        if self.partition is not None:
+            # Rebalance by partition value so each value is written as a few well-sized
+            # files (AQE splits a hot value and merges small ones), not one per task.
+            writer = unseen.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        # A streamed batch has a session of its own.
+        with shuffle_cleanup(unseen.sparkSession):
+            writer.mode("append").parquet(self.versions_path)
 
     def _touched(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """Stored rows in the partitions that ``rows`` have."""
@@ -142,10 +144,11 @@ class VersionedTable:
     def _refresh(self, stored: DataFrame) -> None:
         """Replace the current rows of the partitions in ``stored``, which holds them whole."""
         current = self.reduce(stored)
-        if self.current_partition is None:
-            # A small unpartitioned table is rewritten whole from the versions.
-            current.write.mode("overwrite").parquet(self.current_path)
-            return
-        (current.hint("rebalance", self.current_partition)
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.current_partition).parquet(self.current_path))
+        with shuffle_cleanup(current.sparkSession):
+            if self.current_partition is None:
+                # A small unpartitioned table is rewritten whole from the versions.
+                current.write.mode("overwrite").parquet(self.current_path)
+                return
+            (current.hint("rebalance", self.current_partition)
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(self.current_partition).parquet(self.current_path))
