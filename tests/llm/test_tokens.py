@@ -3,6 +3,8 @@
 import os
 import random
 import resource
+import subprocess
+import sys
 
 import pandas as pd
 from hypothesis import given, settings, strategies as st
@@ -44,6 +46,21 @@ def test_many_tasks_of_a_worker_share_one_tokenizer():
     assert grown_mb < 60
 
 
+def test_a_worker_starts_no_threads_of_its_own():
+    code = """if True:
+        import os, sys
+        import pandas as pd
+        from tradelens.llm.tokens import worker_counter
+        counter = worker_counter(open(sys.argv[1], encoding="utf-8").read())
+        before = len(os.listdir("/proc/self/task"))
+        counter.count(pd.Series([" ".join(f"word{i}" for i in range(5000))]))
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    done = subprocess.run([sys.executable, "-c", code, FILE], env=env, capture_output=True, text=True, check=True)
+    assert done.stdout.split() == ["0"]
+
+
 def test_remembered_pieces_are_bounded_by_bytes():
     counter = TokenCounter(COUNTER.tokenizer.to_str(), batch_bytes=1000, remembered_bytes=20_000)
     texts = [" ".join(f"word{i}x{j}" for j in range(200)) for i in range(50)]

@@ -6,6 +6,7 @@ a piece that comes up again is encoded once.  Only lengths leave the tasks.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -92,7 +93,10 @@ def worker_counter(definition: str) -> TokenCounter:
     """The counter that all tasks of a Python worker share.
 
     Spark gives a worker task after task, and memory of a dropped tokenizer isn't handed back.
+    The tokenizer would start a thread per core in every worker.  Spark has a task on each core
+    already, so they would only get in each other's way; TOKENIZERS_PARALLELISM=true allows them.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenCounter(definition)
 
 
